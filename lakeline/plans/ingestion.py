@@ -455,4 +455,67 @@ def rest_unwrap(spark: SparkSession, tables_dir: str, lake_root: str | None = No
 
 
 def kafka_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode_messages(load_table(spark, tables_dir, "kafka_messages")).drop("timestamp")
+    return decode_messages(load_table(spark, tables_dir, "kafka_messages")).drop("timestamp", "value")
+
+
+# ---- user-defined and database sources ----------------------------------------------------
+
+def read_custom(spark: SparkSession, source_cls, options: dict[str, str]) -> DataFrame:
+    from lakeline.sources import custom
+    fmt = custom.register(spark, source_cls)
+    return spark.read.format(fmt).options(**options).load()
+
+
+def custom_source(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Records of a user-defined source (line-delimited JSON objects), validated and landed."""
+    from lakeline.sources.custom import JsonLinesObjects
+    from lakeline.tables import table_path
+    now = _now()
+    records = read_custom(spark, JsonLinesObjects, {
+        "path": table_path(tables_dir, "object_files"), "source_id": "jsonl_objects",
+        "ingested_at": now.isoformat()})
+    lake = Lake(lake_root or new_run_dir(spark, "custom_source"))
+    checked = ops.validate(records, _sources(spark, tables_dir)).withColumn(
+        "batch_id", F.md5(F.concat_ws("|", F.col("source_id"), F.col("ingested_at").cast("string"))))
+    staged_path = lake.staging(layers.new_build_id())
+    checked.write.mode("overwrite").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    write_bronze(staged.where("is_valid"), lake)
+    dl = dlq.to_dead_letters(staged.where(~F.col("is_valid")), ops.error_text(F.col("failed_keys")), now)
+    dl.write.mode("append").parquet(lake.dead_letters)
+    return staged.select(*BRONZE_COLUMNS, "is_valid", "failed_keys")
+
+
+def database_load(spark: SparkSession, table: DataFrame, sources: DataFrame, watermarks: DataFrame,
+                  lake: Lake, cursor_column: str = "updated_at") -> DataFrame:
+    """Incremental load of database sources; cursors are saved after the rows are written.
+
+    ``table`` holds the rows of every database source (``source_id``,
+    ``cursor_column``, ``data``). A row loads when its cursor column is
+    strictly after the source's saved cursor, or always on a first run.
+    Returns per source the rows loaded and the new cursor.
+    """
+    from lakeline.sources.jdbc import incremental_rows
+    db_sources = sources.where(F.col("source_type") == "sql_database").select("source_id")
+    loaded = incremental_rows(table.join(db_sources, "source_id", "left_semi"), watermarks, cursor_column)
+    batch = F.md5(F.concat_ws("|", F.col("source_id"),
+                              F.coalesce(F.col("last_processed").cast("string"), F.lit("first"))))
+    staged_path = lake.staging(layers.new_build_id())
+    (loaded.select("data", "source_id", F.col(cursor_column).alias("ingested_at"),
+                   F.create_map().cast("map<string,string>").alias("metadata"), batch.alias("batch_id"))
+     .write.mode("overwrite").parquet(staged_path))
+    staged = spark.read.parquet(staged_path)
+    write_bronze(staged, lake)
+    stats = staged.groupBy("source_id").agg(F.count(F.lit(1)).alias("loaded"),
+                                            F.max("ingested_at").alias("_newest"))
+    wm = watermarks.select("source_id", "last_processed", "watermark_key")
+    out = (db_sources.join(stats, "source_id", "left").join(wm, "source_id", "left")
+           .select("source_id", F.coalesce("loaded", F.lit(0)).cast("long").alias("loaded"),
+                   F.coalesce("_newest", "last_processed").alias("new_cursor"), "watermark_key"))
+    out_path = f"{lake.runs}/{layers.new_build_id()}/database_load"
+    out.write.mode("overwrite").parquet(out_path)
+    out = spark.read.parquet(out_path)
+    nxt = ops.advance_watermarks(out.where(F.col("loaded") > 0).select(
+        "source_id", F.col("new_cursor").alias("ingested_at")), watermarks, default_key=cursor_column)
+    save_watermarks(spark, lake, nxt.drop("rows_read"))
+    return out.select("source_id", "loaded", "new_cursor")

@@ -20,7 +20,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
                         F.lit("partition"), F.col("partition").cast("string"))
     return messages.select("topic", "partition", "offset", text.alias("text"),
                            payload.parse(text).isNotNull().alias("is_json"),
-                           meta.alias("metadata"), "timestamp")
+                           meta.alias("metadata"), "timestamp", "value")
 
 
 def kafka_stream(spark: SparkSession, config: dict, cursor_offsets: str | None = None) -> DataFrame:
