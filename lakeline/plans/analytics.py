@@ -33,7 +33,8 @@ def metrics_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 EXAMPLE_METRICS = [
     Metric("records", "sum(record_count)", "Records delivered"),
     Metric("errors", "sum(error_count)", "Errors reported"),
-    Metric("error_rate", met.rate(F.sum("error_count"), F.sum("record_count")), "Errors per 100 records"),
+    Metric("error_rate", "try_divide(CAST(sum(error_count) AS DOUBLE), sum(record_count)) * 100",
+           "Errors per 100 records"),
     Metric("silent_days", "count_if(record_count = 0)", "Source-days without records"),
     Metric("p99_max", "max(latency_p99_ms)", "Worst daily mean p99 latency"),
 ]
