@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeline.operators.validation import SchemaRegistry, default_registry
 from lakeline.sources.registry import READERS
+from lakeline.tables import spread
 
 SUPPORTED_TYPES = list(READERS)
 
@@ -22,9 +23,8 @@ def validate(records: DataFrame, sources: DataFrame,
     adaptive execution splits the hot source's partitions.
     """
     reg = registry or default_registry()
-    named = records.join(sources.select("source_id", "schema_name"), "source_id", "left")
-    keys = reg.failing_keys(F.col("data"), F.col("schema_name"))
-    return (named.withColumn("failed_keys", keys)
+    named = spread(records).join(sources.select("source_id", "schema_name"), "source_id", "left")
+    return (reg.with_failing_keys(named, "data", F.col("schema_name"))
             .withColumn("is_valid", F.size("failed_keys") == 0))
 
 
@@ -87,6 +87,7 @@ def batch_metrics(records: DataFrame, dead_letters: DataFrame, exact: bool = Tru
     bounded sketch whose rank error is under 0.01% of the group size.
     """
     from lakeline.functions import payload
+    records = spread(records)
     v = payload.parse(F.col("data"))
     updated = payload.field_timestamp(v, "updated_at")
     micros = (F.unix_micros(F.col("ingested_at").cast("timestamp"))

@@ -30,10 +30,9 @@ def land_batch(batch: DataFrame, epoch_id: int, bronze_path: str, dead_letter_pa
                schema_name: str = "event_v1", registry: SchemaRegistry | None = None) -> None:
     """Validate one micro-batch of messages and write bronze and dead letters."""
     reg = registry or default_registry()
-    decoded = decode_messages(batch)
-    keys = reg.failing_keys(F.col("text"), F.lit(schema_name))
+    decoded = reg.with_failing_keys(decode_messages(batch), "text", F.lit(schema_name))
     checked = (decoded.withColumn("failed_keys", F.when(F.col("text").isNull(), F.array(F.lit("$")))
-                                  .otherwise(keys))
+                                  .otherwise(F.col("failed_keys")))
                .withColumn("is_valid", F.size("failed_keys") == 0)
                .withColumn("batch_id", F.lit(f"epoch_{epoch_id}")))
     checked.persist()

@@ -73,3 +73,18 @@ def _split_fields(ddl: str) -> list[str]:
     if cur:
         out.append("".join(cur))
     return out
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an under-split input over the session's parallelism before heavy per-row work.
+
+    A table stored as a few large row groups scans as a few tasks; per-row
+    JSON parsing then runs on a few cores. When the scan yields fewer
+    partitions than the default parallelism the rows are redistributed
+    round-robin; inputs that are already split (any large table) pass
+    through untouched, so this adds no shuffle at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
