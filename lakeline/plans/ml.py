@@ -16,7 +16,7 @@ from lakeline.operators import scoring
 from lakeline.operators import training as tr
 from lakeline.plans import warehouse as W
 from lakeline.session import new_run_dir
-from lakeline.tables import load_table
+from lakeline.tables import load_table, spread
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +42,7 @@ def split_rows(spark: SparkSession, features: DataFrame, out_dir: str) -> DataFr
 
     Returns None when fewer than the minimum number of rows remain.
     """
-    rows = tr.with_split(tr.training_rows(features))
+    rows = spread(tr.with_split(tr.training_rows(features)))
     rows.write.mode("overwrite").parquet(f"{out_dir}/training_set")
     rows = spark.read.parquet(f"{out_dir}/training_set")
     if rows.count() < tr.MIN_TRAINING_ROWS:
