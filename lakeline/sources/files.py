@@ -14,9 +14,6 @@ from lakeline.functions import payload
 
 BUCKET_OF_PATH = r"^s3://([^/]+)/"
 CSV_FIELDS = ["id", "source_name", "updated_at", "amount", "status"]
-# Stands for NULL in CSV parsing; no real field holds it, so empty fields
-# read as '' and only missing fields come back NULL.
-_NO_NULL_TOKEN = "\u0000\u0001null"
 
 
 def file_sources(sources: DataFrame) -> DataFrame:
@@ -97,18 +94,18 @@ def csv_scan(objects: DataFrame, fields: list[str] = CSV_FIELDS,
     files = objects.where(F.col("path").endswith(".csv"))
     lines = files.select(*keep, "path", F.posexplode(F.split(F.col("content"), "\n")).alias("line_no", "line"))
     body = lines.where((F.col("line_no") > 0) & (F.col("line") != ""))
-    extra = "_extra"
-    schema = ", ".join(f"`{f}` string" for f in fields + [extra])
+    schema = ", ".join(f"`{f}` string" for f in fields)
     parsed = F.from_csv(F.col("line"), schema, {
-        "nullValue": _NO_NULL_TOKEN, "quote": '"', "escape": '"', "mode": "PERMISSIVE",
+        "quote": '"', "escape": '"', "mode": "PERMISSIVE",
         "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
-    rows = body.withColumn("_p", parsed)
-    ragged = F.col(f"_p.{extra}").isNotNull()
-    for f in fields:
-        ragged = ragged | F.col(f"_p.`{f}`").isNull()
+    # Field count: commas outside quoted sections, plus one.
+    unquoted = F.regexp_replace(F.col("line"), r'"(?:[^"]|"")*"', "q")
+    n_fields = F.size(F.split(unquoted, ",", -1))
+    rows = body.withColumn("_p", parsed).withColumn("_n", n_fields)
+    ragged = F.col("_n") != len(fields)
     return rows.select(
         *keep, "path", F.col("line_no").cast("int"),
-        *[F.when(~ragged, F.col(f"_p.`{f}`")).alias(f) for f in fields],
+        *[F.when(~ragged, F.coalesce(F.col(f"_p.`{f}`"), F.lit(""))).alias(f) for f in fields],
         ragged.alias("malformed"),
         F.when(ragged, F.col("line")).alias("raw_line"))
 
