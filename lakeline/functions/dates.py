@@ -27,6 +27,9 @@ class Calendar:
     def contains(self, date_col: Column) -> Column:
         return date_col.between(F.lit(self.start), F.lit(self.end))
 
+    def contains_date(self, day: dt.date) -> bool:
+        return self.start <= day <= self.end
+
 
 DEFAULT_CALENDAR = Calendar()
 

@@ -84,8 +84,13 @@ def aggregate_features(fact: DataFrame) -> DataFrame:
 
 
 def source_features(fact: DataFrame, sources: DataFrame) -> DataFrame:
-    """Per-source statistics of the fact with the source type (NULL when unknown)."""
-    stats = fact.groupBy("source_id").agg(
+    """Per-source statistics of the fact with the source type (NULL when unknown).
+
+    A fact that carries ``source_type`` is grouped by it directly; otherwise
+    the (per-source, small) statistics are joined to the dimension.
+    """
+    typed = "source_type" in fact.columns
+    stats = fact.groupBy("source_id", *(["source_type"] if typed else [])).agg(
         F.sum("record_count").cast("long").alias("total_records"),
         F.avg("record_count").alias("avg_records"),
         F.stddev_samp("record_count").alias("std_records"),
@@ -95,6 +100,8 @@ def source_features(fact: DataFrame, sources: DataFrame) -> DataFrame:
         F.avg("latency_p99_ms").alias("avg_latency_p99"))
     # NaN never reaches the output: a one-row deviation is NULL.
     stats = stats.withColumn("std_records", F.when(~F.isnan("std_records"), F.col("std_records")))
+    if typed:
+        return stats.select(*[c for c in stats.columns if c != "source_type"], "source_type")
     return stats.join(sources.select("source_id", "source_type"), "source_id", "left")
 
 

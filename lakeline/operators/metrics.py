@@ -82,6 +82,13 @@ def metrics_as_of(fact: DataFrame, as_of: dt.date) -> DataFrame:
                       F.col("source_uptime").cast("long"))
 
 
+def with_source_type(fact: DataFrame, sources: DataFrame) -> DataFrame:
+    """The fact with its source type; a no-op for a fact that already carries it."""
+    if "source_type" in fact.columns:
+        return fact
+    return fact.join(sources.select("source_id", "source_type"), "source_id", "left")
+
+
 def metrics_by_day(fact: DataFrame, sources: DataFrame) -> DataFrame:
     """Dashboard trend: metrics per (date_key, source_type).
 
@@ -89,7 +96,7 @@ def metrics_by_day(fact: DataFrame, sources: DataFrame) -> DataFrame:
     source appears once and active sources are a conditional count rather
     than a distinct count.
     """
-    typed = fact.join(sources.select("source_id", "source_type"), "source_id", "left")
+    typed = with_source_type(fact, sources)
     return (typed.groupBy("date_key", "source_type")
             .agg(F.count(F.lit(1)).alias("fact_rows"),
                  F.sum("record_count").cast("long").alias("records"),
@@ -107,22 +114,29 @@ def source_error_rate(fact: DataFrame) -> DataFrame:
 
 
 def ingest_overview(fact: DataFrame, sources: DataFrame) -> DataFrame:
-    """Headline totals of the fact and source counts by type, one row."""
-    r, e = F.sum("record_count"), F.sum("error_count")
-    totals = fact.agg(
+    """Headline totals of the fact and source counts by type, one row.
+
+    The fact's totals and the per-type source counts meet in one global
+    aggregate over a union of tagged rows, with no join. The type map has
+    one entry per distinct source type.
+    """
+    by_type = sources.groupBy("source_type").agg(F.count(F.lit(1)).alias("n"))
+    rows = (fact.select(F.col("record_count").alias("r"), F.col("error_count").alias("e"),
+                        F.col("latency_p50_ms").alias("lat"),
+                        F.lit(None).cast("string").alias("t"), F.lit(None).cast("long").alias("n"))
+            .unionByName(by_type.select(F.lit(None).cast("long").alias("r"),
+                                        F.lit(None).cast("long").alias("e"),
+                                        F.lit(None).cast("double").alias("lat"),
+                                        F.col("source_type").alias("t"), F.col("n").cast("long"))))
+    r, e = F.sum("r"), F.sum("e")
+    entries = F.filter(F.collect_list(F.when(F.col("n").isNotNull(), F.struct("t", "n"))),
+                       lambda x: x["t"].isNotNull())
+    return rows.agg(
         r.cast("long").alias("total_records"), e.cast("long").alias("error_count"),
         F.when(r > 0, e.cast("double") / r * 100.0).otherwise(F.lit(0.0)).alias("error_rate"),
-        F.avg("latency_p50_ms").alias("avg_latency_ms"))
-    # One entry per distinct source type: the map is as small as the type list.
-    by_type = (sources.where(F.col("source_type").isNotNull())
-               .groupBy("source_type").agg(F.count(F.lit(1)).alias("n")))
-    counts = sources.agg(F.count(F.lit(1)).cast("long").alias("sources")).withColumn("_k", F.lit(1))
-    types = by_type.agg(F.map_from_entries(F.collect_list(F.struct("source_type", "n")))
-                        .alias("sources_by_type")).withColumn("_k", F.lit(1))
-    return (totals.withColumn("_k", F.lit(1)).join(counts, "_k").join(types, "_k")
-            .select("total_records", "error_count", "error_rate", "avg_latency_ms", "sources",
-                    F.coalesce("sources_by_type", F.create_map().cast("map<string,bigint>"))
-                    .cast("map<string,bigint>").alias("sources_by_type")))
+        F.avg("lat").alias("avg_latency_ms"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("sources"),
+        F.map_from_entries(entries).cast("map<string,bigint>").alias("sources_by_type"))
 
 
 def sla_breaches(fact: DataFrame, threshold_pct: float = 1.0) -> DataFrame:

@@ -81,12 +81,18 @@ def enforce(results: DataFrame) -> list[dict]:
 def check_relationship(child: DataFrame, child_name: str, key: str,
                        parent: DataFrame, parent_name: str,
                        parent_key: str | None = None) -> DataFrame:
-    """Child rows whose non-NULL key has no parent, and their distinct keys."""
+    """Child rows whose non-NULL key has no parent, and their distinct keys.
+
+    Child rows are first counted per key (a partial aggregation, so only
+    one row per key and map task is shuffled); the anti-join then runs on
+    distinct keys rather than on every child row.
+    """
     pk = parent_key or key
     parents = parent.select(F.col(pk).alias(key)).where(F.col(key).isNotNull()).distinct()
-    orphans = child.select(key).where(F.col(key).isNotNull()).join(parents, key, "left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("orphans"),
-                       F.count_distinct(key).alias("orphan_keys")).select(
+    per_key = child.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    orphans = per_key.join(parents, key, "left_anti")
+    return orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("orphans"),
+                       F.count(F.lit(1)).alias("orphan_keys")).select(
         F.lit(child_name).alias("child"), F.lit(parent_name).alias("parent"),
         F.col("orphans").cast("long"), F.col("orphan_keys").cast("long"),
         (F.col("orphans") == 0).alias("passed"))

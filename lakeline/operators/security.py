@@ -46,8 +46,16 @@ def default_policies() -> RowPolicyStore:
 
 def secured_fact(fact: DataFrame, sources: DataFrame, tenant_id: str,
                  policies: RowPolicyStore | None = None) -> DataFrame:
-    """Fact rows the tenant's policy allows, with the fact's own columns."""
+    """Fact rows the tenant's policy allows, with the fact's own columns.
+
+    Policies are predicates over the fact and its source columns; a fact
+    that already carries ``source_type`` is filtered without a join.
+    """
     store = policies or default_policies()
     predicate = store.predicate(tenant_id)
-    typed = fact.join(sources.select("source_id", "source_type"), "source_id", "left")
-    return typed.where(F.coalesce(predicate, F.lit(False))).select(*fact.columns)
+    columns = [c for c in fact.columns if c != "source_type"]
+    if "source_type" in fact.columns:
+        typed = fact
+    else:
+        typed = fact.join(sources.select("source_id", "source_type"), "source_id", "left")
+    return typed.where(F.coalesce(predicate, F.lit(False))).select(*columns)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakeline.operators import features as feat
 from lakeline.operators import metrics as met
 from lakeline.operators import security
+from lakeline.functions.dates import DEFAULT_CALENDAR, Calendar
 from lakeline.operators.metrics import Metric
 from lakeline.plans import warehouse as W
 from lakeline.plans.ingestion import current_sources
@@ -26,7 +27,7 @@ def default_metrics_as_of(spark: SparkSession, tables_dir: str,
 
 def metrics_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = W.load_gold(spark, tables_dir)
-    return met.metrics_by_day(g.fct_daily_aggregates, g.dim_sources)
+    return met.metrics_by_day(g.typed_fact, g.dim_sources)
 
 
 # Example user-registered metrics, evaluated per month and source type.
@@ -46,16 +47,14 @@ def evaluate_metrics(spark: SparkSession, tables_dir: str,
     """Registered metrics over the fact joined to its sources, in one pass."""
     store = met.MetricStore(metrics or EXAMPLE_METRICS)
     g = W.load_gold(spark, tables_dir)
-    typed = (g.fct_daily_aggregates
-             .join(g.dim_sources.select("source_id", "source_type"), "source_id", "left")
-             .withColumn("month", F.date_trunc("month", "date_key").cast("date")))
+    typed = g.typed_fact.withColumn("month", F.date_trunc("month", "date_key").cast("date"))
     return met.evaluate_metrics(typed, store.list_all(), group_by or ["month", "source_type"])
 
 
 def row_security(spark: SparkSession, tables_dir: str, tenant: str = "ops_api",
                  policies: security.RowPolicyStore | None = None) -> DataFrame:
     g = W.load_gold(spark, tables_dir)
-    rows = security.secured_fact(g.fct_daily_aggregates, g.dim_sources, tenant, policies)
+    rows = security.secured_fact(g.typed_fact, g.dim_sources, tenant, policies)
     return rows.select(F.lit(tenant).alias("tenant"), "date_key", "source_id", "record_count",
                        "error_count", "latency_p50_ms", "latency_p99_ms")
 
@@ -68,34 +67,43 @@ def ingest_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
 def layer_counts(spark: SparkSession, tables_dir: str, day: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Records that reached each layer on ``day`` and the day's error rate.
 
-    Every input is filtered to the day before it is aggregated; the filters
-    reach the Parquet scans.
+    Every input is filtered to the day before it is aggregated (the filters
+    reach the Parquet scans, and the gold grid is built for that day only);
+    the four counts meet in one aggregate over a union of tagged rows.
     """
     start = F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz")
     end = F.lit(dt.datetime.combine(day + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+
+    def tagged(df: DataFrame, tag: str, n, key=None) -> DataFrame:
+        return df.select(F.lit(tag).alias("t"), F.col(n).cast("long").alias("n") if isinstance(n, str)
+                         else n.cast("long").alias("n"),
+                         (F.col(key) if key else F.lit(None)).cast("string").alias("k"))
+
     raw = load_table(spark, tables_dir, "raw_records")
-    bronze = (raw.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < end))
-              .agg(F.count(F.lit(1)).alias("records")))
+    bronze = raw.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < end))
     silver = W.load_silver(spark, tables_dir)
-    day_lit = F.lit(day)
-    silver_n = (silver.stg_daily_metrics.where(F.col("date_key") == day_lit)
-                .agg(F.sum("total_records").alias("records")))
-    gold = W.gold_frames(spark, silver)
-    gold_n = (gold.fct_daily_aggregates.where(F.col("date_key") == day_lit)
-              .agg(F.sum("record_count").alias("records")))
+    day_metrics = silver.stg_daily_metrics.where(F.col("date_key") == F.lit(day))
+    if DEFAULT_CALENDAR.contains_date(day):
+        gold = W.gold_frames(spark, silver, Calendar(day, 1)).fct_daily_aggregates
+    else:
+        gold = None
     dl = load_table(spark, tables_dir, "dead_letters")
-    errors = (dl.where((F.col("failed_at") >= start) & (F.col("failed_at") < end))
-              .agg(F.count_distinct("filename").alias("errors")))
-    layers = (bronze.select(F.lit("bronze").alias("layer"), "records")
-              .unionByName(silver_n.select(F.lit("silver").alias("layer"), "records"))
-              .unionByName(gold_n.select(F.lit("gold").alias("layer"), "records")))
-    bronze_n = bronze.select(F.col("records").alias("bronze"))
-    rate = (bronze_n.withColumn("_k", F.lit(1)).join(errors.withColumn("_k", F.lit(1)), "_k")
-            .select(met.rate(F.col("errors"), F.col("bronze") + F.col("errors")).alias("error_rate"))
-            .withColumn("_k", F.lit(1)))
-    return (layers.withColumn("_k", F.lit(1)).join(rate, "_k")
-            .select("layer", F.coalesce(F.col("records"), F.lit(0)).cast("long").alias("records"),
-                    "error_rate"))
+    errors = dl.where((F.col("failed_at") >= start) & (F.col("failed_at") < end))
+    parts = (tagged(bronze, "bronze", F.lit(1))
+             .unionByName(tagged(day_metrics, "silver", "total_records"))
+             .unionByName(tagged(errors, "errors", F.lit(0), "filename")))
+    if gold is not None:
+        parts = parts.unionByName(tagged(gold, "gold", "record_count"))
+    t = F.col("t")
+    totals = parts.agg(
+        F.coalesce(F.sum(F.when(t == "bronze", F.col("n"))), F.lit(0)).alias("bronze"),
+        F.coalesce(F.sum(F.when(t == "silver", F.col("n"))), F.lit(0)).alias("silver"),
+        F.coalesce(F.sum(F.when(t == "gold", F.col("n"))), F.lit(0)).alias("gold"),
+        F.count_distinct(F.when(t == "errors", F.col("k"))).alias("errors"))
+    rate = met.rate(F.col("errors"), F.col("bronze") + F.col("errors"))
+    layers = F.explode(F.array(*[F.struct(F.lit(name).alias("layer"), F.col(name).cast("long").alias("records"))
+                                 for name in ("bronze", "silver", "gold")]))
+    return totals.select(layers.alias("l"), rate.alias("error_rate")).select("l.layer", "l.records", "error_rate")
 
 
 def sla_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,7 +141,7 @@ def source_features(spark: SparkSession, tables_dir: str, store_root: str | None
     """Per-source statistics, saved as the feature set ``source_features``."""
     g = W.load_gold(spark, tables_dir)
     store = feat.FeatureStore(spark, store_root or new_run_dir(spark, "features"))
-    return store.save("source_features", feat.source_features(g.fct_daily_aggregates, g.dim_sources))
+    return store.save("source_features", feat.source_features(g.typed_fact, g.dim_sources))
 
 
 def build_features(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
@@ -144,13 +152,13 @@ def build_features(spark: SparkSession, tables_dir: str, store_root: str | None
     """
     root = store_root or new_run_dir(spark, "features")
     g = W.load_gold(spark, tables_dir)
-    fact = g.fct_daily_aggregates
-    fact.write.mode("overwrite").parquet(f"{root}/_fact")
-    fact = spark.read.parquet(f"{root}/_fact")
+    g.typed_fact.write.mode("overwrite").parquet(f"{root}/_fact")
+    typed = spark.read.parquet(f"{root}/_fact")
+    fact = typed.drop("source_type")
     store = feat.FeatureStore(spark, root)
     store.save("time_features", feat.time_features(fact))
     store.save("aggregate_features", feat.aggregate_features(fact))
-    store.save("source_features", feat.source_features(fact, g.dim_sources))
+    store.save("source_features", feat.source_features(typed, g.dim_sources))
     return store.save("all_features", feat.all_features(fact))
 
 
@@ -159,5 +167,5 @@ def export_report(spark: SparkSession, tables_dir: str, tenant: str = "all_hands
     from lakeline.plans.reports import run_report
     g = W.load_gold(spark, tables_dir)
     return run_report(spark, report_id, tenant, {
-        "fct_daily_aggregates": g.fct_daily_aggregates, "dim_sources": g.dim_sources},
+        "fct_daily_aggregates": g.typed_fact, "dim_sources": g.dim_sources},
         out_dir or new_run_dir(spark, "reports"))

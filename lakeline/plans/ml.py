@@ -184,12 +184,11 @@ class ModelRegistry:
     def promote(self, candidate: DataFrame, model_name: str = MODEL_NAME) -> DataFrame:
         """Publish the candidate run (one row) as the next version of ``model_name``."""
         current = (self.versions().where(F.col("model_name") == model_name)
-                   .agg(F.coalesce(F.max("version"), F.lit(0)).alias("v")))
-        new = (candidate.withColumn("_k", F.lit(1))
-               .join(current.withColumn("_k", F.lit(1)), "_k")
-               .select(F.lit(model_name).alias("model_name"), (F.col("v") + 1).cast("int").alias("version"),
-                       "run_id", "model_type", "artifact_path", F.col("test_r2").cast("double"),
-                       F.lit(_now()).cast("timestamp_ntz").alias("promoted_at")))
+                   .agg(F.coalesce(F.max("version"), F.lit(0))).first()[0])
+        new = candidate.limit(1).select(
+            F.lit(model_name).alias("model_name"), F.lit(int(current) + 1).alias("version"),
+            "run_id", "model_type", "artifact_path", F.col("test_r2").cast("double"),
+            F.lit(_now()).cast("timestamp_ntz").alias("promoted_at"))
         rows = new.collect()
         if rows:
             self.spark.createDataFrame(rows, self.SCHEMA).write.mode("append").parquet(f"{self.root}/versions")

@@ -31,6 +31,7 @@ class GoldFrames:
     dim_time: DataFrame
     dim_sources: DataFrame
     fct_daily_aggregates: DataFrame
+    typed_fact: DataFrame  # the fact with each row's source_type
 
 
 def silver_frames(raw: DataFrame, batches: DataFrame) -> SilverFrames:
@@ -43,7 +44,9 @@ def gold_frames(spark: SparkSession, silver: SilverFrames,
                 calendar: Calendar = DEFAULT_CALENDAR) -> GoldFrames:
     sources = gold_ops.dim_sources(silver.dim_sources_clean)
     fact = gold_ops.fct_daily_aggregates(sources, silver.stg_daily_metrics, calendar)
-    return GoldFrames(dates.dim_time(spark, calendar), sources, fact)
+    typed = gold_ops.fct_daily_aggregates(sources, silver.stg_daily_metrics, calendar,
+                                          carry=("source_type",))
+    return GoldFrames(dates.dim_time(spark, calendar), sources, fact, typed)
 
 
 def load_silver(spark: SparkSession, tables_dir: str) -> SilverFrames:
