@@ -28,6 +28,30 @@ def validate(records: DataFrame, sources: DataFrame,
             .withColumn("is_valid", F.size("failed_keys") == 0))
 
 
+def envelope(payloads: DataFrame, source_id: str | Column, ingested_at: Column,
+             metadata: Column | None = None, data: str = "data") -> DataFrame:
+    """Wrap payload text in the bronze envelope (data, source_id, ingested_at, metadata).
+
+    ``metadata`` defaults to an empty map.
+    """
+    sid = F.lit(source_id) if isinstance(source_id, str) else source_id
+    meta = metadata if metadata is not None else F.create_map().cast("map<string,string>")
+    return payloads.select(F.col(data).alias("data"), sid.alias("source_id"),
+                           ingested_at.cast("timestamp_ntz").alias("ingested_at"), meta.alias("metadata"))
+
+
+def split_valid(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted, rejected) halves of validated records; rejected rows carry their error text.
+
+    The two filters are complementary on ``is_valid``, so every record lands
+    in exactly one half. Stage ``checked`` (write or checkpoint it) before
+    splitting, so both halves read the same validated rows.
+    """
+    accepted = checked.where(F.col("is_valid"))
+    rejected = checked.where(~F.col("is_valid")).withColumn("error", error_text(F.col("failed_keys")))
+    return accepted, rejected
+
+
 def error_text(failed_keys: Column) -> Column:
     """Dead-letter message of a rejected record, one message per key, '; '-joined."""
     msgs = F.transform(failed_keys, lambda k: F.when(k == "$", F.lit("payload is not a JSON object"))

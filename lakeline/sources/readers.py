@@ -67,3 +67,26 @@ def open_source(spark: SparkSession, source_id: str, source_type: str, config: d
     if source_type == "kafka":
         return kafka.kafka_stream(spark, cfg)
     raise ValueError(f"unsupported source type {source_type!r}")
+
+
+def ingest_all(spark: SparkSession, sources: list[dict], cursors: dict[str, dt.datetime] | None = None,
+               transport: str = "http") -> DataFrame:
+    """Records of several batch sources as one DataFrame (a union of their readers).
+
+    ``sources`` are dicts with ``source_id``, ``source_type`` and ``config``;
+    message topics are streams and are landed with ``lakeline.streaming``.
+    """
+    frames = []
+    for spec in sources:
+        if spec["source_type"] == "kafka":
+            continue
+        cursor = (cursors or {}).get(spec["source_id"])
+        frames.append(open_source(spark, spec["source_id"], spec["source_type"], spec["config"],
+                                  cursor, transport))
+    if not frames:
+        return spark.createDataFrame([], "data string, source_id string, ingested_at timestamp_ntz, "
+                                         "metadata map<string,string>")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
