@@ -26,6 +26,7 @@ def keys_of(spark, payloads, schema=SCHEMA):
 
 
 def test_validation_cases(spark):
+    # Payloads made up for the test, including deliberately broken JSON.
     got = keys_of(spark, ['{"id": 1, "amount": 0}', '{"id": 1.0, "extra": true}', '{"amount": 1}',
                           '{"id": null}', '{"id": "5"}', '{"id": 2, "amount": -1}', '{"id":',
                           '[1, 2]', '{"id": 1} trailing', '{"id": 1.5}', '{"id": 1e3}'])
@@ -98,6 +99,7 @@ def objects(spark, rows):
 
 
 def test_json_scan(spark):
+    # Object contents made up for the test; bad.json is deliberately cut short.
     df = objects(spark, [("s3://b/x/a.json", '[{"b": 2, "a": 1.50}, "s", 3]'), ("s3://b/x/o.json", '{"k": [1, 2]}'),
                          ("s3://b/x/bad.json", '{"k": '), ("s3://b/x/e.json", "[]"), ("s3://b/x/l.jsonl", "{}")])
     got = {(r.path.split("/")[-1], r.position): (r.record, r.malformed, r.metadata_key)
@@ -108,6 +110,7 @@ def test_json_scan(spark):
 
 
 def test_csv_scan(spark):
+    # A CSV made up for the test, with quoted commas, an empty field and ragged lines.
     content = ('id,source_name,updated_at,amount,status\n1,"Feed, ""quoted""",2024-01-01,,new\n'
                "\n2, spaced ,2024-01-02,3.5\n3,a,b,c,d,e\n4,x,2024-01-03,1,closed\n")
     got = {r.line_no: r for r in files.csv_scan(objects(spark, [("s3://b/f.csv", content)])).collect()}
@@ -133,6 +136,7 @@ PAGES = "source_id string, request_url string, page int, status int, body string
 
 
 def test_rest_unwrap_stop_rule(spark):
+    # Page responses made up for the test, including an error page and a throttled page.
     t = dt.datetime(2024, 1, 1, 10)
     rows = [("ok", "u", 1, 200, '{"items": [{"id": 1}, {"id": 2}]}', t), ("ok", "u", 2, 200, '[{"id": 3}]', t),
             ("ok", "u", 3, 200, '{"items": []}', t), ("ok", "u", 4, 500, "oops", t),
@@ -151,6 +155,7 @@ def test_rest_unwrap_stop_rule(spark):
 
 
 def test_kafka_decode(spark):
+    # Messages made up for the test; one value is deliberately not UTF-8.
     rows = [(None, b'{"a": 1}', "t", 0, 5, dt.datetime(2024, 1, 1)), (None, b"\xff\xfe", "t", 0, 6, dt.datetime(2024, 1, 1)),
             (b"k", b"not json", "t", 1, 0, dt.datetime(2024, 1, 1)), (b"k", None, "t", 1, 1, dt.datetime(2024, 1, 1))]
     df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint, "
