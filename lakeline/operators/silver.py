@@ -26,8 +26,18 @@ def stg_sources(raw: DataFrame, keys: tuple[str, ...] = ("source_id",)) -> DataF
 
     Ties on ``ingested_at`` go to the smallest ``record_hash``; the metadata
     text settles rows that are equal in both.
+
+    Two phases keep the wide payload out of the heavy work: a hash
+    aggregation over the narrow (key, ingested_at) columns finds each key's
+    newest time, a semi-join on (key, time) keeps only rows stamped with it
+    (the join partitions by key and time, so a hot source spreads over many
+    tasks), and only those candidates are hashed and ranked.
     """
-    hashed = raw.withColumn("record_hash", hashing.record_hash("data"))
+    newest_at = raw.groupBy(*keys).agg(F.max("ingested_at").alias("_newest"))
+    cond = [raw[k].eqNullSafe(newest_at[k]) for k in keys] + \
+        [raw["ingested_at"].eqNullSafe(newest_at["_newest"])]
+    candidates = raw.join(newest_at, cond, "left_semi")
+    hashed = candidates.withColumn("record_hash", hashing.record_hash("data"))
     newest = newest_per_key(hashed, list(keys), [
         F.col("ingested_at").desc_nulls_last(),
         F.col("record_hash").asc_nulls_last(),
