@@ -22,8 +22,13 @@ def validate(records: DataFrame, sources: DataFrame,
     planner, which broadcasts it when its measured size allows; otherwise
     adaptive execution splits the hot source's partitions.
     """
-    reg = registry or default_registry()
     named = spread(records).join(sources.select("source_id", "schema_name"), "source_id", "left")
+    return check(named, registry)
+
+
+def check(named: DataFrame, registry: SchemaRegistry | None = None) -> DataFrame:
+    """Add ``failed_keys`` and ``is_valid`` to records that already carry ``schema_name``."""
+    reg = registry or default_registry()
     return (reg.with_failing_keys(named, "data", F.col("schema_name"))
             .withColumn("is_valid", F.size("failed_keys") == 0))
 

@@ -26,7 +26,7 @@ from lakeline.session import new_run_dir
 from lakeline.sources import files, rest
 from lakeline.sources.kafka import decode_messages
 from lakeline.sources.registry import current_sources, merge_registrations, resolve_readers
-from lakeline.tables import load_table
+from lakeline.tables import load_table, spread
 
 log = logging.getLogger(__name__)
 
@@ -190,13 +190,15 @@ def run_ingestion(spark: SparkSession, registrations: DataFrame, raw: DataFrame,
     sources = current_sources(registrations).withColumn(
         "supported", F.col("source_type").isin(*ops.SUPPORTED_TYPES))
     cursors = load_watermarks(spark, lake)
-    readable = sources.where("supported").select("source_id")
-    new = ops.new_since_cursor(raw.join(readable, "source_id", "left_semi"), cursors)
-    old_cursor = cursors.select("source_id", F.col("last_processed").alias("_old"))
+    # Schema and cursor of each readable source meet in one small table, so
+    # the raw records take part in a single join.
+    plan = (sources.where("supported").select("source_id", "schema_name")
+            .join(cursors.select("source_id", F.col("last_processed").alias("_old")), "source_id", "left"))
+    new = (spread(raw).join(plan, "source_id", "inner")
+           .where(F.col("_old").isNull() | (F.col("ingested_at") > F.col("_old"))))
     batch_id = F.md5(F.concat_ws("|", F.col("source_id"),
                                  F.coalesce(F.col("_old").cast("string"), F.lit("first"))))
-    checked = (ops.validate(new, sources, registry)
-               .join(old_cursor, "source_id", "left").withColumn("batch_id", batch_id))
+    checked = ops.check(new, registry).withColumn("batch_id", batch_id)
     fail_map = failing or {}
     fail_expr = F.create_map(*[x for k, v in fail_map.items() for x in (F.lit(k), F.lit(v))]) \
         if fail_map else F.create_map().cast("map<string,string>")
