@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Reader chosen by each supported source type; types match exactly.
@@ -33,13 +33,14 @@ def merge_registrations(stored_log: DataFrame | None, incoming: DataFrame) -> Da
 
     Each incoming row is identified by its content and its occurrence among
     identical rows of the batch, so exact repeats within a batch still count
-    while a re-sent batch adds nothing.
+    while a re-sent batch adds nothing. Identical rows are counted with a
+    partial aggregation and their occurrence numbers generated, so a heavily
+    repeated registration never gathers in one task.
     """
     cols = ["source_id", "source_type", "config", "schema_name", "registered_at"]
-    ident = F.md5(F.to_json(F.struct(*cols)))
-    tagged = incoming.select(*cols).withColumn("_row", ident)
-    occ = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
-    tagged = tagged.withColumn("_occ", occ)
+    counted = incoming.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    tagged = counted.select(*cols, F.md5(F.to_json(F.struct(*cols))).alias("_row"),
+                            F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_occ"))
     if stored_log is None:
         return tagged
     new = tagged.join(stored_log.select("_row", "_occ"), ["_row", "_occ"], "left_anti")
