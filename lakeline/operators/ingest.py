@@ -112,33 +112,34 @@ def batch_metrics(records: DataFrame, dead_letters: DataFrame, exact: bool = Tru
     """Per (day, source): staged rows, dead letters and p50/p99 latency in ms.
 
     Latency is ``ingested_at`` minus the payload's ``updated_at``. Exact
-    percentiles keep every latency of a group; ``exact=False`` uses a
-    bounded sketch whose rank error is under 0.01% of the group size.
+    percentiles select order statistics over range-partitioned latencies,
+    so a very large day is split over many tasks (see
+    ``lakeline.operators.quantiles``); ``exact=False`` uses a bounded
+    mergeable sketch whose rank error is under 0.01% of the group size.
     """
     from lakeline.functions import payload
+    from lakeline.operators.quantiles import exact_percentiles
     records = spread(records)
     v = payload.parse(F.col("data"))
     updated = payload.field_timestamp(v, "updated_at")
     micros = (F.unix_micros(F.col("ingested_at").cast("timestamp"))
               - F.unix_micros(updated.cast("timestamp")))
     rows = records.select(F.to_date("ingested_at").alias("date_key"), "source_id",
-                          F.lit(1).alias("r"), F.lit(0).alias("e"),
                           (micros / 1000.0).alias("latency"))
+    keys = ["date_key", "source_id"]
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).cast("long").alias("record_count"))
     if dead_letters is not None:
-        entries = dead_letters.dropDuplicates(["filename"])
-        rows = rows.unionByName(entries.select(
-            F.to_date("failed_at").alias("date_key"), "source_id", F.lit(0).alias("r"),
-            F.lit(1).alias("e"), F.lit(None).cast("double").alias("latency")))
+        entries = dead_letters.dropDuplicates(["filename"]).groupBy(
+            F.to_date("failed_at").alias("date_key"), "source_id").agg(
+            F.count(F.lit(1)).cast("long").alias("error_count"))
+        counts = (counts.join(entries, keys, "full_outer")
+                  .select(*keys, F.coalesce("record_count", F.lit(0)).cast("long").alias("record_count"),
+                          F.coalesce("error_count", F.lit(0)).cast("long").alias("error_count")))
     if exact:
-        p50 = F.percentile("latency", 0.5)
-        p99 = F.percentile("latency", 0.99)
+        lat = exact_percentiles(rows, keys, "latency", {"_p50": 0.5, "_p99": 0.99})
     else:
-        p50 = F.percentile_approx("latency", 0.5, 10000)
-        p99 = F.percentile_approx("latency", 0.99, 10000)
-    out = rows.groupBy("date_key", "source_id").agg(
-        F.sum("r").cast("long").alias("record_count"), F.sum("e").cast("long").alias("error_count"),
-        F.floor(p50).cast("long").alias("latency_p50_ms"),
-        F.floor(p99).cast("long").alias("latency_p99_ms"))
-    if dead_letters is None:
-        out = out.drop("error_count")
-    return out
+        lat = rows.groupBy(*keys).agg(F.percentile_approx("latency", 0.5, 10000).alias("_p50"),
+                                      F.percentile_approx("latency", 0.99, 10000).alias("_p99"))
+    out = counts.join(lat, keys, "left")
+    return out.select(*counts.columns, F.floor("_p50").cast("long").alias("latency_p50_ms"),
+                      F.floor("_p99").cast("long").alias("latency_p99_ms"))

@@ -67,3 +67,18 @@ def test_split_is_a_partition_of_the_input(spark, payloads):
     accepted, rejected = ingest.split_valid(checked)
     assert accepted.count() + rejected.count() == len(payloads)
     assert rejected.where(F.col("error").isNull() | (F.col("error") == "")).count() == 0
+
+
+def test_exact_percentiles_split_a_hot_group(spark):
+    import numpy as np
+
+    from lakeline.operators.quantiles import exact_percentiles
+    rng = np.random.default_rng(7)
+    hot = rng.exponential(100.0, 20000)
+    rows = [("hot", float(x)) for x in hot] + [("one", 5.0), ("two", 1.0), ("two", 4.0)]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(8)
+    out = {r.g: r for r in exact_percentiles(df, ["g"], "x", {"p50": 0.5, "p99": 0.99}).collect()}
+    assert out["hot"].p50 == np.percentile(hot, 50)
+    assert out["hot"].p99 == np.percentile(hot, 99)
+    assert (out["one"].p50, out["one"].p99) == (5.0, 5.0)
+    assert out["two"].p50 == 2.5 and abs(out["two"].p99 - 3.97) < 1e-9
