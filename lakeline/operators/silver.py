@@ -99,22 +99,61 @@ def _field_text(c: str) -> Column:
     return F.coalesce(F.col(c).cast("string"), F.lit(""))
 
 
+def _md5_of_sorted_lines(batches):
+    """Running MD5 per group over rows sorted by (group, line): one digest per group.
+
+    Rows arrive grouped and sorted within the partition; a group's lines are
+    fed to the hash in order, joined by newlines, and only the running hash
+    is kept, so memory does not grow with the group.
+    """
+    import hashlib
+
+    import pandas as pd
+
+    key, digest = None, None
+    for pdf in batches:
+        out = []
+        if pdf.empty:
+            continue
+        k = list(zip(pdf["date_key"], pdf["source_id"]))
+        starts = [0] + [i for i in range(1, len(k)) if k[i] != k[i - 1]] + [len(k)]
+        for a, b in zip(starts, starts[1:]):
+            chunk = "\n".join(pdf["line"].iloc[a:b]).encode("utf-8")
+            if k[a] != key:
+                if digest is not None:
+                    out.append((key[0], key[1], digest.hexdigest()))
+                key, digest = k[a], hashlib.md5()
+                digest.update(chunk)
+            else:
+                digest.update(b"\n" + chunk)
+        if out:
+            yield pd.DataFrame(out, columns=["date_key", "source_id", "fingerprint"])
+    if digest is not None:
+        yield pd.DataFrame([(key[0], key[1], digest.hexdigest())],
+                           columns=["date_key", "source_id", "fingerprint"])
+
+
 def daily_batch_fingerprint(batches: DataFrame) -> DataFrame:
     """Per (date_key, source_id): delivery count and an order-free fingerprint.
 
     Each delivery is written as
     ``record_count|error_count|latency_p50_ms|latency_p99_ms|ingested_at``;
-    the sorted lines joined by newlines are hashed with MD5. A group holds
-    the deliveries of one source on one day.
+    the sorted lines joined by newlines are hashed with MD5. MD5 is
+    sequential, so each group is hashed in one task, but as a stream over
+    its sorted lines (the sort spills to disk) rather than a collected list.
     """
     line = F.concat_ws(
         "|", _field_text("record_count"), _field_text("error_count"),
         _field_text("latency_p50_ms"), _field_text("latency_p99_ms"),
         F.coalesce(F.date_format("ingested_at", "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit("")))
-    return (batches.where(F.col("date_key").isNotNull())
-            .groupBy("date_key", "source_id")
-            .agg(F.count(F.lit(1)).alias("deliveries"),
-                 F.md5(F.array_join(F.array_sort(F.collect_list(line)), "\n")).alias("fingerprint")))
+    lines = batches.where(F.col("date_key").isNotNull()).select("date_key", "source_id", line.alias("line"))
+    counts = lines.groupBy("date_key", "source_id").agg(F.count(F.lit(1)).alias("deliveries"))
+    ordered = (lines.repartition("date_key", "source_id")
+               .sortWithinPartitions("date_key", "source_id", "line"))
+    digests = ordered.mapInPandas(_md5_of_sorted_lines,
+                                  "date_key date, source_id string, fingerprint string")
+    return counts.join(digests, ["date_key", "source_id"]).select(
+        "date_key", "source_id", F.col("deliveries").cast("long"), "fingerprint")
 
 
 def dim_sources_clean(stg: DataFrame) -> DataFrame:

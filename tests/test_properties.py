@@ -82,3 +82,20 @@ def test_exact_percentiles_split_a_hot_group(spark):
     assert out["hot"].p99 == np.percentile(hot, 99)
     assert (out["one"].p50, out["one"].p99) == (5.0, 5.0)
     assert out["two"].p50 == 2.5 and abs(out["two"].p99 - 3.97) < 1e-9
+
+
+def test_fingerprint_of_a_large_group_spans_batches(spark):
+    import datetime as dt
+    import hashlib
+
+    from lakeline.operators import silver
+    n = 25000  # more rows than one Arrow batch, so the hash runs across batches
+    rows = [(dt.date(2024, 1, 1), "hot", i % 97, i % 5, None, i % 11, dt.datetime(2024, 1, 1, 0, 0, i % 60))
+            for i in range(n)] + [(dt.date(2024, 1, 1), "cold", 1, 0, 3, 4, None)]
+    df = spark.createDataFrame(rows, "date_key date, source_id string, record_count bigint, error_count bigint, "
+                                     "latency_p50_ms int, latency_p99_ms int, ingested_at timestamp_ntz")
+    got = {r.source_id: (r.deliveries, r.fingerprint) for r in silver.daily_batch_fingerprint(df).collect()}
+    lines = sorted(f"{r}|{e}||{p99}|2024-01-01 00:00:{s:02d}.000000"
+                   for _, _, r, e, _, p99, t in rows[:-1] for s in [t.second])
+    assert got["hot"] == (n, hashlib.md5("\n".join(lines).encode()).hexdigest())
+    assert got["cold"] == (1, hashlib.md5(b"1|0|3|4|").hexdigest())
