@@ -156,3 +156,31 @@ def test_stream_score_equals_batch_score(spark, sf001):
     b = {(r.date_key, r.source_id): (r.prediction, r.model_version) for r in batch.collect()}
     assert a.keys() == b.keys()
     assert all(abs(a[k][0] - b[k][0]) < 1e-9 and a[k][1] == b[k][1] for k in a)
+
+
+def test_training_runs_report_sizes_and_r2(spark, sf001):
+    root = tempfile.mkdtemp(prefix="runs-")
+    rows = ml.feature_rows(spark, sf001)
+    run = ml.train_all(spark, rows, root, specs=[tr.LINEAR])
+    r = run.runs.first()
+    split = spark.read.parquet(f"{root}/training_set")
+    assert (r.n_train_samples, r.n_test_samples) == (split.where("not is_test").count(), split.where("is_test").count())
+    assert r.n_features == 9
+    test = run.models["linear"].transform(split.where("is_test")).select("label", "prediction").toPandas()
+    sse = ((test.prediction - test.label) ** 2).sum()
+    sst = ((test.label - test.label.mean()) ** 2).sum()
+    assert r.test_r2 == pytest.approx(1 - sse / sst, rel=1e-9)
+    assert spark.read.parquet(f"{root}/runs").count() == 1
+    reloaded = ml.PipelineModel.load(r.artifact_path)
+    again = reloaded.transform(split.where("is_test")).select("prediction").toPandas()
+    assert np.allclose(sorted(again.prediction), sorted(test.prediction))
+
+
+def test_batch_score_keeps_original_rows(spark, sf001):
+    scored = ml.batch_score(spark, sf001)
+    feats = ml.feature_rows(spark, sf001)
+    assert scored.count() == feats.count()
+    joined = scored.join(feats.select("date_key", "source_id", F.col("record_count").alias("rc")),
+                         ["date_key", "source_id"])
+    assert joined.where("rc != record_count").count() == 0
+    assert scored.where("model_version is null").count() == 0
