@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lakeline.functions import payload
 from lakeline.operators import deadletter as dlq
 from lakeline.operators import ingest as ops
-from lakeline.operators.validation import SchemaRegistry, default_registry
+from lakeline.operators.validation import SchemaRegistry
 from lakeline.plans import layers
 from lakeline.session import new_run_dir
 from lakeline.sources import files, rest
@@ -32,7 +32,6 @@ log = logging.getLogger(__name__)
 
 BRONZE_COLUMNS = ["data", "source_id", "ingested_at", "metadata"]
 
-__all__ = ["current_sources"]
 
 
 def _now() -> dt.datetime:
@@ -135,7 +134,8 @@ def read_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resolve_readers(current_sources(load_table(spark, tables_dir, "source_registry")))
 
 
-def _sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+def current_source_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest registration of every source in the tables folder."""
     return current_sources(load_table(spark, tables_dir, "source_registry"))
 
 
@@ -144,7 +144,7 @@ def _sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_records(spark: SparkSession, tables_dir: str,
                      registry: SchemaRegistry | None = None) -> DataFrame:
     raw = load_table(spark, tables_dir, "raw_records")
-    out = ops.validate(raw, _sources(spark, tables_dir), registry)
+    out = ops.validate(raw, current_source_list(spark, tables_dir), registry)
     return out.select("data", "source_id", "ingested_at", "schema_name", "is_valid", "failed_keys")
 
 
@@ -160,7 +160,7 @@ def record_filter(spark: SparkSession, tables_dir: str, predicate: Column | None
     """Drop records failing ``predicate`` before validation, without dead-lettering them."""
     pred = closed_status(F.col("data")) if predicate is None else predicate
     raw = load_table(spark, tables_dir, "raw_records").withColumn("_pass", F.coalesce(pred, F.lit(False)))
-    checked = ops.validate(raw, _sources(spark, tables_dir))
+    checked = ops.validate(raw, current_source_list(spark, tables_dir))
     return checked.groupBy("source_id").agg(
         F.count_if(~F.col("_pass")).cast("long").alias("dropped"),
         F.count_if(F.col("_pass") & F.col("is_valid")).cast("long").alias("accepted"),
@@ -334,7 +334,7 @@ def replay_entries(spark: SparkSession, dead_letters: DataFrame, sources: DataFr
 def replay_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = Lake(new_run_dir(spark, "replay"))
     return replay_entries(spark, load_table(spark, tables_dir, "dead_letters"),
-                          _sources(spark, tables_dir), lake)
+                          current_source_list(spark, tables_dir), lake)
 
 
 # ---- batch metrics -------------------------------------------------------------------------
@@ -351,7 +351,7 @@ def batch_metrics_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- file sources -----------------------------------------------------------------------------
 
 def object_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    matched = files.object_scan(load_table(spark, tables_dir, "object_files"), _sources(spark, tables_dir))
+    matched = files.object_scan(load_table(spark, tables_dir, "object_files"), current_source_list(spark, tables_dir))
     return matched.select("source_id", "path", "modified_at", "size")
 
 
@@ -379,7 +379,7 @@ def csv_scan(spark: SparkSession, tables_dir: str, lake_root: str | None = None)
 
 def incremental_files(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """New objects per file source; the source's cursor moves to the newest one read."""
-    matched = files.object_scan(load_table(spark, tables_dir, "object_files"), _sources(spark, tables_dir))
+    matched = files.object_scan(load_table(spark, tables_dir, "object_files"), current_source_list(spark, tables_dir))
     wm = load_table(spark, tables_dir, "watermarks")
     new = files.incremental_objects(matched, wm)
     lake = Lake(lake_root or new_run_dir(spark, "incremental_files"))
@@ -405,7 +405,7 @@ def file_records(matched: DataFrame) -> DataFrame:
 def land_files(spark: SparkSession, tables_dir: str, lake_root: str | None = None,
                registry: SchemaRegistry | None = None) -> DataFrame:
     """File ingestion: per (source, object) accepted and rejected record counts."""
-    sources = _sources(spark, tables_dir)
+    sources = current_source_list(spark, tables_dir)
     matched = files.object_scan(load_table(spark, tables_dir, "object_files"), sources)
     records = file_records(matched)
     checked = ops.validate(records, sources, registry)
@@ -447,7 +447,7 @@ def land_files(spark: SparkSession, tables_dir: str, lake_root: str | None = Non
 def rest_unwrap(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Records of fetched REST pages; failed runs are written next to them and logged."""
     records, failed = rest.unwrap_pages(load_table(spark, tables_dir, "rest_pages"),
-                                        _sources(spark, tables_dir))
+                                        current_source_list(spark, tables_dir))
     out = lake_root or new_run_dir(spark, "rest_unwrap")
     failed.write.mode("overwrite").parquet(f"{out}/failed_runs")
     n_failed = spark.read.parquet(f"{out}/failed_runs").count()
@@ -477,7 +477,7 @@ def custom_source(spark: SparkSession, tables_dir: str, lake_root: str | None =
         "path": table_path(tables_dir, "object_files"), "source_id": "jsonl_objects",
         "ingested_at": now.isoformat()})
     lake = Lake(lake_root or new_run_dir(spark, "custom_source"))
-    checked = ops.validate(records, _sources(spark, tables_dir)).withColumn(
+    checked = ops.validate(records, current_source_list(spark, tables_dir)).withColumn(
         "batch_id", F.md5(F.concat_ws("|", F.col("source_id"), F.col("ingested_at").cast("string"))))
     staged_path = lake.staging(layers.new_build_id())
     checked.write.mode("overwrite").parquet(staged_path)

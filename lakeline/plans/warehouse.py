@@ -6,7 +6,6 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeline.functions import dates
 from lakeline.functions.dates import DEFAULT_CALENDAR, Calendar

@@ -1,7 +1,6 @@
 """Validation, source readers, dead letters and rerun safety."""
 
 import datetime as dt
-import os
 import tempfile
 
 import pytest
@@ -221,7 +220,7 @@ def test_unsupported_source_fails_and_keeps_cursor(spark, odd):
 def test_replay_skips_entries_already_replayed(spark, sf001):
     lake = ingestion.Lake(tempfile.mkdtemp(prefix="replay-"))
     dl = spark.read.parquet(f"{sf001}/dead_letters.parquet")
-    sources = ingestion._sources(spark, sf001)
+    sources = ingestion.current_source_list(spark, sf001)
     first = ingestion.replay_entries(spark, dl, sources, lake)
     n_replayed = first.where("replayed").count()
     second = ingestion.replay_entries(spark, dl, sources, lake)

@@ -1,6 +1,5 @@
 """Models, feature store, row policies, reports and streaming restarts."""
 
-import datetime as dt
 import os
 import tempfile
 
@@ -14,7 +13,6 @@ from lakeline.operators import training as tr
 from lakeline.plans import analytics, ml, streams
 from lakeline.plans import warehouse as W
 from lakeline.streaming import ingest as stream_ingest
-from lakeline.tables import SCHEMAS
 
 
 @pytest.fixture(scope="module")

@@ -5,9 +5,8 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
-from lakeline.sources.readers import object_records, open_source, read_objects
+from lakeline.sources.readers import open_source, read_objects
 from lakeline.sources.rest_scan import rest_scan
 
 
