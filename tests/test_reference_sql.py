@@ -2,7 +2,7 @@
 
 import pytest
 
-from lakeline.plans import analytics, ingestion, ml, warehouse
+from lakeline.plans import analytics, ingestion, ml, streams, warehouse
 from tests.helpers import SQL_DIR, assert_same, duck, reference_sql
 
 QUERIES = {
@@ -18,7 +18,9 @@ QUERIES = {
     **{n: getattr(ingestion, n) for n in [
         "register_sources", "read_source", "validate_records", "record_filter", "ingest_run",
         "ingest_run_summary", "quarantine_batch", "advance_watermark", "late_rows_behind_cursor",
-        "dlq_read", "batch_metrics", "object_scan", "incremental_files"]},
+        "dlq_read", "batch_metrics", "object_scan", "incremental_files", "kafka_decode",
+        "replay_dead_letters"]},
+    "stream_ingest": streams.stream_ingest,
     **{n: getattr(ml, n) for n in [
         "training_set", "train_test_split", "numeric_features", "best_run", "monitor_model",
         "detect_drift"]},
