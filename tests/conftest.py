@@ -33,3 +33,8 @@ def sf01():
 @pytest.fixture(scope="session")
 def odd():
     return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+@pytest.fixture(scope="session")
+def sf1():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")

@@ -82,3 +82,35 @@ def assert_same(df, con, sql: str) -> None:
     assert len(got) == len(exp), (len(got), len(exp))
     diff = [(a, b) for a, b in zip(got, exp) if a != b]
     assert not diff, diff[:5]
+
+
+def py_failed_keys(text, schema_name):
+    """Plain-Python reading of the payload schemas, for brute-force checks."""
+    import json as _json
+    try:
+        doc = _json.loads(text) if text is not None else None
+    except ValueError:
+        return ["$"]
+    if not isinstance(doc, dict):
+        return ["$"]
+    def is_num(v):
+        return isinstance(v, (int, float)) and not isinstance(v, bool)
+    def is_int(v):
+        return is_num(v) and float(v).is_integer()
+    required = {"event_v1": {"id": is_int, "source_name": lambda v: isinstance(v, str),
+                             "updated_at": lambda v: isinstance(v, str)},
+                "order_v1": {"id": is_int, "amount": None, "status": None},
+                "metric_v2": {"id": is_int, "created_at": lambda v: isinstance(v, str)}}
+    if schema_name not in required:
+        return []
+    bad = set()
+    for key, check in required[schema_name].items():
+        if key not in doc or (check is not None and not check(doc[key])):
+            bad.add(key)
+    if "amount" in doc and not (is_num(doc["amount"]) and doc["amount"] >= 0):
+        bad.add("amount")
+    if "status" in doc and doc["status"] not in ("new", "active", "closed"):
+        bad.add("status")
+    if "status" in doc and not isinstance(doc["status"], str):
+        bad.add("status")
+    return sorted(bad)

@@ -158,8 +158,9 @@ def test_evaluate_metrics_matches_duckdb(spark, sf01):
     assert_same(analytics.evaluate_metrics(spark, sf01), duck(sf01), sql)
 
 
-@pytest.mark.parametrize("folder", ["sf01", "odd"])
+@pytest.mark.parametrize("folder", ["sf01", "odd", "sf1"])
 def test_land_files_counts_match_python(spark, request, folder):
+    from tests.helpers import py_failed_keys
     sf = request.getfixturevalue(folder)
     regs = current_configs(sf)
     expected = {}
@@ -177,15 +178,43 @@ def test_land_files_counts_match_python(spark, request, folder):
                 try:
                     doc = json.loads(o["content"])
                     items = doc if isinstance(doc, list) else [doc]
-                    acc = sum(isinstance(x, dict) for x in items)
-                    rej = len(items) - acc
+                    for item in items:
+                        text = json.dumps(item)
+                        if py_failed_keys(text, r["schema_name"]):
+                            rej += 1
+                        else:
+                            acc += 1
                 except ValueError:
                     rej = 1
+            elif fmt == "csv":
+                lines = o["content"].split("\n")
+                header = next(csv.reader([lines[0]]))
+                for line in lines[1:]:
+                    if line == "":
+                        continue
+                    fields = next(csv.reader(io.StringIO(line)))
+                    if len(fields) != len(header):
+                        rej += 1
+                    elif py_failed_keys(json.dumps(dict(zip(header, fields))), r["schema_name"]):
+                        rej += 1
+                    else:
+                        acc += 1
             expected[(sid, o["path"])] = (acc, rej)
     got = {(r.source_id, r.path): (r.accepted, r.rejected) for r in ingestion.land_files(spark, sf).collect()}
     assert got == expected
 
 
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_validate_records_matches_python(spark, request, folder):
+    from tests.helpers import py_failed_keys
+    sf = request.getfixturevalue(folder)
+    regs = current_configs(sf)
+    expected = sorted((r["data"], r["source_id"], py_failed_keys(r["data"], regs.get(r["source_id"], {}).get("schema_name")))
+                      for r in pq.read_table(f"{sf}/raw_records.parquet", columns=["data", "source_id"]).to_pylist())
+    got = sorted((r.data, r.source_id, list(r.failed_keys)) for r in ingestion.validate_records(spark, sf).collect())
+    assert got == expected
+
+
 def test_custom_source_reads_every_line(spark, sf01):
     expected = sum(1 for o in object_rows(sf01) if o["path"].endswith(".jsonl")
                    for line in o["content"].split("\n") if line.strip())
