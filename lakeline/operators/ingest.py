@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeline.operators.validation import SchemaRegistry, default_registry
 from lakeline.sources.registry import READERS
+from lakeline.session import checkpoint_root
 from lakeline.tables import spread
 
 SUPPORTED_TYPES = list(READERS)
@@ -124,8 +125,10 @@ def batch_metrics(records: DataFrame, dead_letters: DataFrame, exact: bool = Tru
     updated = payload.field_timestamp(v, "updated_at")
     micros = (F.unix_micros(F.col("ingested_at").cast("timestamp"))
               - F.unix_micros(updated.cast("timestamp")))
+    # Payloads are parsed once; the narrow latency rows are staged for the passes below.
+    checkpoint_root(records.sparkSession)
     rows = records.select(F.to_date("ingested_at").alias("date_key"), "source_id",
-                          (micros / 1000.0).alias("latency"))
+                          (micros / 1000.0).alias("latency")).checkpoint(eager=True)
     keys = ["date_key", "source_id"]
     counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).cast("long").alias("record_count"))
     if dead_letters is not None:

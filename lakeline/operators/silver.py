@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeline.functions import hashing, payload
+from lakeline.operators.quantiles import LARGE_GROUP_ROWS
 
 
 def newest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
@@ -133,14 +134,15 @@ def _md5_of_sorted_lines(batches):
                            columns=["date_key", "source_id", "fingerprint"])
 
 
-def daily_batch_fingerprint(batches: DataFrame) -> DataFrame:
+def daily_batch_fingerprint(batches: DataFrame, large_group_rows: int = LARGE_GROUP_ROWS) -> DataFrame:
     """Per (date_key, source_id): delivery count and an order-free fingerprint.
 
     Each delivery is written as
     ``record_count|error_count|latency_p50_ms|latency_p99_ms|ingested_at``;
     the sorted lines joined by newlines are hashed with MD5. MD5 is
     sequential, so each group is hashed in one task, but as a stream over
-    its sorted lines (the sort spills to disk) rather than a collected list.
+    its sorted lines (the sort spills to disk) rather than a collected list,
+    unless every group is at most ``large_group_rows`` deliveries.
     """
     line = F.concat_ws(
         "|", _field_text("record_count"), _field_text("error_count"),
@@ -148,6 +150,12 @@ def daily_batch_fingerprint(batches: DataFrame) -> DataFrame:
         F.coalesce(F.date_format("ingested_at", "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit("")))
     lines = batches.where(F.col("date_key").isNotNull()).select("date_key", "source_id", line.alias("line"))
     counts = lines.groupBy("date_key", "source_id").agg(F.count(F.lit(1)).alias("deliveries"))
+    large = counts.where(F.col("deliveries") > large_group_rows).select("date_key", "source_id")
+    if large.limit(1).count() == 0:
+        # Every group is small enough to hash from a collected, sorted list.
+        return lines.groupBy("date_key", "source_id").agg(
+            F.count(F.lit(1)).cast("long").alias("deliveries"),
+            F.md5(F.array_join(F.array_sort(F.collect_list("line")), "\n")).alias("fingerprint"))
     ordered = (lines.repartition("date_key", "source_id")
                .sortWithinPartitions("date_key", "source_id", "line"))
     digests = ordered.mapInPandas(_md5_of_sorted_lines,
