@@ -53,3 +53,20 @@ def pending_entries(dead_letters: DataFrame, replayed: DataFrame | None) -> Data
     if replayed is not None:
         entries = entries.join(replayed.select("filename"), "filename", "left_anti")
     return entries
+
+
+def error_summary(dead_letters: DataFrame) -> DataFrame:
+    """Per source and error message: distinct entries, first and last failure.
+
+    An entry's error text can hold several messages joined by '; '; each
+    message counts once per entry. Entries without an error text count
+    under a NULL message. Aggregation is partial, so a source with many
+    entries is combined map-side.
+    """
+    entries = dead_letters.dropDuplicates(["filename"])
+    messages = F.explode_outer(F.array_distinct(F.split(F.col("error"), "; ")))
+    return (entries.select("source_id", "filename", "failed_at", messages.alias("message"))
+            .groupBy("source_id", "message")
+            .agg(F.count(F.lit(1)).cast("long").alias("entries"),
+                 F.min("failed_at").alias("first_failed_at"),
+                 F.max("failed_at").alias("last_failed_at")))

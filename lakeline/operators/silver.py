@@ -64,6 +64,20 @@ def dedup_bronze(raw: DataFrame) -> DataFrame:
             .select("source_id", "record_hash", "data", "ingested_at", "metadata", "copies"))
 
 
+def duplicate_rate(raw: DataFrame) -> DataFrame:
+    """Per source: rows, distinct payloads and the share of rows that repeat a payload.
+
+    Counts come from one partially aggregated pass per (source, payload
+    hash), then one per source.
+    """
+    per_hash = (raw.groupBy("source_id", hashing.record_hash("data").alias("record_hash"))
+                .agg(F.count(F.lit(1)).alias("copies")))
+    rows = F.sum("copies")
+    return per_hash.groupBy("source_id").agg(
+        rows.cast("long").alias("rows"), F.count(F.lit(1)).cast("long").alias("distinct_payloads"),
+        ((rows - F.count(F.lit(1))) / rows * 100.0).alias("duplicate_pct"))
+
+
 def stg_daily_metrics(batches: DataFrame) -> DataFrame:
     """Per (date_key, source_id): summed counts, mean latencies, day count.
 

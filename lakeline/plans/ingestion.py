@@ -305,6 +305,11 @@ def dlq_read(spark: SparkSession, tables_dir: str, limit: int = 100) -> DataFram
     return dlq.first_entries(load_table(spark, tables_dir, "dead_letters"), limit)
 
 
+def dead_letter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dead letters per source and error message, for triage."""
+    return dlq.error_summary(load_table(spark, tables_dir, "dead_letters"))
+
+
 def replay_entries(spark: SparkSession, dead_letters: DataFrame, sources: DataFrame, lake: Lake,
                    registry: SchemaRegistry | None = None) -> DataFrame:
     """Revalidate pending entries, land those that pass, record them as replayed."""

@@ -68,6 +68,11 @@ def dedup_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver_ops.dedup_bronze(load_table(spark, tables_dir, "raw_records"))
 
 
+def duplicate_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of bronze rows per source that repeat an earlier payload exactly."""
+    return silver_ops.duplicate_rate(load_table(spark, tables_dir, "raw_records"))
+
+
 def stg_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver_ops.stg_daily_metrics(load_table(spark, tables_dir, "metric_batches"))
 

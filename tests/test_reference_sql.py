@@ -9,7 +9,7 @@ QUERIES = {
     **{n: getattr(warehouse, n) for n in [
         "fct_daily_aggregates", "stg_daily_metrics", "stg_sources", "dim_sources_clean", "dim_sources",
         "dim_customers_scd2", "dim_products_scd2", "customer_history_collapsed", "latest_metric_batch",
-        "daily_batch_fingerprint", "dedup_bronze", "build_silver", "build_gold", "check_relationships",
+        "daily_batch_fingerprint", "dedup_bronze", "duplicate_rate", "build_silver", "build_gold", "check_relationships",
         "reconcile_layers"]},
     **{n: getattr(analytics, n) for n in [
         "default_metrics_as_of", "metrics_by_day", "row_security", "export_report", "ingest_overview",
@@ -19,7 +19,7 @@ QUERIES = {
         "register_sources", "read_source", "validate_records", "record_filter", "ingest_run",
         "ingest_run_summary", "quarantine_batch", "advance_watermark", "late_rows_behind_cursor",
         "dlq_read", "batch_metrics", "object_scan", "incremental_files", "kafka_decode",
-        "replay_dead_letters"]},
+        "replay_dead_letters", "dead_letter_summary"]},
     "stream_ingest": streams.stream_ingest,
     **{n: getattr(ml, n) for n in [
         "training_set", "train_test_split", "numeric_features", "best_run", "monitor_model",
