@@ -31,14 +31,15 @@ def _version_window(key: str, attrs: list[str], effective: str) -> Window:
 
 def scd2(feed: DataFrame, key: str, attrs: list[str], *, key_name: str,
          effective: str = "effective_date", hash_casts: dict[str, str] | None = None,
-         collapse_unchanged: bool = False) -> Scd2Result:
+         collapse_unchanged: bool = False, unique_keys: bool = False) -> Scd2Result:
     """Build type 2 history of ``attrs`` per ``key``.
 
     ``key_name`` receives MD5(key, '-', change_hash); it repeats when a
     history returns to an earlier state (A, B, A). With
     ``collapse_unchanged`` a version equal to the one before it (NULL equal
     to NULL) merges into it, and ``key_name`` also covers the effective date,
-    which makes it unique.
+    which makes it unique. ``unique_keys`` adds the effective date to the key
+    without merging versions.
 
     The only shuffle is the window on ``key``; the preceding distinct is a
     partially aggregated hash aggregate, so repeated deliveries collapse
@@ -60,7 +61,7 @@ def scd2(feed: DataFrame, key: str, attrs: list[str], *, key_name: str,
                                   for a in attrs]
     chash = hashing.change_hash(*hashed_attrs)
     key_parts = [F.col(key).cast("string"), chash]
-    if collapse_unchanged:
+    if collapse_unchanged or unique_keys:
         key_parts.append(F.date_format(eff, "yyyy-MM-dd"))
     nxt = F.lead(eff).over(w)
     out = versions.select(

@@ -24,15 +24,19 @@ class RowPolicyStore:
     def get_policy(self, tenant_id: str) -> str | Column | None:
         return self._policies.get(tenant_id)
 
-    def predicate(self, tenant_id: str) -> Column:
+    def predicate(self, tenant_id: str, on_missing: str = "raise") -> Column:
+        """The tenant's predicate. An unknown tenant raises, or with
+        ``on_missing='allow'`` sees every row."""
         rule = self._policies.get(tenant_id)
         if rule is None:
+            if on_missing == "allow":
+                return F.lit(True)
             raise UnknownTenantError(tenant_id)
         return F.expr(rule) if isinstance(rule, str) else rule
 
-    def apply(self, tenant_id: str, df: DataFrame) -> DataFrame:
+    def apply(self, tenant_id: str, df: DataFrame, on_missing: str = "raise") -> DataFrame:
         """Rows of ``df`` the tenant may see; a NULL predicate hides the row."""
-        return df.where(F.coalesce(self.predicate(tenant_id), F.lit(False)))
+        return df.where(F.coalesce(self.predicate(tenant_id, on_missing), F.lit(False)))
 
 
 def default_policies() -> RowPolicyStore:

@@ -78,12 +78,17 @@ def duplicate_rate(raw: DataFrame) -> DataFrame:
         ((rows - F.count(F.lit(1))) / rows * 100.0).alias("duplicate_pct"))
 
 
-def stg_daily_metrics(batches: DataFrame) -> DataFrame:
+def stg_daily_metrics(batches: DataFrame, snapshots: bool = False) -> DataFrame:
     """Per (date_key, source_id): summed counts, mean latencies, day count.
 
     Every delivered batch counts, including redeliveries and negative
-    counts; a NULL ``date_key`` forms its own group per source.
+    counts; a NULL ``date_key`` forms its own group per source. With
+    ``snapshots`` each delivery is taken as the full state of its day, so
+    only the latest delivery per day and source counts (rows without a day
+    are then dropped).
     """
+    if snapshots:
+        batches = latest_metric_batch(batches)
     return (batches.groupBy("date_key", "source_id")
             .agg(F.sum("record_count").cast("long").alias("total_records"),
                  F.sum("error_count").cast("long").alias("total_errors"),

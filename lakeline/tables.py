@@ -84,6 +84,8 @@ def spread(df: DataFrame) -> DataFrame:
     round-robin; inputs that are already split (any large table) pass
     through untouched, so this adds no shuffle at scale.
     """
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)

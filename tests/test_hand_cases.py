@@ -186,3 +186,29 @@ def test_drift_thresholds(spark):
     flagged_abs = {(r.source_id, r.metric) for r in
                    scoring.detect_drift(df, year == 2024, year == 2028, absolute_baseline=True).collect()}
     assert flagged_abs == {("up20", "mean"), ("neg", "mean")}
+
+
+def test_scd2_unique_keys_option(aba_feed):
+    res = scd.scd2(aba_feed, "customer_id", scd.CUSTOMER_ATTRS, key_name="k", unique_keys=True)
+    rows = res.versions.collect()
+    assert len(rows) == 4 and len({r.k for r in rows}) == 4
+
+
+def test_snapshot_metrics_keep_latest_delivery(spark):
+    ts1, ts2 = dt.datetime(2024, 1, 1, 1), dt.datetime(2024, 1, 1, 2)
+    batches = spark.createDataFrame([(D(2024, 1, 1), "a", 10, 1, 5, 9, ts1), (D(2024, 1, 1), "a", 12, 2, 6, 9, ts2),
+                                     (None, "a", 3, 0, 1, 1, ts1)], METRIC_SCHEMA)
+    plain = rows_by(silver.stg_daily_metrics(batches), "date_key")
+    snap = rows_by(silver.stg_daily_metrics(batches, snapshots=True), "date_key")
+    assert plain[(D(2024, 1, 1),)].total_records == 22 and (None,) in plain
+    assert snap[(D(2024, 1, 1),)].total_records == 12 and (None,) not in snap
+
+
+def test_unknown_tenant_may_be_allowed(spark):
+    from lakeline.operators import security
+    df = spark.createDataFrame([(1, "api"), (2, None)], "x int, source_type string")
+    store = security.default_policies()
+    assert store.apply("ops_api", df).count() == 1
+    assert store.apply("nobody", df, on_missing="allow").count() == 2
+    with pytest.raises(security.UnknownTenantError):
+        store.apply("nobody", df)
