@@ -44,3 +44,12 @@ def test_object_reader_on_a_folder(spark):
 def test_unknown_source_type_raises(spark):
     with pytest.raises(ValueError):
         open_source(spark, "x", "ftp", {})
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf001, capsys):
+    from lakeline.__main__ import jobs, main
+    names = jobs()
+    assert "fct_daily_aggregates" in names and "load_gold" not in names
+    out = tempfile.mkdtemp(prefix="cli-")
+    assert main(["source_error_rate", sf001, "--out", os.path.join(out, "rates")]) == 0
+    assert spark.read.parquet(os.path.join(out, "rates")).count() > 0
