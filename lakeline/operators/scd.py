@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from lakeline.functions import hashing
 from lakeline.functions.dates import OPEN_EXPIRY
+from lakeline.operators.quantiles import LARGE_GROUP_ROWS
+from lakeline.session import checkpoint_root
 
 
 @dataclass
@@ -29,9 +31,79 @@ def _version_window(key: str, attrs: list[str], effective: str) -> Window:
         F.col(effective).asc(), *[F.col(a).asc_nulls_first() for a in attrs])
 
 
+def _order_columns(attrs: list[str], effective: str) -> list[Column]:
+    return [F.col(effective).asc(), *[F.col(a).asc_nulls_first() for a in attrs]]
+
+
+def _neighbours_by_window(df: DataFrame, key: str, attrs: list[str], effective: str,
+                          prev_cols: list[str], next_cols: list[str]) -> DataFrame:
+    """Previous and next row values per key with one window (each key in one task)."""
+    w = _version_window(key, attrs, effective)
+    return df.select(
+        "*", *[F.lag(c).over(w).alias(f"_prev_{c}") for c in prev_cols],
+        F.lag(F.lit(1)).over(w).isNull().alias("_is_first"),
+        *[F.lead(c).over(w).alias(f"_next_{c}") for c in next_cols],
+        F.lead(F.lit(1)).over(w).isNull().alias("_is_last"))
+
+
+def _neighbours_split(df: DataFrame, key: str, attrs: list[str], effective: str,
+                      prev_cols: list[str], next_cols: list[str]) -> DataFrame:
+    """The same for very large keys: rows are range-partitioned on (key, order),
+    so one key spans many partitions; neighbours are found inside each
+    partition, and across partition edges from a small table of each
+    partition's first and last row."""
+    checkpoint_root(df.sparkSession)
+    order = _order_columns(attrs, effective)
+    ranged = (df.repartitionByRange(F.col(key), *order)
+              .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
+    local = _neighbours_by_window(ranged, key, attrs, effective, prev_cols, next_cols)
+    # Partition ids rise with the sort order, so ordering within a key is (_pid, local order).
+    w = Window.partitionBy(key, "_pid").orderBy(*order)
+    values = F.struct(*[F.col(c) for c in sorted(set(prev_cols) | set(next_cols))])
+    edges = (ranged.select(key, "_pid", values.alias("_v"),
+                           F.row_number().over(w).alias("_rn"),
+                           F.count(F.lit(1)).over(Window.partitionBy(key, "_pid")).alias("_cnt"))
+             .groupBy(key, "_pid")
+             .agg(F.max(F.when(F.col("_rn") == 1, F.col("_v"))).alias("_head"),
+                  F.max(F.when(F.col("_rn") == F.col("_cnt"), F.col("_v"))).alias("_tail")))
+    across = Window.partitionBy(key).orderBy("_pid")
+    edges = edges.select(key, "_pid", F.lag("_tail").over(across).alias("_before"),
+                         F.lead("_head").over(across).alias("_after"))
+    joined = local.join(edges, [key, "_pid"], "left")
+    out = joined
+    for c in prev_cols:
+        out = out.withColumn(f"_prev_{c}", F.when(F.col("_is_first"), F.col("_before")[c])
+                             .otherwise(F.col(f"_prev_{c}")))
+    for c in next_cols:
+        out = out.withColumn(f"_next_{c}", F.when(F.col("_is_last"), F.col("_after")[c])
+                             .otherwise(F.col(f"_next_{c}")))
+    out = (out.withColumn("_is_first", F.col("_is_first") & F.col("_before").isNull())
+              .withColumn("_is_last", F.col("_is_last") & F.col("_after").isNull()))
+    return out.drop("_pid", "_before", "_after")
+
+
+def _neighbours(df: DataFrame, key: str, attrs: list[str], effective: str,
+                prev_cols: list[str], next_cols: list[str], large_key_rows: int) -> DataFrame:
+    """Add ``_prev_*``/``_next_*`` values and ``_is_first``/``_is_last`` per key in version order.
+
+    Keys are sized first; keys with more than ``large_key_rows`` versions
+    are split over many tasks, all others use one window.
+    """
+    large = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+             .where(F.col("_n") > large_key_rows).select(key))
+    if large.limit(1).count() == 0:
+        return _neighbours_by_window(df, key, attrs, effective, prev_cols, next_cols)
+    small = _neighbours_by_window(df.join(large, key, "left_anti"), key, attrs, effective,
+                                  prev_cols, next_cols)
+    big = _neighbours_split(df.join(large, key, "left_semi"), key, attrs, effective,
+                            prev_cols, next_cols)
+    return small.unionByName(big)
+
+
 def scd2(feed: DataFrame, key: str, attrs: list[str], *, key_name: str,
          effective: str = "effective_date", hash_casts: dict[str, str] | None = None,
-         collapse_unchanged: bool = False, unique_keys: bool = False) -> Scd2Result:
+         collapse_unchanged: bool = False, unique_keys: bool = False,
+         large_key_rows: int = LARGE_GROUP_ROWS) -> Scd2Result:
     """Build type 2 history of ``attrs`` per ``key``.
 
     ``key_name`` receives MD5(key, '-', change_hash); it repeats when a
@@ -41,21 +113,20 @@ def scd2(feed: DataFrame, key: str, attrs: list[str], *, key_name: str,
     which makes it unique. ``unique_keys`` adds the effective date to the key
     without merging versions.
 
-    The only shuffle is the window on ``key``; the preceding distinct is a
-    partially aggregated hash aggregate, so repeated deliveries collapse
-    map-side. Per key, the window holds that key's distinct change rows.
+    Versions are the distinct feed rows (a partially aggregated distinct, so
+    repeated deliveries collapse map-side). Previous and next versions come
+    from a window per key; keys with more than ``large_key_rows`` versions
+    are range-split over many tasks instead.
     """
     eff = F.col(effective)
     rejected = feed.where(eff.isNull())
     versions = feed.where(eff.isNotNull()).select(key, *attrs, effective).distinct()
-    w = _version_window(key, attrs, effective)
     if collapse_unchanged:
+        marked = _neighbours(versions, key, attrs, effective, attrs, [], large_key_rows)
         same_as_prev = F.lit(True)
         for a in attrs:
-            same_as_prev = same_as_prev & F.col(a).eqNullSafe(F.lag(a).over(w))
-        first = F.lag(F.lit(1)).over(w).isNull()
-        versions = (versions.withColumn("_drop", ~first & same_as_prev)
-                    .where(~F.col("_drop")).drop("_drop"))
+            same_as_prev = same_as_prev & F.col(a).eqNullSafe(F.col(f"_prev_{a}"))
+        versions = marked.where(F.col("_is_first") | ~same_as_prev).select(key, *attrs, effective)
     casts = hash_casts or {}
     hashed_attrs: list[Column] = [F.col(a).cast(casts[a]) if a in casts else F.col(a)
                                   for a in attrs]
@@ -63,12 +134,12 @@ def scd2(feed: DataFrame, key: str, attrs: list[str], *, key_name: str,
     key_parts = [F.col(key).cast("string"), chash]
     if collapse_unchanged or unique_keys:
         key_parts.append(F.date_format(eff, "yyyy-MM-dd"))
-    nxt = F.lead(eff).over(w)
-    out = versions.select(
+    linked = _neighbours(versions, key, attrs, effective, [], [effective], large_key_rows)
+    out = linked.select(
         F.md5(F.concat_ws("-", *key_parts)).alias(key_name),
         F.col(key), *[F.col(a) for a in attrs], eff,
-        F.coalesce(nxt, F.lit(OPEN_EXPIRY)).alias("expiry_date"),
-        F.lead(F.lit(1)).over(w).isNull().alias("is_current"),
+        F.coalesce(F.col(f"_next_{effective}"), F.lit(OPEN_EXPIRY)).alias("expiry_date"),
+        F.col("_is_last").alias("is_current"),
     )
     return Scd2Result(out, rejected)
 

@@ -212,3 +212,18 @@ def test_unknown_tenant_may_be_allowed(spark):
     assert store.apply("nobody", df, on_missing="allow").count() == 2
     with pytest.raises(security.UnknownTenantError):
         store.apply("nobody", df)
+
+
+@pytest.mark.parametrize("collapse", [False, True])
+def test_scd2_split_path_equals_window_path(spark, collapse):
+    import random
+    rnd = random.Random(3)
+    rows = [(1, rnd.choice(["a", "b", None]), rnd.choice(["x", None]), rnd.choice(["A", "B"]),
+             D(2024, 1, 1) + dt.timedelta(days=rnd.randrange(400))) for _ in range(3000)]
+    rows += [(2, "n", "e", "A", D(2024, 1, 1)), (3, "m", None, "B", D(2024, 2, 1)), (3, "m", None, "B", D(2024, 3, 1))]
+    feed = spark.createDataFrame(rows, CUSTOMER_SCHEMA).repartition(8)
+    plain = scd.scd2(feed, "customer_id", scd.CUSTOMER_ATTRS, key_name="k", collapse_unchanged=collapse)
+    # A low size limit sends customer 1 through the range-split path.
+    split = scd.scd2(feed, "customer_id", scd.CUSTOMER_ATTRS, key_name="k", collapse_unchanged=collapse,
+                     large_key_rows=100)
+    assert sorted(map(tuple, plain.versions.collect())) == sorted(map(tuple, split.versions.collect()))
