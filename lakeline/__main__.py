@@ -33,6 +33,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the chosen job and write or show its result."""
     parser = argparse.ArgumentParser(prog="python -m lakeline", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables_dir", nargs="?")

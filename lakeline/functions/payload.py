@@ -38,10 +38,12 @@ def kind(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
+    """True when the variant holds a JSON object; False for anything else or NULL."""
     return F.coalesce(kind(v).startswith("OBJECT"), F.lit(False))
 
 
 def is_array(v: Column) -> Column:
+    """True when the variant holds a JSON array; False for anything else or NULL."""
     return F.coalesce(kind(v).startswith("ARRAY"), F.lit(False))
 
 

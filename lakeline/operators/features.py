@@ -29,16 +29,19 @@ def _ordered(key: str = "source_id", order: str = "date_key") -> Window:
 
 
 def time_features(fact: DataFrame) -> DataFrame:
+    """Calendar features of each fact row (weekday with Monday = 0, weekend flag, month, day, ISO week)."""
     return fact.select("date_key", "source_id", *time_feature_columns("date_key"))
 
 
 def rolling_mean_columns(exclude_current: bool = False):
+    """Mean record count over the last 7, 14 and 30 fact rows of the source, current row included unless excluded."""
     end = -1 if exclude_current else 0
     return [F.avg("record_count").over(_ordered().rowsBetween(1 - n, end)).alias(name)
             for n, name in zip(WINDOWS, ROLLING_MEAN_COLUMNS)]
 
 
 def rolling_rate_columns(exclude_current: bool = False):
+    """Errors per 100 records over the same frames; 0 when a frame has no records."""
     end = -1 if exclude_current else 0
     out = []
     for n, name in zip(WINDOWS, ROLLING_RATE_COLUMNS):
@@ -49,19 +52,23 @@ def rolling_rate_columns(exclude_current: bool = False):
 
 
 def lag_columns():
+    """Record count 1, 7 and 30 fact rows earlier for the same source; NULL before the start."""
     return [F.lag("record_count", k).over(_ordered()).cast("long").alias(name)
             for k, name in zip(LAGS, LAG_COLUMNS)]
 
 
 def rolling_mean(fact: DataFrame) -> DataFrame:
+    """Keys and the three rolling record-count means of each fact row."""
     return fact.select("date_key", "source_id", *rolling_mean_columns())
 
 
 def rolling_error_rate(fact: DataFrame) -> DataFrame:
+    """Keys and the three rolling error rates of each fact row."""
     return fact.select("date_key", "source_id", *rolling_rate_columns())
 
 
 def lag_features(fact: DataFrame) -> DataFrame:
+    """Keys and the three record-count lags of each fact row."""
     return fact.select("date_key", "source_id", *lag_columns())
 
 
@@ -79,6 +86,7 @@ def all_features(fact: DataFrame, exclude_current: bool = False) -> DataFrame:
 
 
 def aggregate_features(fact: DataFrame) -> DataFrame:
+    """Keys and all nine rolling and lag features, the stored aggregate feature set."""
     return fact.select("date_key", "source_id", *rolling_mean_columns(),
                        *rolling_rate_columns(), *lag_columns())
 

@@ -75,6 +75,7 @@ def default_metrics(as_of: dt.date) -> list[Metric]:
 
 
 def metrics_as_of(fact: DataFrame, as_of: dt.date) -> DataFrame:
+    """The five dashboard metrics over the fact as one row for the as-of day."""
     out = evaluate_metrics(fact, default_metrics(as_of))
     return out.select(F.lit(as_of).alias("as_of"),
                       F.col("daily_record_count").cast("long"), "daily_error_rate",

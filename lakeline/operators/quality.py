@@ -30,6 +30,7 @@ def _rows(df: DataFrame, table: str, named: list[tuple[str, str, Column]]) -> Da
 
 
 def check_not_null(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
+    """NULL counts of ``columns`` in one aggregation pass."""
     return _rows(df, table, [(c, "not_null", F.count_if(F.col(c).isNull())) for c in columns])
 
 
@@ -60,6 +61,7 @@ def check_unique(df: DataFrame, table: str, columns: list[str] | str) -> DataFra
 
 
 def combine(checks: list[DataFrame]) -> DataFrame:
+    """Stack check results into one table with the standard columns."""
     return reduce(DataFrame.unionByName, checks).select(*CHECK_COLUMNS)
 
 

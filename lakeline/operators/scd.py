@@ -149,14 +149,17 @@ PRODUCT_ATTRS = ["name", "category", "price"]
 
 
 def dim_customers_scd2(feed: DataFrame) -> Scd2Result:
+    """Customer history on name, email and address."""
     return scd2(feed, "customer_id", CUSTOMER_ATTRS, key_name="customer_key")
 
 
 def dim_products_scd2(feed: DataFrame) -> Scd2Result:
+    """Product history on name, category and price (hashed with two decimals)."""
     return scd2(feed, "product_id", PRODUCT_ATTRS, key_name="product_key",
                 hash_casts={"price": "decimal(18,2)"})
 
 
 def customer_history_collapsed(feed: DataFrame) -> Scd2Result:
+    """Customer history with unchanged restatements merged and unique keys."""
     return scd2(feed, "customer_id", CUSTOMER_ATTRS, key_name="version_key",
                 collapse_unchanged=True)

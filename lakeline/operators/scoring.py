@@ -9,6 +9,7 @@ from pyspark.sql.types import NumericType
 
 
 def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:
+    """Names of the numeric columns of ``df``, except ``exclude``."""
     return [f.name for f in df.schema.fields
             if isinstance(f.dataType, NumericType) and f.name not in exclude]
 

@@ -225,4 +225,5 @@ DEFAULT_SCHEMAS = {
 
 
 def default_registry() -> SchemaRegistry:
+    """A registry holding the payload schemas of the registered sources."""
     return SchemaRegistry(DEFAULT_SCHEMAS)

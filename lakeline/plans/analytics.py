@@ -22,10 +22,12 @@ DEFAULT_AS_OF = dt.date(2028, 12, 29)
 
 def default_metrics_as_of(spark: SparkSession, tables_dir: str,
                           as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The five shared dashboard metrics over the daily fact for one as-of day."""
     return met.metrics_as_of(W.load_gold(spark, tables_dir).fct_daily_aggregates, as_of)
 
 
 def metrics_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard trend: the shared metrics per day and source type."""
     g = W.load_gold(spark, tables_dir)
     return met.metrics_by_day(g.typed_fact, g.dim_sources)
 
@@ -53,6 +55,7 @@ def evaluate_metrics(spark: SparkSession, tables_dir: str,
 
 def row_security(spark: SparkSession, tables_dir: str, tenant: str = "ops_api",
                  policies: security.RowPolicyStore | None = None) -> DataFrame:
+    """The fact rows a tenant's row policy allows, filtered before any aggregation."""
     g = W.load_gold(spark, tables_dir)
     rows = security.secured_fact(g.typed_fact, g.dim_sources, tenant, policies)
     return rows.select(F.lit(tenant).alias("tenant"), "date_key", "source_id", "record_count",
@@ -60,6 +63,7 @@ def row_security(spark: SparkSession, tables_dir: str, tenant: str = "ops_api",
 
 
 def ingest_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline pipeline figures and the number of sources per type."""
     g = W.load_gold(spark, tables_dir)
     return met.ingest_overview(g.fct_daily_aggregates, g.dim_sources)
 
@@ -107,14 +111,17 @@ def layer_counts(spark: SparkSession, tables_dir: str, day: dt.date = DEFAULT_AS
 
 
 def sla_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source-days at or above 1% errors, with the streak of consecutive breaching days."""
     return met.sla_breaches(W.load_gold(spark, tables_dir).fct_daily_aggregates)
 
 
 def source_error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each source's error rate over its whole history in the fact."""
     return met.source_error_rate(W.load_gold(spark, tables_dir).fct_daily_aggregates)
 
 
 def source_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per registered source: last ingest, records, error rate and health status."""
     regs = current_sources(load_table(spark, tables_dir, "source_registry"))
     return met.source_status(regs, load_table(spark, tables_dir, "metric_batches"))
 
@@ -122,18 +129,22 @@ def source_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- features -------------------------------------------------------------------
 
 def time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar features of every fact row."""
     return feat.time_features(W.load_gold(spark, tables_dir).fct_daily_aggregates)
 
 
 def rolling_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rolling 7, 14 and 30-row record-count means of every fact row."""
     return feat.rolling_mean(W.load_gold(spark, tables_dir).fct_daily_aggregates)
 
 
 def rolling_error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rolling 7, 14 and 30-row error rates of every fact row."""
     return feat.rolling_error_rate(W.load_gold(spark, tables_dir).fct_daily_aggregates)
 
 
 def lag_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record counts 1, 7 and 30 rows earlier for every fact row."""
     return feat.lag_features(W.load_gold(spark, tables_dir).fct_daily_aggregates)
 
 
@@ -164,6 +175,7 @@ def build_features(spark: SparkSession, tables_dir: str, store_root: str | None
 
 def export_report(spark: SparkSession, tables_dir: str, tenant: str = "all_hands",
                   report_id: str = "weekly_source_volume", out_dir: str | None = None) -> DataFrame:
+    """Run a saved report for a tenant on gold and write it as a CSV snapshot."""
     from lakeline.plans.reports import run_report
     g = W.load_gold(spark, tables_dir)
     return run_report(spark, report_id, tenant, {

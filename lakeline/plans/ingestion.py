@@ -85,6 +85,7 @@ def write_bronze(records: DataFrame, lake: Lake) -> None:
 
 
 def write_dead_letters(entries: DataFrame, batch_id: Column | str, lake: Lake) -> None:
+    """Write dead-letter entries by (source_id, batch_id), replacing only those partitions."""
     bid = F.lit(batch_id) if isinstance(batch_id, str) else batch_id
     (entries.withColumn("batch_id", bid)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -92,6 +93,7 @@ def write_dead_letters(entries: DataFrame, batch_id: Column | str, lake: Lake) -
 
 
 def load_watermarks(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The lake's current extraction cursors; empty before the first run."""
     build = layers.current_build(spark, lake.watermarks)
     if build is None:
         return spark.createDataFrame([], "source_id string, last_processed timestamp_ntz, "
@@ -131,6 +133,7 @@ def register_sources(spark: SparkSession, tables_dir: str, store_root: str | Non
 
 
 def read_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reader each registered source's type selects, or unsupported."""
     return resolve_readers(current_sources(load_table(spark, tables_dir, "source_registry")))
 
 
@@ -143,6 +146,7 @@ def current_source_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_records(spark: SparkSession, tables_dir: str,
                      registry: SchemaRegistry | None = None) -> DataFrame:
+    """Every staged record with the failing properties of the schema its source names."""
     raw = load_table(spark, tables_dir, "raw_records")
     out = ops.validate(raw, current_source_list(spark, tables_dir), registry)
     return out.select("data", "source_id", "ingested_at", "schema_name", "is_valid", "failed_keys")
@@ -250,6 +254,7 @@ def run_ingestion(spark: SparkSession, registrations: DataFrame, raw: DataFrame,
 
 
 def ingest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One scheduled ingestion run into a fresh lake; per-source accepted and rejected counts."""
     lake = new_lake(spark, tables_dir, "ingest")
     run = run_ingestion(spark, load_table(spark, tables_dir, "source_registry"),
                         load_table(spark, tables_dir, "raw_records"), lake)
@@ -257,6 +262,7 @@ def ingest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The one-row summary of a scheduled ingestion run."""
     lake = new_lake(spark, tables_dir, "ingest")
     run = run_ingestion(spark, load_table(spark, tables_dir, "source_registry"),
                         load_table(spark, tables_dir, "raw_records"), lake)
@@ -288,6 +294,7 @@ def quarantine_batch(spark: SparkSession, tables_dir: str,
 
 
 def advance_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each source's next cursor from the rows a run reads, never moving back."""
     raw = load_table(spark, tables_dir, "raw_records")
     wm = load_table(spark, tables_dir, "watermarks")
     read = ops.new_since_cursor(raw, wm)
@@ -295,6 +302,7 @@ def advance_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_rows_behind_cursor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows stamped at or before their source's cursor, which a strict load misses."""
     return ops.late_rows(load_table(spark, tables_dir, "raw_records"),
                          load_table(spark, tables_dir, "watermarks"))
 
@@ -302,6 +310,7 @@ def late_rows_behind_cursor(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- dead letters ----------------------------------------------------------------------
 
 def dlq_read(spark: SparkSession, tables_dir: str, limit: int = 100) -> DataFrame:
+    """The first dead letters in file-name order (by source, then oldest)."""
     return dlq.first_entries(load_table(spark, tables_dir, "dead_letters"), limit)
 
 
@@ -337,6 +346,7 @@ def replay_entries(spark: SparkSession, dead_letters: DataFrame, sources: DataFr
 
 
 def replay_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retry every pending dead letter once and land those that now pass."""
     lake = Lake(new_run_dir(spark, "replay"))
     return replay_entries(spark, load_table(spark, tables_dir, "dead_letters"),
                           current_source_list(spark, tables_dir), lake)
@@ -345,22 +355,26 @@ def replay_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- batch metrics -------------------------------------------------------------------------
 
 def batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily record and error counts and exact p50/p99 latency per source."""
     return ops.batch_metrics(load_table(spark, tables_dir, "raw_records"),
                              load_table(spark, tables_dir, "dead_letters"))
 
 
 def batch_metrics_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily record counts and sketch-based p50/p99 latency per source, for very large days."""
     return ops.batch_metrics(load_table(spark, tables_dir, "raw_records"), None, exact=False)
 
 
 # ---- file sources -----------------------------------------------------------------------------
 
 def object_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed objects each file source reads (bucket, prefix and format match)."""
     matched = files.object_scan(load_table(spark, tables_dir, "object_files"), current_source_list(spark, tables_dir))
     return matched.select("source_id", "path", "modified_at", "size")
 
 
 def json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of whole-file JSON objects, one per array element."""
     return files.json_scan(load_table(spark, tables_dir, "object_files"))
 
 
@@ -462,12 +476,14 @@ def rest_unwrap(spark: SparkSession, tables_dir: str, lake_root: str | None = No
 
 
 def kafka_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Message values decoded as UTF-8 JSON, with offset and partition metadata."""
     return decode_messages(load_table(spark, tables_dir, "kafka_messages")).drop("timestamp", "value")
 
 
 # ---- user-defined and database sources ----------------------------------------------------
 
 def read_custom(spark: SparkSession, source_cls, options: dict[str, str]) -> DataFrame:
+    """Read a user-defined Python data source registered under its name."""
     from lakeline.sources import custom
     fmt = custom.register(spark, source_cls)
     return spark.read.format(fmt).options(**options).load()

@@ -25,6 +25,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def new_build_id() -> str:
+    """A sortable, unique id for one layer build: UTC time plus a random suffix."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S_") + uuid.uuid4().hex[:8]
 
 
@@ -36,6 +37,7 @@ def publish(spark: SparkSession, layer_root: str, build_id: str) -> None:
 
 
 def current_build(spark: SparkSession, layer_root: str) -> str | None:
+    """The build the layer currently points at, or None before the first publish."""
     try:
         row = spark.read.parquet(f"{layer_root}/_current").first()
     except Exception:
@@ -44,6 +46,7 @@ def current_build(spark: SparkSession, layer_root: str) -> str | None:
 
 
 def read_published(spark: SparkSession, layer_root: str, table: str) -> DataFrame:
+    """Read ``table`` from the layer's published build."""
     build = current_build(spark, layer_root)
     if build is None:
         raise FileNotFoundError(f"nothing published under {layer_root}")

@@ -51,6 +51,7 @@ def split_rows(spark: SparkSession, features: DataFrame, out_dir: str) -> DataFr
 
 
 def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete feature rows with the day's record count as label; empty under ten rows."""
     rows = split_rows(spark, feature_rows(spark, tables_dir), new_run_dir(spark, "training"))
     if rows is None:
         return spark.createDataFrame([], tr.training_rows(feature_rows(spark, tables_dir)).schema)
@@ -58,11 +59,13 @@ def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The repeatable 80/20 split flag of every training row."""
     rows = tr.with_split(tr.training_rows(feature_rows(spark, tables_dir)))
     return rows.select("date_key", "source_id", "is_test")
 
 
 def numeric_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature rows prepared for scoring: numeric columns with NULL as 0."""
     return scoring.numeric_features(feature_rows(spark, tables_dir))
 
 
@@ -93,10 +96,12 @@ def _test_predictions(spark: SparkSession, tables_dir: str, spec: tr.ModelSpec)
 
 
 def train_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Random-forest predictions for the test rows."""
     return _test_predictions(spark, tables_dir, tr.FOREST)
 
 
 def train_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gradient-boosted predictions for the test rows."""
     return _test_predictions(spark, tables_dir, tr.BOOSTED)
 
 
@@ -145,6 +150,7 @@ def train_all(spark: SparkSession, features: DataFrame, root: str,
 
 
 def train_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily training job: fit all models on one split, record runs, return sizes and R²."""
     run = train_all(spark, feature_rows(spark, tables_dir), new_run_dir(spark, "training"))
     return run.runs.select("model_type", "n_features", "n_train_samples", "n_test_samples",
                            "train_r2", "test_r2")
@@ -162,6 +168,7 @@ def best_of(runs: DataFrame, experiment: str = EXPERIMENT) -> DataFrame:
 
 
 def best_run(spark: SparkSession, tables_dir: str, experiment: str = EXPERIMENT) -> DataFrame:
+    """The experiment's best tracked run by test R²."""
     return best_of(load_table(spark, tables_dir, "model_runs"), experiment)
 
 
@@ -259,11 +266,13 @@ def monitor(scored: DataFrame, out_root: str | None = None, run_time: dt.datetim
 
 
 def drift_alerts(scored: DataFrame, threshold: float = 0.1) -> DataFrame:
+    """Sources whose prediction mean or spread moved over 10% from 2024 to 2028."""
     year = F.year("date_key")
     return scoring.detect_drift(scored.dropDuplicates(), year == 2024, year == 2028, threshold)
 
 
 def monitor_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prediction statistics per model version, stored with drift alerts."""
     root = new_run_dir(spark, "monitoring")
     scored = load_table(spark, tables_dir, "scored_records")
     stats = monitor(scored, root)
@@ -276,4 +285,5 @@ def monitor_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def detect_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drift alerts of the scored records."""
     return drift_alerts(load_table(spark, tables_dir, "scored_records"))

@@ -34,6 +34,7 @@ class GoldFrames:
 
 
 def silver_frames(raw: DataFrame, batches: DataFrame) -> SilverFrames:
+    """The silver tables as lazy DataFrames over bronze records and batch metrics."""
     stg = silver_ops.stg_sources(raw)
     return SilverFrames(stg, silver_ops.stg_daily_metrics(batches),
                         silver_ops.dim_sources_clean(stg))
@@ -41,6 +42,7 @@ def silver_frames(raw: DataFrame, batches: DataFrame) -> SilverFrames:
 
 def gold_frames(spark: SparkSession, silver: SilverFrames,
                 calendar: Calendar = DEFAULT_CALENDAR) -> GoldFrames:
+    """The gold tables as lazy DataFrames over the silver ones."""
     sources = gold_ops.dim_sources(silver.dim_sources_clean)
     fact = gold_ops.fct_daily_aggregates(sources, silver.stg_daily_metrics, calendar)
     typed = gold_ops.fct_daily_aggregates(sources, silver.stg_daily_metrics, calendar,
@@ -49,22 +51,26 @@ def gold_frames(spark: SparkSession, silver: SilverFrames,
 
 
 def load_silver(spark: SparkSession, tables_dir: str) -> SilverFrames:
+    """Silver frames over the tables folder."""
     return silver_frames(load_table(spark, tables_dir, "raw_records"),
                          load_table(spark, tables_dir, "metric_batches"))
 
 
 def load_gold(spark: SparkSession, tables_dir: str,
               calendar: Calendar = DEFAULT_CALENDAR) -> GoldFrames:
+    """Gold frames over the tables folder."""
     return gold_frames(spark, load_silver(spark, tables_dir), calendar)
 
 
 # ---- single-table jobs -------------------------------------------------------
 
 def stg_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest bronze record of each source with its payload hash."""
     return silver_ops.stg_sources(load_table(spark, tables_dir, "raw_records"))
 
 
 def dedup_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze with repeated content removed: one newest row per source and payload."""
     return silver_ops.dedup_bronze(load_table(spark, tables_dir, "raw_records"))
 
 
@@ -74,22 +80,27 @@ def duplicate_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stg_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch metrics summed per day and source, latencies averaged."""
     return silver_ops.stg_daily_metrics(load_table(spark, tables_dir, "metric_batches"))
 
 
 def latest_metric_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest metric delivery per day and source, for snapshot inputs."""
     return silver_ops.latest_metric_batch(load_table(spark, tables_dir, "metric_batches"))
 
 
 def daily_batch_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A fingerprint of each day's metric deliveries per source, to spot redeliveries."""
     return silver_ops.daily_batch_fingerprint(load_table(spark, tables_dir, "metric_batches"))
 
 
 def dim_sources_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned source dimension from each source's newest payload."""
     return load_silver(spark, tables_dir).dim_sources_clean
 
 
 def dim_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published gold source dimension."""
     return load_gold(spark, tables_dir).dim_sources
 
 
@@ -107,14 +118,17 @@ def _scd(spark: SparkSession, tables_dir: str, feed: str, build) -> DataFrame:
 
 
 def dim_customers_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type 2 customer history."""
     return _scd(spark, tables_dir, "stg_customers", scd.dim_customers_scd2)
 
 
 def dim_products_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type 2 product history."""
     return _scd(spark, tables_dir, "stg_products", scd.dim_products_scd2)
 
 
 def customer_history_collapsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer history of real changes only, with unique keys."""
     return _scd(spark, tables_dir, "stg_customers", scd.customer_history_collapsed)
 
 
@@ -135,6 +149,7 @@ def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reconcile_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-source pairs where gold disagrees with its input totals."""
     silver = load_silver(spark, tables_dir)
     gold = gold_frames(spark, silver)
     return quality.reconcile_layers(silver.stg_daily_metrics, gold.fct_daily_aggregates)
@@ -211,6 +226,7 @@ def _build_layer(spark: SparkSession, layer_root: str, frames: dict[str, DataFra
 
 
 def build_silver_layer(spark: SparkSession, tables_dir: str, lake_root: str) -> LayerBuild:
+    """Write the silver tables, check them, and publish when every check passes."""
     s = load_silver(spark, tables_dir)
     return _build_layer(spark, f"{lake_root}/silver", {
         "stg_sources": s.stg_sources, "stg_daily_metrics": s.stg_daily_metrics,
@@ -220,6 +236,7 @@ def build_silver_layer(spark: SparkSession, tables_dir: str, lake_root: str) ->
 def build_gold_layer(spark: SparkSession, tables_dir: str, lake_root: str,
                      silver: SilverFrames | None = None,
                      calendar: Calendar = DEFAULT_CALENDAR) -> LayerBuild:
+    """Write the gold tables, check them, and publish when every check passes."""
     s = silver or load_silver(spark, tables_dir)
     g = gold_frames(spark, s, calendar)
     customers = scd.dim_customers_scd2(load_table(spark, tables_dir, "stg_customers"))

@@ -91,5 +91,6 @@ class JsonLinesObjects(PayloadSource):
 
 
 def register(spark, source: type[DataSource] = JsonLinesObjects) -> str:
+    """Register a user data source with the session; returns its format name."""
     spark.dataSource.register(source)
     return source.name()

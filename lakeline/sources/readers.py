@@ -48,6 +48,7 @@ def object_records(objects: DataFrame, source_id: str, ingested_at: dt.datetime)
 
 def open_source(spark: SparkSession, source_id: str, source_type: str, config: dict | str,
                 cursor: dt.datetime | None = None, transport: str = "http") -> DataFrame:
+    """Records of one registered source read with the reader its type selects."""
     cfg = json.loads(config) if isinstance(config, str) else dict(config)
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     if source_type == "rest_api":

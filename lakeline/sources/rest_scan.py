@@ -23,6 +23,7 @@ PAGE_SCHEMA = ("source_id string, request_url string, page int, status int, body
 
 
 def page_url(config: dict, page: int, cursor: str | None) -> str:
+    """Request URL of one page: base, endpoint, parameters, page, limit and cursor."""
     base = config["base_url"].rstrip("/")
     endpoint = config.get("endpoint", "").lstrip("/")
     params = dict(config.get("params", {}))
@@ -34,6 +35,7 @@ def page_url(config: dict, page: int, cursor: str | None) -> str:
 
 
 def fetch_http(url: str, headers: dict, timeout: float) -> tuple[int, str]:
+    """GET ``url``; returns (status, body), also for HTTP errors."""
     request = urllib.request.Request(url, headers=headers)
     try:
         with urllib.request.urlopen(request, timeout=timeout) as resp:
@@ -99,6 +101,7 @@ class _RestReader(DataSourceReader):
 
 def rest_scan(spark: SparkSession, source_id: str, config: dict, cursor: str | None = None,
               transport: str = "http", pages_per_partition: int = 1) -> DataFrame:
+    """Fetched pages of one REST source as rows (page, status, body)."""
     spark.dataSource.register(RestPages)
     reader = (spark.read.format("rest_pages").option("source_id", source_id)
               .option("config", json.dumps(config)).option("transport", transport)

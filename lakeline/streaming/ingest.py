@@ -81,4 +81,5 @@ def message_file_stream(spark: SparkSession, folder: str, file_glob: str = "*.pa
 
 
 def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """The bronze rows landed by a topic stream."""
     return spark.read.parquet(bronze_path).select(*STREAM_BRONZE_COLUMNS[:-1])

@@ -19,6 +19,7 @@ SCORE_KEEP = ["date_key", "source_id", "record_count"]
 
 
 def feature_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Feature rows arriving as Parquet files in ``folder``, read as a stream."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -28,6 +29,7 @@ def feature_stream(spark: SparkSession, folder: str, schema, max_files_per_trigg
 def start_scoring(rows: DataFrame, model: PipelineModel | None, model_version: int | None,
                   out_path: str, checkpoint: str, trigger: str = DEFAULT_TRIGGER,
                   available_now: bool = False) -> StreamingQuery:
+    """Start scoring a stream of feature rows into a checkpointed Parquet sink."""
     scored = scoring.predict(rows, model, model_version, MODEL_FEATURES, SCORE_KEEP)
     writer = (scored.writeStream.format("parquet").outputMode("append")
               .option("path", out_path).option("checkpointLocation", checkpoint))
