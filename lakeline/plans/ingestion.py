@@ -220,8 +220,7 @@ def run_ingestion(spark: SparkSession, registrations: DataFrame, raw: DataFrame,
     entries = dlq.to_dead_letters(
         rejected.select(*BRONZE_COLUMNS, "batch_id", error.alias("_error")),
         F.col("_error"), run_time, keep=("batch_id",))
-    (entries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source_id", "batch_id").parquet(lake.dead_letters))
+    write_dead_letters(entries, F.col("batch_id"), lake)
 
     counts = staged.groupBy("source_id").agg(
         F.count_if(F.col("is_valid") & F.col("failure").isNull()).alias("_ok"),
@@ -450,8 +449,7 @@ def land_files(spark: SparkSession, tables_dir: str, lake_root: str | None = Non
         F.lit(now).cast("timestamp_ntz").alias("failed_at"),
         dlq.entry_filename(F.col("source_id"), F.lit(now).cast("timestamp_ntz")).alias("filename"),
         "batch_id")
-    rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("source_id", "batch_id").parquet(lake.dead_letters)
+    write_dead_letters(rejected, F.col("batch_id"), lake)
     counts = staged.groupBy("source_id", "path").agg(
         F.count_if("is_valid").cast("long").alias("accepted"),
         F.count_if(~F.col("is_valid")).cast("long").alias("rejected"))
