@@ -263,9 +263,20 @@ def build_gold(spark: SparkSession, tables_dir: str, lake_root: str | None = Non
     return build_gold_layer(spark, tables_dir, root).checks
 
 
-def build_warehouse(spark: SparkSession, tables_dir: str, lake_root: str) -> tuple[LayerBuild, LayerBuild | None]:
-    """Silver, then gold only when silver passed its gate."""
+def build_warehouse(spark: SparkSession, tables_dir: str, lake_root: str,
+                    strict: bool = False) -> tuple[LayerBuild, LayerBuild | None]:
+    """Silver, then gold only when silver passed its gate.
+
+    With ``strict`` a failed gate raises ``QualityGateError`` naming the
+    failed checks (after the check results are recorded); otherwise the
+    layer is left unpublished and the build result says so.
+    """
     s = build_silver_layer(spark, tables_dir, lake_root)
     if not s.published:
+        if strict:
+            quality.enforce(s.checks)
         return s, None
-    return s, build_gold_layer(spark, tables_dir, lake_root)
+    g = build_gold_layer(spark, tables_dir, lake_root)
+    if strict and not g.published:
+        quality.enforce(g.checks)
+    return s, g

@@ -182,3 +182,17 @@ def test_batch_score_keeps_original_rows(spark, sf001):
                          ["date_key", "source_id"])
     assert joined.where("rc != record_count").count() == 0
     assert scored.where("model_version is null").count() == 0
+
+
+def test_quality_gate_holds_back_gold(spark, sf001):
+    from lakeline.operators.quality import QualityGateError
+    from lakeline.plans import layers
+    root = tempfile.mkdtemp(prefix="gate-")
+    silver, gold = W.build_warehouse(spark, sf001, root)
+    failed = [r for r in silver.checks.collect() if not r.passed]
+    if failed:
+        assert gold is None and layers.current_build(spark, f"{root}/silver") is None
+        with pytest.raises(QualityGateError):
+            W.build_warehouse(spark, sf001, tempfile.mkdtemp(prefix="gate-"), strict=True)
+    else:
+        assert layers.current_build(spark, f"{root}/silver") == silver.build_id
