@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -126,24 +127,31 @@ def train_all(spark: SparkSession, features: DataFrame, root: str,
     train, test = rows.where(~F.col("is_test")), rows.where("is_test")
     sizes = rows.groupBy().agg(F.count_if(~F.col("is_test")).alias("n_train"),
                                F.count_if("is_test").alias("n_test")).first()
-    records, models = [], {}
-    for spec in specs or tr.DEFAULT_MODELS:
+    def fit_one(spec: tr.ModelSpec):
         run_id = uuid.uuid4().hex
         started = _now()
         path = f"{root}/models/{spec.model_type}_{run_id}"
-        train_r2 = test_r2 = None
+        model = train_r2 = test_r2 = None
         try:
             model = tr.fit(spec, train)
             model.write().overwrite().save(path)
-            models[spec.model_type] = model
             train_r2 = model.transform(train).agg(tr.r2(train)).first()[0]
             test_r2 = model.transform(test).agg(tr.r2(test)).first()[0]
         except Exception as exc:  # one failed fit must not stop the others
             log.warning("fit of %s failed: %s", spec.model_type, exc)
             path = None
-        records.append((run_id, experiment, spec.model_type, len(tr.MODEL_FEATURES),
-                        int(sizes["n_train"]), int(sizes["n_test"]), spec.params_json(),
-                        train_r2, test_r2, started, path))
+        record = (run_id, experiment, spec.model_type, len(tr.MODEL_FEATURES),
+                  int(sizes["n_train"]), int(sizes["n_test"]), spec.params_json(),
+                  train_r2, test_r2, started, path)
+        return spec.model_type, model, record
+
+    # The fits are independent Spark jobs; submitting them together lets the
+    # scheduler fill cores that one fit's small iterative stages leave idle.
+    chosen = specs or tr.DEFAULT_MODELS
+    with ThreadPoolExecutor(max_workers=len(chosen)) as pool:
+        results = list(pool.map(fit_one, chosen))
+    records = [r for _, _, r in results]
+    models = {t: m for t, m, _ in results if m is not None}
     runs = spark.createDataFrame(records, schema)
     runs.write.mode("append").parquet(f"{root}/runs")
     return TrainingRun(runs, models)
