@@ -113,7 +113,11 @@ def fct_daily_aggregates(spark: SparkSession, tables_dir: str,
 
 
 def _scd(spark: SparkSession, tables_dir: str, feed: str, build) -> DataFrame:
+    """Build a history from a change feed, reporting feed rows left out for a NULL date."""
     result = build(load_table(spark, tables_dir, feed))
+    left_out = result.rejected.count()
+    if left_out:
+        log.warning("%s: %d change rows left out for a NULL effective_date", feed, left_out)
     return result.versions
 
 
