@@ -22,7 +22,8 @@ def parse(text: str | Column) -> Column:
     with its closing brace, an array with its closing bracket.
     """
     t = _col(text)
-    trimmed = F.rtrim(F.ltrim(t))
+    # JSON white space: space, tab, line feed, carriage return.
+    trimmed = F.btrim(t, F.lit(" \t\n\r"))
     v = F.try_parse_json(t)
     first = F.substring(trimmed, 1, 1)
     last = F.substring(trimmed, -1, 1)

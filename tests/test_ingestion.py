@@ -28,7 +28,8 @@ def test_validation_cases(spark):
     # Payloads made up for the test, including deliberately broken JSON.
     got = keys_of(spark, ['{"id": 1, "amount": 0}', '{"id": 1.0, "extra": true}', '{"amount": 1}',
                           '{"id": null}', '{"id": "5"}', '{"id": 2, "amount": -1}', '{"id":',
-                          '[1, 2]', '{"id": 1} trailing', '{"id": 1.5}', '{"id": 1e3}'])
+                          '[1, 2]', '{"id": 1} trailing', '{"id": 1.5}', '{"id": 1e3}',
+                          '\n\t{"id": 7}\r\n'])
     assert got['{"id": 1, "amount": 0}'] == []
     assert got['{"id": 1.0, "extra": true}'] == []
     assert got['{"amount": 1}'] == ["id"]
@@ -40,6 +41,7 @@ def test_validation_cases(spark):
     assert got['{"id": 1} trailing'] == ["$"]
     assert got['{"id": 1.5}'] == ["id"]
     assert got['{"id": 1e3}'] == []
+    assert got['\n\t{"id": 7}\r\n'] == []
 
 
 def test_more_keywords(spark):
