@@ -35,6 +35,35 @@ QUERIES = {
 }
 
 
+def window_arguments(plan: str) -> list[str]:
+    blocks = plan.split("\n\n")
+    return [[ln for ln in b.splitlines() if ln.startswith("Arguments:")][0]
+            for b in blocks if re.match(r"\(\d+\) Window\s*\n", b)]
+
+
+def top_level_groups(args: str) -> int:
+    depth, groups = 0, 0
+    for ch in args[len("Arguments:"):]:
+        if ch in "[(":
+            if depth == 0 and ch == "[":
+                groups += 1
+            depth += 1
+        elif ch in "])":
+            depth -= 1
+    return groups
+
+
+def test_the_window_check_catches_an_unpartitioned_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    df = spark.range(10).withColumn("g", F.col("id") % 3)
+    unpartitioned = window_arguments(plan_text(df.withColumn("r", F.row_number().over(Window.orderBy("id")))))
+    partitioned = window_arguments(plan_text(
+        df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy("id")))))
+    assert [top_level_groups(a) for a in unpartitioned] == [2]
+    assert [top_level_groups(a) for a in partitioned] == [3]
+
+
 def plan_text(df):
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
@@ -47,12 +76,10 @@ def test_plan_shape(spark, sf001, name):
     plan = plan_text(QUERIES[name](spark, sf001))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan, (name, bad)
-    blocks = plan.split("\n\n")
-    windows = [b for b in blocks if re.match(r"\(\d+\) Window\s*\n", b)]
-    for block in windows:
-        args = [ln for ln in block.splitlines() if ln.startswith("Arguments:")][0]
-        # Arguments: [functions], [partition keys], [order keys]; partition keys must not be empty.
-        assert not re.search(r"\], \[\], \[[^\]]*\]$", args), (name, args)
+    for args in window_arguments(plan):
+        # A partitioned window lists [functions], [partition keys], [order keys];
+        # an unpartitioned one omits the partition keys.
+        assert top_level_groups(args) == 3, (name, args)
 
 
 def test_newest_row_is_limited_before_the_shuffle(spark, sf001):
