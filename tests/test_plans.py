@@ -94,3 +94,14 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert "LessThanOrEqual(date_key,2028-12-29)" in fact_plan
     assert "ReadSchema: struct<source_id:string,ingested_at:timestamp_ntz,metadata" in fact_plan \
         or "ReadSchema: struct<data:string,source_id:string" in fact_plan
+
+
+def test_newest_record_join_spreads_a_hot_source_by_time(spark, sf001):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(warehouse.stg_sources(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    exchanges = [ln for ln in plan.splitlines() if "hashpartitioning(" in ln]
+    assert any("source_id" in ln and "ingested_at" in ln for ln in exchanges), exchanges
