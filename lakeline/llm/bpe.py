@@ -131,12 +131,12 @@ def _encoder(spec: str) -> tuple[BytePairs, PieceEncoder]:
 
 
 def encode_decode(docs: DataFrame, tokenizer_file: str, keep: list[str] | None = None,
-                  with_ids: bool = True) -> DataFrame:
+                  with_ids: bool = True, with_text: bool = True) -> DataFrame:
     """Encode every text to token ids and decode them again.
 
     Returns ``doc_id``, the columns in ``keep``, ``ids array<int>`` (unless ``with_ids`` is off),
     ``n_tokens``, ``ids_sha256`` (over the ids as little-endian unsigned 32-bit integers),
-    ``decoded string`` (with ``with_ids``) and ``decoded_sha256`` (over its UTF-8 bytes). Rows stay
+    ``decoded string`` (unless ``with_text`` is off) and ``decoded_sha256`` (over its UTF-8 bytes). Rows stay
     as they are, repeated ones too. A null or empty text has no ids and decodes to the empty
     text; texts of any length are encoded whole. Other columns of ``docs`` are ignored.
 
@@ -159,6 +159,7 @@ def encode_decode(docs: DataFrame, tokenizer_file: str, keep: list[str] | None =
                 out = {c: batch.column(c) for c in ["doc_id", *keep]}
                 if with_ids:
                     out["ids"] = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.astype(np.int32)))
+                if with_text:
                     out["decoded"] = pa.array(decoded, pa.string())
                 out["n_tokens"] = pa.array(np.diff(bounds), pa.int64())
                 out["ids_sha256"] = pa.array([hashlib.sha256(x).hexdigest() for x in own], pa.string())
@@ -166,6 +167,6 @@ def encode_decode(docs: DataFrame, tokenizer_file: str, keep: list[str] | None =
                 yield pa.RecordBatch.from_pydict(out)
 
     kept = [f"{c} {docs.schema[c].dataType.simpleString()}" for c in ["doc_id", *keep]]
-    schema = ", ".join([*kept, *(["ids array<int>", "decoded string"] if with_ids else []),
+    schema = ", ".join([*kept, *(["ids array<int>"] if with_ids else []), *(["decoded string"] if with_text else []),
                         "n_tokens long, ids_sha256 string, decoded_sha256 string"])
     return docs.select("doc_id", "text", *keep).mapInArrow(work, schema)

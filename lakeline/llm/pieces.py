@@ -18,6 +18,14 @@ import pyarrow.compute as pc
 SPACE_RUN = "[\\t-\\r\\x1c-\\x20\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}] "
 CUT = re.compile(r"(?<=\S) ")
 
+# Lower-cases ASCII letters and turns all other ASCII signs but digits into spaces; other bytes stay.
+WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
+
+
+def words(text: str) -> list[bytes]:
+    """The words of a text without ASCII signs and capitals, as UTF-8."""
+    return text.encode().translate(WORDS).split()
+
 
 class _Codes(dict):
     """Numbers pieces in order of arrival and remembers the new ones."""
