@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeline.llm import bpe, decontaminate, license_scan, secret_scan, simhash, token_files, toxicity
+from lakeline.llm import bpe, decontaminate, license_scan, lm_score, secret_scan, simhash, token_files, toxicity, vector_dedup
 from lakeline.session import new_run_dir
 from lakeline.tables import table_path
 
@@ -92,3 +92,13 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.train(docs, read(spark, tables_dir, "labels"), allowed=~held_out)
     return (toxicity.score(docs.select("doc_id", "text"), model)
             .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted")))
+
+
+def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate group and number of links of every embedding, at a cosine of 0.95 or more."""
+    return vector_dedup.near_duplicates(read(spark, tables_dir, "embeddings"), least_cosine=0.95)
+
+
+def lm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is under the n-gram counts of all documents."""
+    return lm_score.score_documents(read(spark, tables_dir, "documents"))
