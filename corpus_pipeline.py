@@ -8,6 +8,7 @@ to the stored ``documents``, and writes what each stage keeps before the next on
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeline.llm import bpe, decontaminate, queries, secret_scan, simhash, toxicity
 from lakeline.llm.groups import free_name
@@ -32,8 +33,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, with a mark in place of each secret."""
-    return secret_scan.redact(docs, secret_scan.fit(docs))
+    """All documents, with a mark in place of each secret, and ``n_chars`` of the new text."""
+    clean = secret_scan.redact(docs, secret_scan.fit(docs))
+    return clean.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
