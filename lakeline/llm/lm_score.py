@@ -83,19 +83,23 @@ def backoff_table(counts: DataFrame, order: int) -> DataFrame:
     return table.select("gram", "n", "share", score.alias("backed"))
 
 
-def score_documents(docs: DataFrame, order: int = 4) -> DataFrame:
+def score_documents(docs: DataFrame, order: int = 4, most_broadcast: int = 1_000_000) -> DataFrame:
     """Mean log score of the bytes of every text under the counts of all texts of ``docs``.
 
     Returns ``doc_id``, ``n_grams`` (bytes scored) and ``score`` (natural logarithm, higher is likelier;
     null for texts without words), once for each row, repeated ones too. An n-gram that stands in the
     scored document only is scored by its shorter ends. Other columns are ignored.
 
-    Each document sends a distinct n-gram once, so even the most common one has no more rows than
-    there are documents.
+    The number of distinct n-grams depends on alphabets much more than on the size of the corpus. Up to
+    ``most_broadcast`` of them (about 60 MB) the table is sent to the documents, whose n-grams then
+    need no shuffle; a larger one is joined by hash. There a document sends a distinct n-gram once, so
+    that even the most common one has no more rows than there are documents.
     """
     rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).select(
         F.struct("doc_id", "row").alias("id"), "text")
     table = backoff_table(corpus_grams(docs, order).checkpoint(), order).checkpoint()
+    if table.count() <= most_broadcast:
+        table = F.broadcast(table)
     value = F.log(F.when(F.col("n") > F.col("own"), F.col("share")).otherwise(F.col("backed")))
     scored = (gram_rows(rows, "id", order).join(table, "gram").groupBy("id")
               .agg(F.sum("own").alias("n_grams"), (F.sum(F.col("own") * value) / F.sum("own")).alias("score")))
