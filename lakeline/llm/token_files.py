@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from lakeline.llm.pieces import PieceEncoder, text_batches
 
 READ_DOCS = 10_000
+JOINED = 10_000
 
 
 @lru_cache(maxsize=1)
@@ -52,7 +53,9 @@ def _encoder(spec: str) -> PieceEncoder:
         text = [p for p, j in zip(pieces, joined) if j]
         apart = [p for p, j in zip(pieces, joined) if not j]
         each = [e.ids for e in tokenizer.encode_batch_fast(apart, add_special_tokens=False)]
-        together = np.array(tokenizer.encode("".join(text), add_special_tokens=False).ids, dtype=np.int64)
+        runs = [text[i:i + JOINED] for i in range(0, len(text), JOINED)]  # the library needs far more memory than the text
+        parts = [np.array(tokenizer.encode_batch_fast(["".join(r)], add_special_tokens=False)[0].ids, dtype=np.int64) for r in runs]
+        together = np.concatenate([*parts, np.empty(0, dtype=np.int64)])
         ends = np.searchsorted(np.cumsum(size[together]), np.cumsum([len(p.encode()) for p in text]), side="left") + 1
         lengths = np.zeros(len(pieces), dtype=np.int64)
         lengths[joined] = np.diff(ends, prepend=0)
@@ -63,7 +66,7 @@ def _encoder(spec: str) -> PieceEncoder:
         ids[~own] = [i for x in each for i in x]
         return ids, lengths
 
-    return PieceEncoder(encode)
+    return PieceEncoder(encode, max_pieces=700_000)
 
 
 def _local(folder: str) -> str:
@@ -106,7 +109,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         encode, docs_done, nulls, ids_done = _encoder(sent.value), 0, 0, 0
         os.makedirs(path, exist_ok=True)
         for whole in batches:
-            for batch, texts in text_batches(whole):
+            for batch, texts in text_batches(whole, max_bytes=8 << 20):
                 ids, bounds = encode(texts)
                 ends = bounds[1:] + np.arange(1, len(bounds))
                 out = np.full(len(ids) + len(texts), end_id, dtype=width)
