@@ -47,7 +47,7 @@ class PieceEncoder:
     """
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
-                 max_pieces: int = 1_000_000) -> None:
+                 max_pieces: int = 500_000) -> None:
         self.encode, self.max_pieces = encode, max_pieces
         self._reset()
 
@@ -113,7 +113,7 @@ def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pieces, np.concatenate([[0], np.cumsum(counts)])
 
 
-def text_batches(batch: pa.RecordBatch, column: str = "text", max_bytes: int = 16 << 20) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+def text_batches(batch: pa.RecordBatch, column: str = "text", max_bytes: int = 4 << 20) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Slices of ``batch`` with their texts, nulls as empty, each of about ``max_bytes`` or one long text."""
     texts = pc.fill_null(batch.column(column), "")
     sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
@@ -123,3 +123,4 @@ def text_batches(batch: pa.RecordBatch, column: str = "text", max_bytes: int = 1
         end = max(start + 1, int(np.searchsorted(sizes, before + max_bytes, side="right")))
         yield batch.slice(start, end - start), texts.slice(start, end - start)
         start = end
+    pa.default_memory_pool().release_unused()  # Python workers live on between tasks

@@ -56,14 +56,14 @@ def terms(word: str) -> list[str]:
 
 
 class _Kinds(dict):
-    """The kind of each word by the given and the learned terms; remembered up to a million words."""
+    """The kind of each word by the given and the learned terms; remembered up to 200,000 words."""
 
     def __init__(self, learned: frozenset[str]) -> None:
         super().__init__()
         self.learned = learned
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 200_000:
             self.clear()
         kind = (INSULT if word in INSULTS else PERSON if word in SECOND_PERSON
                 else LEARNED if any(t in self.learned for t in terms(word)) else 0)
