@@ -17,19 +17,14 @@ def _col(c: str | Column) -> Column:
 def parse(text: str | Column) -> Column:
     """VARIANT of a JSON document, NULL when the text is not valid JSON.
 
-    The variant parser stops after the first complete document, so text
-    with trailing content is rejected separately: a JSON object must end
-    with its closing brace, an array with its closing bracket.
+    The variant parser stops after the first complete document. Text with
+    anything after that is found by parsing it as the only element of an array
+    and as the value of an object: only one whole document fits both.
     """
     t = _col(text)
-    # JSON white space: space, tab, line feed, carriage return.
-    trimmed = F.btrim(t, F.lit(" \t\n\r"))
-    v = F.try_parse_json(t)
-    first = F.substring(trimmed, 1, 1)
-    last = F.substring(trimmed, -1, 1)
-    bracketed = (((first == "{") & (last == "}")) | ((first == "[") & (last == "]"))
-                 | ~first.isin("{", "["))
-    return F.when(bracketed, v)
+    in_array = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}")))
+    return F.when(in_array.isNotNull() & in_object.isNotNull(), F.try_parse_json(t))
 
 
 def kind(v: Column) -> Column:

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 DLQ_COLUMNS = ["original_data", "source_id", "error", "failed_at", "filename", "entry_id"]
 
 
-def entry_filename(source_id: Column, failed_at: Column) -> Column:
-    """``{source_id}_{YYYYmmdd_HHMMSS_micros}.json``."""
-    return F.concat(source_id, F.lit("_"), F.date_format(failed_at, "yyyyMMdd_HHmmss_SSSSSS"),
-                    F.lit(".json"))
+def entry_filename(source_id: Column, failed_at: Column, entry_id: Column) -> Column:
+    """``{source_id}_{YYYYmmdd_HHMMSS_micros}_{entry}.json``: rejects of one moment differ in their entry id."""
+    return F.concat(F.coalesce(source_id, F.lit("unknown")), F.lit("_"), F.date_format(failed_at, "yyyyMMdd_HHmmss_SSSSSS"),
+                    F.lit("_"), F.substring(entry_id, 1, 16), F.lit(".json"))
 
 
 def to_dead_letters(rejected: DataFrame, error: Column, failed_at: dt.datetime,
@@ -33,7 +33,7 @@ def to_dead_letters(rejected: DataFrame, error: Column, failed_at: dt.datetime,
                               F.coalesce(F.to_json("metadata"), F.lit(""))))
     return rejected.select(
         F.col("data").alias("original_data"), "source_id", error.alias("error"),
-        ts.alias("failed_at"), entry_filename(F.col("source_id"), ts).alias("filename"),
+        ts.alias("failed_at"), entry_filename(F.col("source_id"), ts, ident).alias("filename"),
         ident.alias("entry_id"), *keep)
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from lakeline.operators.validation import SchemaRegistry, default_registry
 from lakeline.sources.registry import READERS
 from lakeline.session import checkpoint_root
-from lakeline.tables import spread
 
 SUPPORTED_TYPES = list(READERS)
 
@@ -23,7 +22,7 @@ def validate(records: DataFrame, sources: DataFrame,
     planner, which broadcasts it when its measured size allows; otherwise
     adaptive execution splits the hot source's partitions.
     """
-    named = spread(records).join(sources.select("source_id", "schema_name"), "source_id", "left")
+    named = records.join(sources.select("source_id", "schema_name"), "source_id", "left")
     return check(named, registry)
 
 
@@ -120,16 +119,20 @@ def batch_metrics(records: DataFrame, dead_letters: DataFrame, exact: bool = Tru
     """
     from lakeline.functions import payload
     from lakeline.operators.quantiles import exact_percentiles
-    records = spread(records)
     v = payload.parse(F.col("data"))
     updated = payload.field_timestamp(v, "updated_at")
-    micros = (F.unix_micros(F.col("ingested_at").cast("timestamp"))
-              - F.unix_micros(updated.cast("timestamp")))
+    # Local timestamps are subtracted as such, so that no time zone takes part.
+    micros = F.timestamp_diff("MICROSECOND", updated.cast("timestamp_ntz"), F.col("ingested_at"))
     # Payloads are parsed once; the narrow latency rows are staged for the passes below.
     checkpoint_root(records.sparkSession)
     rows = records.select(F.to_date("ingested_at").alias("date_key"), "source_id",
-                          (micros / 1000.0).alias("latency")).checkpoint(eager=True)
+                          micros.alias("latency"))
     keys = ["date_key", "source_id"]
+    if not exact:
+        tail = [F.floor(F.percentile_approx("latency", p, 10000) / 1000).cast("long").alias(f"latency_{n}_ms")
+                for n, p in (("p50", 0.5), ("p99", 0.99))]
+        return rows.groupBy(*keys).agg(F.count(F.lit(1)).cast("long").alias("record_count"), *tail)
+    rows = rows.checkpoint(eager=True)
     counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).cast("long").alias("record_count"))
     if dead_letters is not None:
         entries = dead_letters.dropDuplicates(["filename"]).groupBy(
@@ -138,11 +141,7 @@ def batch_metrics(records: DataFrame, dead_letters: DataFrame, exact: bool = Tru
         counts = (counts.join(entries, keys, "full_outer")
                   .select(*keys, F.coalesce("record_count", F.lit(0)).cast("long").alias("record_count"),
                           F.coalesce("error_count", F.lit(0)).cast("long").alias("error_count")))
-    if exact:
-        lat = exact_percentiles(rows, keys, "latency", {"_p50": 0.5, "_p99": 0.99})
-    else:
-        lat = rows.groupBy(*keys).agg(F.percentile_approx("latency", 0.5, 10000).alias("_p50"),
-                                      F.percentile_approx("latency", 0.99, 10000).alias("_p99"))
+    lat = exact_percentiles(rows, keys, "latency", {"_p50": 0.5, "_p99": 0.99})
     out = counts.join(lat, keys, "left")
-    return out.select(*counts.columns, F.floor("_p50").cast("long").alias("latency_p50_ms"),
-                      F.floor("_p99").cast("long").alias("latency_p99_ms"))
+    return out.select(*counts.columns, F.floor(F.col("_p50") / 1000).cast("long").alias("latency_p50_ms"),
+                      F.floor(F.col("_p99") / 1000).cast("long").alias("latency_p99_ms"))

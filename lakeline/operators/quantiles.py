@@ -1,14 +1,12 @@
 """Exact per-group percentiles that stay distributed for very large groups.
 
-Spark's ``percentile`` aggregate merges all distinct values of a group in
-one reducer, so a group holding a large share of the rows would have to fit
-in one task's memory. Groups are therefore sized first: groups up to
-``LARGE_GROUP_ROWS`` values use ``percentile``; larger ones are
-range-partitioned on (group, value), which splits them over many partitions
-in value order, per-(group, partition) counts (a small table) locate the
-partition and local rank of each needed order statistic, and only rows
-inside that partition are ranked. Both paths use linear interpolation
-between the values at ranks floor(p * (n - 1)) and ceil(p * (n - 1)).
+Spark's ``percentile`` aggregate merges all distinct values of a group in one
+reducer, so a group holding a large share of the rows would have to fit in one
+task's memory. Here rows are range-partitioned on (group, value), which splits a
+large group over many partitions in value order; per-(group, partition) counts
+(a small table) locate the partition and local rank of each needed order
+statistic, and only rows inside that partition are ranked. Values between ranks
+are interpolated linearly.
 """
 
 from __future__ import annotations
@@ -21,22 +19,10 @@ from pyspark.sql import functions as F
 from lakeline.session import checkpoint_root
 
 
-# Largest group handled by Spark's in-memory percentile aggregate.
-LARGE_GROUP_ROWS = 1_000_000
-
-
-def exact_percentiles(df: DataFrame, group_cols: list[str], value: str,
-                      probs: dict[str, float], large_group_rows: int = LARGE_GROUP_ROWS) -> DataFrame:
+def exact_percentiles(df: DataFrame, group_cols: list[str], value: str, probs: dict[str, float]) -> DataFrame:
     """One row per group with a non-NULL value: group columns and one column per prob."""
     vals = df.select(*group_cols, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
-    large = (vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-             .where(F.col("_n") > large_group_rows).select(*group_cols))
-    if large.limit(1).count() == 0:
-        return vals.groupBy(*group_cols).agg(*[F.percentile("_x", p).alias(n) for n, p in probs.items()])
-    small = (vals.join(large, group_cols, "left_anti")
-             .groupBy(*group_cols).agg(*[F.percentile("_x", p).alias(n) for n, p in probs.items()]))
-    big = vals.join(large, group_cols, "left_semi")
-    return small.unionByName(_ranked_percentiles(big, group_cols, probs))
+    return _ranked_percentiles(vals, group_cols, probs)
 
 
 def _ranked_percentiles(vals: DataFrame, group_cols: list[str], probs: dict[str, float]) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from lakeline.functions import hashing
 from lakeline.functions.dates import OPEN_EXPIRY
-from lakeline.operators.quantiles import LARGE_GROUP_ROWS
 from lakeline.session import checkpoint_root
 
 
@@ -46,10 +45,12 @@ def _neighbours_by_window(df: DataFrame, key: str, attrs: list[str], effective:
         F.lead(F.lit(1)).over(w).isNull().alias("_is_last"))
 
 
-def _neighbours_split(df: DataFrame, key: str, attrs: list[str], effective: str,
+def _neighbours(df: DataFrame, key: str, attrs: list[str], effective: str,
                       prev_cols: list[str], next_cols: list[str]) -> DataFrame:
-    """The same for very large keys: rows are range-partitioned on (key, order),
-    so one key spans many partitions; neighbours are found inside each
+    """Add ``_prev_*``/``_next_*`` values and ``_is_first``/``_is_last`` per key in version order.
+
+    Rows are range-partitioned on (key, order), so that a very large key spans
+    many partitions; neighbours are found inside each
     partition, and across partition edges from a small table of each
     partition's first and last row."""
     checkpoint_root(df.sparkSession)
@@ -82,28 +83,9 @@ def _neighbours_split(df: DataFrame, key: str, attrs: list[str], effective: str,
     return out.drop("_pid", "_before", "_after")
 
 
-def _neighbours(df: DataFrame, key: str, attrs: list[str], effective: str,
-                prev_cols: list[str], next_cols: list[str], large_key_rows: int) -> DataFrame:
-    """Add ``_prev_*``/``_next_*`` values and ``_is_first``/``_is_last`` per key in version order.
-
-    Keys are sized first; keys with more than ``large_key_rows`` versions
-    are split over many tasks, all others use one window.
-    """
-    large = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-             .where(F.col("_n") > large_key_rows).select(key))
-    if large.limit(1).count() == 0:
-        return _neighbours_by_window(df, key, attrs, effective, prev_cols, next_cols)
-    small = _neighbours_by_window(df.join(large, key, "left_anti"), key, attrs, effective,
-                                  prev_cols, next_cols)
-    big = _neighbours_split(df.join(large, key, "left_semi"), key, attrs, effective,
-                            prev_cols, next_cols)
-    return small.unionByName(big)
-
-
 def scd2(feed: DataFrame, key: str, attrs: list[str], *, key_name: str,
          effective: str = "effective_date", hash_casts: dict[str, str] | None = None,
-         collapse_unchanged: bool = False, unique_keys: bool = False,
-         large_key_rows: int = LARGE_GROUP_ROWS) -> Scd2Result:
+         collapse_unchanged: bool = False, unique_keys: bool = False) -> Scd2Result:
     """Build type 2 history of ``attrs`` per ``key``.
 
     ``key_name`` receives MD5(key, '-', change_hash); it repeats when a
@@ -114,15 +96,14 @@ def scd2(feed: DataFrame, key: str, attrs: list[str], *, key_name: str,
     without merging versions.
 
     Versions are the distinct feed rows (a partially aggregated distinct, so
-    repeated deliveries collapse map-side). Previous and next versions come
-    from a window per key; keys with more than ``large_key_rows`` versions
-    are range-split over many tasks instead.
+    repeated deliveries collapse map-side). Previous and next versions are
+    found over a range partitioning that splits very large keys.
     """
     eff = F.col(effective)
     rejected = feed.where(eff.isNull())
     versions = feed.where(eff.isNotNull()).select(key, *attrs, effective).distinct()
     if collapse_unchanged:
-        marked = _neighbours(versions, key, attrs, effective, attrs, [], large_key_rows)
+        marked = _neighbours(versions, key, attrs, effective, attrs, [])
         same_as_prev = F.lit(True)
         for a in attrs:
             same_as_prev = same_as_prev & F.col(a).eqNullSafe(F.col(f"_prev_{a}"))
@@ -134,7 +115,7 @@ def scd2(feed: DataFrame, key: str, attrs: list[str], *, key_name: str,
     key_parts = [F.col(key).cast("string"), chash]
     if collapse_unchanged or unique_keys:
         key_parts.append(F.date_format(eff, "yyyy-MM-dd"))
-    linked = _neighbours(versions, key, attrs, effective, [], [effective], large_key_rows)
+    linked = _neighbours(versions, key, attrs, effective, [], [effective])
     out = linked.select(
         F.md5(F.concat_ws("-", *key_parts)).alias(key_name),
         F.col(key), *[F.col(a) for a in attrs], eff,

@@ -26,7 +26,7 @@ from lakeline.session import new_run_dir
 from lakeline.sources import files, rest
 from lakeline.sources.kafka import decode_messages
 from lakeline.sources.registry import current_sources, merge_registrations, resolve_readers
-from lakeline.tables import load_table, spread
+from lakeline.tables import load_table, read_if_exists
 
 log = logging.getLogger(__name__)
 
@@ -70,16 +70,16 @@ class Lake:
         return f"{self.root}/staging/{run_id}"
 
 
-def write_bronze(records: DataFrame, lake: Lake) -> None:
+def write_bronze(records: DataFrame, lake: Lake, since: Column | None = None) -> None:
     """Write records by (source_id, ingest_date, batch_id), replacing only those partitions.
 
-    ``ingest_date`` is the day of the newest record of the batch, so a batch
-    written again lands in the same partition, and each batch makes one
-    partition rather than one per record day.
+    ``since`` is the cursor that the batch starts from; its day is the batch's
+    ``ingest_date`` (1970-01-01 for a first load). Like the batch id it stays the same
+    when a batch is run again with more rows, and a long history makes one
+    partition. Without ``since`` each record lands under its own day.
     """
-    newest = records.groupBy("batch_id").agg(F.to_date(F.max("ingested_at")).alias("ingest_date"))
-    (records.join(newest, "batch_id")
-     .select(*BRONZE_COLUMNS, "ingest_date", "batch_id")
+    day = F.col("ingested_at") if since is None else F.coalesce(since, F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"))
+    (records.select(*BRONZE_COLUMNS, F.to_date(day).alias("ingest_date"), "batch_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("source_id", "ingest_date", "batch_id").parquet(lake.bronze))
 
@@ -182,23 +182,24 @@ class IngestRun:
 
 def run_ingestion(spark: SparkSession, registrations: DataFrame, raw: DataFrame, lake: Lake,
                   registry: SchemaRegistry | None = None, run_time: dt.datetime | None = None,
-                  failing: dict[str, str] | None = None) -> IngestRun:
+                  failing: dict[str, str] | None = None, every_type: bool = False) -> IngestRun:
     """One scheduled run over staged raw records of every registered source.
 
     ``failing`` maps source ids to an error raised after staging (for
     example a failed bronze write); such a source dead-letters its accepted
-    rows with that text, lands nothing and keeps its cursor.
+    rows with that text, lands nothing and keeps its cursor. ``every_type``
+    also takes the staged rows of sources whose type no reader supports.
     """
     run_time = run_time or _now()
     run_id = layers.new_build_id()
     sources = current_sources(registrations).withColumn(
-        "supported", F.col("source_type").isin(*ops.SUPPORTED_TYPES))
+        "supported", F.lit(every_type) | F.coalesce(F.col("source_type").isin(*ops.SUPPORTED_TYPES), F.lit(False)))
     cursors = load_watermarks(spark, lake)
     # Schema and cursor of each readable source meet in one small table, so
     # the raw records take part in a single join.
     plan = (sources.where("supported").select("source_id", "schema_name")
             .join(cursors.select("source_id", F.col("last_processed").alias("_old")), "source_id", "left"))
-    new = (spread(raw).join(plan, "source_id", "inner")
+    new = (raw.join(plan, "source_id", "inner")
            .where(F.col("_old").isNull() | (F.col("ingested_at") > F.col("_old"))))
     batch_id = F.md5(F.concat_ws("|", F.col("source_id"),
                                  F.coalesce(F.col("_old").cast("string"), F.lit("first"))))
@@ -207,13 +208,13 @@ def run_ingestion(spark: SparkSession, registrations: DataFrame, raw: DataFrame,
     fail_expr = F.create_map(*[x for k, v in fail_map.items() for x in (F.lit(k), F.lit(v))]) \
         if fail_map else F.create_map().cast("map<string,string>")
     staged_path = lake.staging(run_id)
-    (checked.select(*BRONZE_COLUMNS, "batch_id", "is_valid", "failed_keys",
+    (checked.select(*BRONZE_COLUMNS, "batch_id", "is_valid", "failed_keys", F.col("_old").alias("since"),
                     fail_expr[F.col("source_id")].alias("failure"))
      .write.mode("overwrite").parquet(staged_path))
     staged = spark.read.parquet(staged_path)
 
     land = staged.where(F.col("is_valid") & F.col("failure").isNull())
-    write_bronze(land, lake)
+    write_bronze(land, lake, F.col("since"))
     rejected = staged.where(~F.col("is_valid") | F.col("failure").isNotNull())
     error = F.when(F.col("is_valid"), F.col("failure")).otherwise(ops.error_text(F.col("failed_keys")))
     # Dead letters go to the partition of their own batch.
@@ -283,7 +284,7 @@ def quarantine_batch(spark: SparkSession, tables_dir: str,
     lake = Lake(new_run_dir(spark, "quarantine"))
     run = run_ingestion(spark, load_table(spark, tables_dir, "source_registry"),
                         load_table(spark, tables_dir, "raw_records"), lake,
-                        failing=EXAMPLE_FAILURES if failing is None else failing)
+                        failing=EXAMPLE_FAILURES if failing is None else failing, every_type=True)
     return (run.per_source.where((F.col("records_read") + F.col("errors")) > 0)
             .select("source_id", F.when(F.col("status") == "ok", F.col("records_read"))
                     .otherwise(F.lit(0)).cast("long").alias("landed"),
@@ -321,10 +322,8 @@ def dead_letter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_entries(spark: SparkSession, dead_letters: DataFrame, sources: DataFrame, lake: Lake,
                    registry: SchemaRegistry | None = None) -> DataFrame:
     """Revalidate pending entries, land those that pass, record them as replayed."""
-    try:
-        replayed = spark.read.parquet(lake.replayed)
-    except Exception:
-        replayed = None
+    replayed = read_if_exists(spark, lake.replayed)
+    runs_before = 0 if replayed is None else replayed.select("replay_run").distinct().count()
     pending = dlq.pending_entries(dead_letters, replayed)
     checked = ops.validate(pending.withColumnRenamed("original_data", "data"), sources, registry)
     run_id = layers.new_build_id()
@@ -335,7 +334,8 @@ def replay_entries(spark: SparkSession, dead_letters: DataFrame, sources: DataFr
     landed = staged.where("is_valid").select(
         "data", "source_id", F.col("failed_at").alias("ingested_at"),
         F.create_map(F.lit("replayed_from"), F.col("filename")).alias("metadata"),
-        F.lit(f"replay_{run_id}").alias("batch_id"))
+        # A replay that stopped before its entries were recorded repeats them under the same batch.
+        F.concat(F.lit("replay_"), F.md5(F.concat_ws("|", F.lit(runs_before), "source_id"))).alias("batch_id"))
     write_bronze(landed, lake)
     staged.where("is_valid").select("filename", F.lit(run_id).alias("replay_run")) \
         .write.mode("append").parquet(lake.replayed)
@@ -390,7 +390,7 @@ def csv_scan(spark: SparkSession, tables_dir: str, lake_root: str | None = None)
                  F.col("path")).alias("error"),
         F.lit(now).cast("timestamp_ntz").alias("failed_at"),
         F.concat(F.lit("csv_"), F.date_format(F.lit(now), "yyyyMMdd_HHmmss_SSSSSS"),
-                 F.lit(".json")).alias("filename"))
+                 F.lit("_"), F.col("line_no").cast("string"), F.lit("_"), F.md5("path"), F.lit(".json")).alias("filename"))
     ragged.write.mode("append").parquet(f"{out}/dead_letters")
     return rows
 
@@ -398,11 +398,14 @@ def csv_scan(spark: SparkSession, tables_dir: str, lake_root: str | None = None)
 def incremental_files(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """New objects per file source; the source's cursor moves to the newest one read."""
     matched = files.object_scan(load_table(spark, tables_dir, "object_files"), current_source_list(spark, tables_dir))
-    wm = load_table(spark, tables_dir, "watermarks")
-    new = files.incremental_objects(matched, wm)
     lake = Lake(lake_root or new_run_dir(spark, "incremental_files"))
-    new.write.mode("overwrite").parquet(f"{lake.root}/new_objects")
-    new = spark.read.parquet(f"{lake.root}/new_objects")
+    # A lake that was read before has cursors of its own; the first run starts from the table.
+    first = layers.current_build(spark, lake.watermarks) is None
+    wm = load_table(spark, tables_dir, "watermarks") if first else load_watermarks(spark, lake)
+    new = files.incremental_objects(matched, wm)
+    run = f"{lake.root}/new_objects/{layers.new_build_id()}"
+    new.write.parquet(run)
+    new = spark.read.parquet(run)
     read = new.select("source_id", F.col("modified_at").alias("ingested_at"))
     save_watermarks(spark, lake, ops.advance_watermarks(read, wm, default_key="modified_at"))
     return new
@@ -410,13 +413,11 @@ def incremental_files(spark: SparkSession, tables_dir: str, lake_root: str | Non
 
 def file_records(matched: DataFrame) -> DataFrame:
     """Records of matched objects: JSON elements and CSV rows as JSON object text."""
-    keep = ("source_id",)
+    keep = ("source_id", "modified_at")
     js = files.json_scan(matched, keep=keep).select(
-        "source_id", "path", F.col("record").alias("data"), "malformed")
-    cs = files.csv_scan(matched, keep=keep)
-    cs = cs.select("source_id", "path",
-                   F.when(~F.col("malformed"), F.to_json(F.struct(*files.CSV_FIELDS))).alias("data"),
-                   "malformed")
+        *keep, "path", F.col("record").alias("data"), "malformed")
+    cs = files.csv_scan(matched, keep=keep, with_record=True)
+    cs = cs.select(*keep, "path", F.col("record").alias("data"), "malformed")
     return js.unionByName(cs)
 
 
@@ -434,12 +435,13 @@ def land_files(spark: SparkSession, tables_dir: str, lake_root: str | None = Non
     run_id = layers.new_build_id()
     now = _now()
     staged_path = lake.staging(run_id)
-    checked.select("source_id", "path", "data", "is_valid", "failed_keys") \
+    checked.select("source_id", "path", "modified_at", "data", "is_valid", "failed_keys") \
         .write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path).withColumn(
         "batch_id", F.md5(F.concat_ws("|", "source_id", "path")))
     accepted = staged.where("is_valid").select(
-        "data", "source_id", F.lit(now).cast("timestamp_ntz").alias("ingested_at"),
+        # An object's own time, so that landing it on another day replaces its rows.
+        "data", "source_id", F.col("modified_at").alias("ingested_at"),
         F.create_map(F.lit("key"), files.object_key(F.col("path"))).alias("metadata"), "batch_id")
     write_bronze(accepted, lake)
     rejected = staged.where(~F.col("is_valid")).select(
@@ -447,7 +449,8 @@ def land_files(spark: SparkSession, tables_dir: str, lake_root: str | None = Non
         F.concat(F.lit(f"object "), F.col("path"), F.lit(": "),
                  ops.error_text(F.col("failed_keys"))).alias("error"),
         F.lit(now).cast("timestamp_ntz").alias("failed_at"),
-        dlq.entry_filename(F.col("source_id"), F.lit(now).cast("timestamp_ntz")).alias("filename"),
+        dlq.entry_filename(F.col("source_id"), F.lit(now).cast("timestamp_ntz"),
+                           F.md5(F.concat_ws("|", "path", "data"))).alias("filename"),
         "batch_id")
     write_dead_letters(rejected, F.col("batch_id"), lake)
     counts = staged.groupBy("source_id", "path").agg(
@@ -473,6 +476,11 @@ def rest_unwrap(spark: SparkSession, tables_dir: str, lake_root: str | None = No
     return records
 
 
+def rest_failed_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """REST fetch runs that failed, with their first page of bad status, to be fetched again."""
+    return rest.unwrap_pages(load_table(spark, tables_dir, "rest_pages"), current_source_list(spark, tables_dir))[1]
+
+
 def kafka_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Message values decoded as UTF-8 JSON, with offset and partition metadata."""
     return decode_messages(load_table(spark, tables_dir, "kafka_messages")).drop("timestamp", "value")
@@ -503,7 +511,7 @@ def custom_source(spark: SparkSession, tables_dir: str, lake_root: str | None =
     staged = spark.read.parquet(staged_path)
     write_bronze(staged.where("is_valid"), lake)
     dl = dlq.to_dead_letters(staged.where(~F.col("is_valid")), ops.error_text(F.col("failed_keys")), now)
-    dl.write.mode("append").parquet(lake.dead_letters)
+    write_dead_letters(dl, F.col("batch_id"), lake)
     return staged.select(*BRONZE_COLUMNS, "is_valid", "failed_keys")
 
 
@@ -523,10 +531,11 @@ def database_load(spark: SparkSession, table: DataFrame, sources: DataFrame, wat
                               F.coalesce(F.col("last_processed").cast("string"), F.lit("first"))))
     staged_path = lake.staging(layers.new_build_id())
     (loaded.select("data", "source_id", F.col(cursor_column).alias("ingested_at"),
-                   F.create_map().cast("map<string,string>").alias("metadata"), batch.alias("batch_id"))
+                   F.create_map().cast("map<string,string>").alias("metadata"), batch.alias("batch_id"),
+                   F.col("last_processed").alias("since"))
      .write.mode("overwrite").parquet(staged_path))
     staged = spark.read.parquet(staged_path)
-    write_bronze(staged, lake)
+    write_bronze(staged, lake, F.col("since"))
     stats = staged.groupBy("source_id").agg(F.count(F.lit(1)).alias("loaded"),
                                             F.max("ingested_at").alias("_newest"))
     wm = watermarks.select("source_id", "last_processed", "watermark_key")

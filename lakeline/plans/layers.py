@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeline.tables import read_if_exists
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Fully rewrite a table and return a reader of what was written."""
@@ -30,18 +32,18 @@ def new_build_id() -> str:
 
 
 def publish(spark: SparkSession, layer_root: str, build_id: str) -> None:
-    """Point the layer at ``build_id``."""
+    """Point the layer at ``build_id``. Markers are only added, so a reader always finds one."""
     (spark.range(1).select(F.lit(build_id).alias("build_id"),
                            F.current_timestamp().alias("published_at"))
-     .write.mode("overwrite").parquet(f"{layer_root}/_current"))
+     .write.mode("append").parquet(f"{layer_root}/_current"))
 
 
 def current_build(spark: SparkSession, layer_root: str) -> str | None:
     """The build the layer currently points at, or None before the first publish."""
-    try:
-        row = spark.read.parquet(f"{layer_root}/_current").first()
-    except Exception:
+    markers = read_if_exists(spark, f"{layer_root}/_current")
+    if markers is None:
         return None
+    row = markers.orderBy(F.col("published_at").desc(), F.col("build_id").desc()).first()
     return row["build_id"] if row else None
 
 

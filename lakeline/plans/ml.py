@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeline.operators import features as feat
@@ -17,7 +17,7 @@ from lakeline.operators import scoring
 from lakeline.operators import training as tr
 from lakeline.plans import warehouse as W
 from lakeline.session import new_run_dir
-from lakeline.tables import load_table, spread
+from lakeline.tables import load_table, read_if_exists
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +43,7 @@ def split_rows(spark: SparkSession, features: DataFrame, out_dir: str) -> DataFr
 
     Returns None when fewer than the minimum number of rows remain.
     """
-    rows = spread(tr.with_split(tr.training_rows(features)))
+    rows = tr.with_split(tr.training_rows(features)).repartition(features.sparkSession.sparkContext.defaultParallelism)
     rows.write.mode("overwrite").parquet(f"{out_dir}/training_set")
     rows = spark.read.parquet(f"{out_dir}/training_set")
     if rows.count() < tr.MIN_TRAINING_ROWS:
@@ -191,10 +191,8 @@ class ModelRegistry:
         self.root = root.rstrip("/")
 
     def versions(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(f"{self.root}/versions")
-        except Exception:
-            return self.spark.createDataFrame([], self.SCHEMA)
+        stored = read_if_exists(self.spark, f"{self.root}/versions")
+        return self.spark.createDataFrame([], self.SCHEMA) if stored is None else stored
 
     def promote(self, candidate: DataFrame, model_name: str = MODEL_NAME) -> DataFrame:
         """Publish the candidate run (one row) as the next version of ``model_name``."""
@@ -223,6 +221,32 @@ def promote_model(spark: SparkSession, tables_dir: str, experiment: str = EXPERI
     return registry.promote(best_of(load_table(spark, tables_dir, "model_runs"), experiment))
 
 
+def model_registry_versions(spark: SparkSession, tables_dir: str, experiment: str = EXPERIMENT,
+                            registry_root: str | None = None) -> DataFrame:
+    """Versions of the registered model after one promotion for each day with runs, newest first.
+
+    Each promotion takes the best run started up to the end of its day (see
+    ``best_run``) and is added to the stored registry; earlier versions stay.
+    """
+    runs = load_table(spark, tables_dir, "model_runs").where(F.col("experiment") == experiment)
+    score = F.when(F.isnan("test_r2"), None).otherwise(F.col("test_r2"))
+    best = F.struct(score.isNull().alias("none"), (-score).alias("score"), "run_id", "model_type", "test_r2",
+                    "artifact_path", "started_at")
+    by_day = runs.where(F.col("started_at").isNotNull()).groupBy(F.to_date("started_at").alias("promoted_on")).agg(F.min(best).alias("best"))
+    # One row a day, so that one window holds few rows.
+    so_far = Window.partitionBy(F.lit(1)).orderBy("promoted_on")
+    promoted = (by_day.select("promoted_on", F.min("best").over(so_far).alias("best"),
+                              F.row_number().over(so_far).cast("int").alias("version"))
+                .select(F.lit(MODEL_NAME).alias("model_name"), "version", "best.run_id", "best.model_type", "best.artifact_path",
+                        "best.test_r2", F.col("promoted_on").cast("timestamp_ntz").alias("promoted_at")))
+    registry = ModelRegistry(spark, registry_root or new_run_dir(spark, "registry"))
+    stored = registry.versions().where(F.col("model_name") == MODEL_NAME)
+    promoted.join(stored.select("version"), "version", "left_anti").select(registry.versions().columns) \
+        .write.mode("append").parquet(f"{registry.root}/versions")
+    return (registry.versions().where(F.col("model_name") == MODEL_NAME).orderBy(F.col("version").desc())
+            .select("version", F.to_date("promoted_at").alias("promoted_on"), "run_id", "model_type", "test_r2", "artifact_path"))
+
+
 # ---- scoring and monitoring ------------------------------------------------------------------
 
 @dataclass

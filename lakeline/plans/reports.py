@@ -58,5 +58,7 @@ def run_report(spark: SparkSession, report_id: str, tenant: str, tables: dict[st
     result = spark.sql(report.query, fct_daily_aggregates=fact)
     stamp = (run_time or dt.datetime.now(dt.timezone.utc)).strftime("%Y%m%d_%H%M%S")
     path = f"{out_dir.rstrip('/')}/{report_id}_{stamp}.{report.format}"
-    result.write.mode("overwrite").option("header", True).csv(path)
-    return spark.read.schema(result.schema).option("header", True).csv(path)
+    # All text is quoted, so that spaces, line breaks and quotes come back as they were.
+    (result.write.mode("overwrite").option("header", True).option("quoteAll", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    return result

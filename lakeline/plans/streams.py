@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeline.operators import training as tr
 from lakeline.plans import ml
 from lakeline.session import new_run_dir
+from lakeline.tables import table_path
 from lakeline.streaming import ingest as stream_ingest_ops
 from lakeline.streaming import score as stream_score_ops
 
@@ -14,7 +15,9 @@ from lakeline.streaming import score as stream_score_ops
 def stream_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Land the message topic table as a stream; return the final bronze rows."""
     out = root or new_run_dir(spark, "stream_ingest")
-    messages = stream_ingest_ops.message_file_stream(spark, tables_dir, "kafka_messages.parquet")
+    # As a pattern, the path may be one file or a folder of files.
+    table = table_path(tables_dir, "kafka_messages")
+    messages = stream_ingest_ops.message_file_stream(spark, f"{table[:-1]}[{table[-1]}]")
     q = stream_ingest_ops.start_topic_ingest(messages, f"{out}/bronze", f"{out}/dead_letters",
                                              f"{out}/checkpoint", available_now=True)
     q.awaitTermination()

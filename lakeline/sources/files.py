@@ -1,8 +1,8 @@
 """Landed objects of file sources: matching, JSON documents and CSV files.
 
 Objects arrive as rows of (path, content, modified_at, size). Matching an
-object to its source is an equi-join on the bucket name followed by the
-prefix and suffix tests, so no object is compared with every source.
+object to its source is an equi-join on bucket and prefix: each object tries
+the few prefix lengths that the sources of its bucket use.
 """
 
 from __future__ import annotations
@@ -34,11 +34,13 @@ def object_scan(objects: DataFrame, sources: DataFrame) -> DataFrame:
     end in ``.json``. Folders starting with '_' are listed like any other.
     """
     fs = file_sources(sources)
-    obj = objects.withColumn("_bucket", F.regexp_extract("path", BUCKET_OF_PATH, 1))
-    joined = obj.join(fs, obj["_bucket"] == fs["bucket"], "inner")
-    head = F.concat(F.lit("s3://"), F.col("bucket"), F.lit("/"), F.col("prefix"))
-    keep = F.col("path").startswith(head) & F.col("path").endswith(F.concat(F.lit("."), F.col("format")))
-    return joined.where(keep).select("source_id", "path", "modified_at", "size",
+    lengths = fs.groupBy("bucket").agg(F.collect_set(F.length("prefix")).alias("_lengths"))
+    tried = (objects.withColumn("bucket", F.regexp_extract("path", BUCKET_OF_PATH, 1)).join(lengths, "bucket")
+             .withColumn("_length", F.explode("_lengths"))
+             .withColumn("prefix", F.substring(object_key(F.col("path")), F.lit(1), F.col("_length")))
+             .where(F.length("prefix") == F.col("_length")))
+    joined = tried.join(fs, ["bucket", "prefix"])
+    return joined.where(F.col("path").endswith(F.concat(F.lit("."), F.col("format")))).select("source_id", "path", "modified_at", "size",
                                      "content", "format")
 
 
@@ -62,7 +64,8 @@ def json_elements(text: Column) -> tuple[Column, Column]:
     # from_json yields a string element without its quotes; take those from the variant.
     texts = F.transform(
         F.arrays_zip(raw_texts.alias("t"), variants.alias("v")),
-        lambda e: F.when(payload.kind(e["v"]) == "STRING", F.to_json(e["v"])).otherwise(e["t"]))
+        lambda e: F.when(payload.kind(e["v"]) == "STRING", F.to_json(e["v"]))
+        .when(payload.kind(e["v"]) == "VOID", F.lit("null")).otherwise(e["t"]))
     return F.when(valid, texts), ~valid
 
 
@@ -82,32 +85,38 @@ def json_scan(objects: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
                            "record", "malformed", object_key(F.col("path")).alias("metadata_key"))
 
 
+def csv_fields(line: Column) -> Column:
+    """Fields of one CSV line, or NULL where text stands outside a field's quotes."""
+    found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'), F.lit(1))
+    covered = F.aggregate(found, F.lit(0), lambda n, f: n + F.length(f) + 1)
+    values = F.transform(found, lambda f: F.when(
+        f.startswith('"') & f.endswith('"') & (F.length(f) > 1),
+        F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
+    return F.when(covered == F.length(line) + 1, values)
+
+
 def csv_scan(objects: DataFrame, fields: list[str] = CSV_FIELDS,
-             keep: tuple[str, ...] = ()) -> DataFrame:
+             keep: tuple[str, ...] = (), with_record: bool = False) -> DataFrame:
     """One row per non-empty line after the header of each ``.csv`` object.
 
-    Fields are parsed with double-quote quoting and doubled quotes as
-    escapes and stay strings; empty fields are ''. A line with fewer or more
-    fields than the header is ragged: malformed, NULL values, its text kept
-    in ``raw_line``.
+    The first line names the fields of its own file; ``fields`` picks those to
+    return, NULL where a file has none of that name. Fields are parsed with
+    double-quote quoting and doubled quotes as escapes and stay strings; empty
+    fields are ''. A line with fewer or more fields than its header is ragged:
+    malformed, NULL values, its text kept in ``raw_line``. ``with_record`` adds the
+    whole line as JSON object text.
     """
-    files = objects.where(F.col("path").endswith(".csv"))
-    lines = files.select(*keep, "path", F.posexplode(F.split(F.col("content"), "\n")).alias("line_no", "line"))
-    body = lines.where((F.col("line_no") > 0) & (F.col("line") != ""))
-    schema = ", ".join(f"`{f}` string" for f in fields)
-    parsed = F.from_csv(F.col("line"), schema, {
-        "quote": '"', "escape": '"', "mode": "PERMISSIVE",
-        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
-    # Field count: commas outside quoted sections, plus one.
-    unquoted = F.regexp_replace(F.col("line"), r'"(?:[^"]|"")*"', "q")
-    n_fields = F.size(F.split(unquoted, ",", -1))
-    rows = body.withColumn("_p", parsed).withColumn("_n", n_fields)
-    ragged = F.col("_n") != len(fields)
+    files = objects.where(F.col("path").endswith(".csv")).withColumn("_lines", F.split("content", "\n"))
+    header = F.transform(csv_fields(F.rtrim(F.get("_lines", F.lit(0)), F.lit("\r"))), lambda f: F.trim(f))
+    lines = files.select(*keep, "path", header.alias("_header"), F.posexplode("_lines").alias("line_no", "line"))
+    rows = lines.where((F.col("line_no") > 0) & (F.col("line") != "")).withColumn("_values", csv_fields(F.col("line")))
+    fits = (F.size("_values") == F.size("_header")) & (F.size(F.array_distinct("_header")) == F.size("_header"))
+    ragged = ~F.coalesce(fits, F.lit(False))
+    record = [F.when(~ragged, F.to_json(F.map_from_arrays("_header", "_values"))).alias("record")] if with_record else []
     return rows.select(
         *keep, "path", F.col("line_no").cast("int"),
-        *[F.when(~ragged, F.coalesce(F.col(f"_p.`{f}`"), F.lit(""))).alias(f) for f in fields],
-        ragged.alias("malformed"),
-        F.when(ragged, F.col("line")).alias("raw_line"))
+        *[F.when(~ragged, F.get("_values", F.array_position("_header", f).cast("int") - 1)).alias(f) for f in fields],
+        ragged.alias("malformed"), F.when(ragged, F.col("line")).alias("raw_line"), *record)
 
 
 def incremental_objects(matched: DataFrame, watermarks: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from lakeline.operators import deadletter as dlq
 from lakeline.operators import ingest as ops
 from lakeline.operators.validation import SchemaRegistry, default_registry
 from lakeline.sources.kafka import decode_messages
-from lakeline.tables import SCHEMAS
+from lakeline.tables import SCHEMAS, read_if_exists
 
 DEFAULT_TRIGGER = "15 minutes"
 STREAM_BRONZE_COLUMNS = ["data", "source_id", "ingested_at", "partition", "offset", "metadata"]
@@ -81,5 +81,8 @@ def message_file_stream(spark: SparkSession, folder: str, file_glob: str = "*.pa
 
 
 def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
-    """The bronze rows landed by a topic stream."""
-    return spark.read.parquet(bronze_path).select(*STREAM_BRONZE_COLUMNS[:-1])
+    """The bronze rows landed by a topic stream; none where no message was accepted yet."""
+    schema = ("data string, source_id string, ingested_at timestamp_ntz, partition int, offset bigint, "
+              "metadata map<string,string>")
+    landed = read_if_exists(spark, bronze_path, schema)
+    return spark.createDataFrame([], schema) if landed is None else landed

@@ -37,6 +37,19 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet data under ``path``, or None when nothing was written there yet.
+
+    Any other failure is raised: a store that does not answer is not an empty one.
+    """
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def load_table(spark: SparkSession, tables_dir: str, name: str,
                schema: str | None = None) -> DataFrame:
     """Read table ``name`` stored as Parquet under ``tables_dir``.
@@ -74,20 +87,3 @@ def _split_fields(ddl: str) -> list[str]:
     if cur:
         out.append("".join(cur))
     return out
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an under-split input over the session's parallelism before heavy per-row work.
-
-    A table stored as a few large row groups scans as a few tasks; per-row
-    JSON parsing then runs on a few cores. When the scan yields fewer
-    partitions than the default parallelism the rows are redistributed
-    round-robin; inputs that are already split (any large table) pass
-    through untouched, so this adds no shuffle at scale.
-    """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

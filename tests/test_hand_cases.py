@@ -214,16 +214,11 @@ def test_unknown_tenant_may_be_allowed(spark):
         store.apply("nobody", df)
 
 
-@pytest.mark.parametrize("collapse", [False, True])
-def test_scd2_split_path_equals_window_path(spark, collapse):
-    import random
-    rnd = random.Random(3)
-    rows = [(1, rnd.choice(["a", "b", None]), rnd.choice(["x", None]), rnd.choice(["A", "B"]),
-             D(2024, 1, 1) + dt.timedelta(days=rnd.randrange(400))) for _ in range(3000)]
-    rows += [(2, "n", "e", "A", D(2024, 1, 1)), (3, "m", None, "B", D(2024, 2, 1)), (3, "m", None, "B", D(2024, 3, 1))]
+def test_scd2_links_versions_of_a_large_key_across_partitions(spark):
+    days = [D(2024, 1, 1) + dt.timedelta(days=i) for i in range(3000)]
+    rows = [(1, f"n{i % 7}", None, "A", day) for i, day in enumerate(days)] + [(2, "n", "e", "A", D(2024, 1, 1))]
     feed = spark.createDataFrame(rows, CUSTOMER_SCHEMA).repartition(8)
-    plain = scd.scd2(feed, "customer_id", scd.CUSTOMER_ATTRS, key_name="k", collapse_unchanged=collapse)
-    # A low size limit sends customer 1 through the range-split path.
-    split = scd.scd2(feed, "customer_id", scd.CUSTOMER_ATTRS, key_name="k", collapse_unchanged=collapse,
-                     large_key_rows=100)
-    assert sorted(map(tuple, plain.versions.collect())) == sorted(map(tuple, split.versions.collect()))
+    found = scd.scd2(feed, "customer_id", scd.CUSTOMER_ATTRS, key_name="k").versions.collect()
+    expiry = {r.effective_date: (r.expiry_date, r.is_current) for r in found if r.customer_id == 1}
+    assert expiry == {a: (b, False) for a, b in zip(days, days[1:])} | {days[-1]: (D(9999, 12, 31), True)}
+    assert [r.is_current for r in found if r.customer_id == 2] == [True]

@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from lakeline.functions import payload
 from lakeline.operators import ingest as ops
 from lakeline.operators.validation import SchemaError, SchemaRegistry
 from lakeline.plans import ingestion
@@ -152,7 +153,7 @@ def test_rest_unwrap_stop_rule(spark):
     got = sorted((r.source_id, r.page, r.position, r.record) for r in records.collect())
     assert got == [("cap", 1, 0, "1"), ("cap", 2, 0, "2"), ("ok", 1, 0, '{"id":1}'), ("ok", 1, 1, '{"id":2}'),
                    ("ok", 2, 0, '{"id":3}')]
-    assert [(r.source_id, r.first_bad_status) for r in failed.collect()] == [("bad", 429)]
+    assert [(r.source_id, r.status) for r in failed.collect()] == [("bad", 429)]
 
 
 def test_kafka_decode(spark):
@@ -234,3 +235,69 @@ def test_dead_letter_read_is_ordered_and_distinct(spark, odd):
     rows = ingestion.dlq_read(spark, odd, limit=50).collect()
     names = [r.filename for r in rows]
     assert names == sorted(names) and len(set(names)) == len(names) == 50
+
+
+def test_json_validity_of_whole_texts(spark):
+    # Texts made up for the test: some hold several documents or something after one.
+    texts = ['{"a":1}', '{"a":1}\n{"a":2}', "[1] [2]", "1 2", '{"a":1} x}', '"x"', "null", "", "1,2", "1],[2", '1,"w":2',
+             " [1] ", '{"a":1,"a":2}']
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.ok for r in df.select(payload.parse("t").isNotNull().alias("ok")).collect()]
+    assert got == [t in ('{"a":1}', '"x"', "null", " [1] ", '{"a":1,"a":2}') for t in texts]
+    records = files.json_scan(objects(spark, [("s3://b/n.json", '[null, "s"]'), ("s3://b/l.json", '{"a":1}\n{"a":2}')])).collect()
+    assert sorted((r.path, r.record, r.malformed) for r in records if r.record) == [("s3://b/n.json", '"s"', False), ("s3://b/n.json", "null", False)]
+    assert [r.path for r in records if r.malformed] == ["s3://b/l.json"]
+
+
+def test_csv_files_by_their_own_header(spark):
+    # Files made up for the test: columns in another order, fewer columns, and a very long field.
+    long = "x, " * 50_000
+    rows = files.csv_scan(objects(spark, [("s3://b/a.csv", "status,id\nnew,7\n"), ("s3://b/b.csv", f'id,source_name\n1,"{long}"\n')]),
+                          with_record=True).collect()
+    a, b = sorted(rows, key=lambda r: r.path)
+    assert (a.id, a.status, a.source_name, a.malformed, a.record) == ("7", "new", None, False, '{"status":"new","id":"7"}')
+    assert b.source_name == long and not b.malformed
+
+
+def test_rest_runs_split_at_gaps_and_report_failures(spark):
+    t = dt.datetime(2024, 1, 1)
+    pages = spark.createDataFrame(
+        [("a", "u", 1, 200, '["x", null, {"k": "v"}]', t), ("a", "u", 2, 200, "[]", t), ("a", "u", 3, 500, "", t),
+         ("a", "u", 5, 200, '{"data": [1]}', t), ("a", "u", 6, 503, "busy", t), ("b", "u", 1, 200, '{"data": "[1,2]"}', t)],
+        "source_id string, request_url string, page int, status int, body string, fetched_at timestamp_ntz")
+    none = spark.createDataFrame([], "source_id string, config string")
+    records, failed = rest.unwrap_pages(pages, none)
+    assert sorted((r.page, r.position, r.record) for r in records.collect()) == [(1, 0, '"x"'), (1, 1, "null"), (1, 2, '{"k":"v"}')]
+    assert [(r.source_id, r.first_page, r.failed_page, r.status) for r in failed.collect()] == [("a", 5, 6, 503)]
+
+
+def test_rerun_after_new_rows_lands_nothing_twice(spark, tmp_path):
+    # Registrations and payloads made up for the test.
+    import shutil
+    good = '{"id": 1, "source_name": "s", "source_type": "api", "created_at": "2024-01-01T00:00:00", "updated_at": "2024-01-01T00:00:00"}'
+    regs = spark.createDataFrame([("a", "rest_api", "{}", None, dt.datetime(2024, 1, 1))],
+                                 "source_id string, source_type string, config string, schema_name string, registered_at timestamp_ntz")
+
+    def raw(*rows):
+        return spark.createDataFrame([(d, "a", t, {}) for d, t in rows], "data string, source_id string, ingested_at timestamp_ntz, metadata map<string,string>")
+
+    lake = ingestion.Lake(str(tmp_path / "lake"))
+    first = [(good, dt.datetime(2024, 1, 2)), ("[1]", dt.datetime(2024, 1, 2)), ("[2]", dt.datetime(2024, 1, 2))]
+    ingestion.run_ingestion(spark, regs, raw(*first), lake)
+    rejects = spark.read.parquet(lake.dead_letters)
+    assert rejects.select("filename").distinct().count() == 2
+    # A stop before the cursor moved: the next run starts from the same state, with a row of a later day.
+    stopped = ingestion.Lake(str(tmp_path / "stopped"))
+    for part in ("bronze", "dead_letters"):
+        shutil.copytree(f"{lake.root}/{part}", f"{stopped.root}/{part}")
+    ingestion.run_ingestion(spark, regs, raw(*first, (good, dt.datetime(2024, 1, 5))), stopped)
+    assert spark.read.parquet(stopped.bronze).count() == 2
+
+
+def test_stream_of_a_folder_where_all_is_rejected(spark, tmp_path):
+    from lakeline.plans import streams
+    from lakeline.tables import SCHEMAS
+    folder = str(tmp_path / "tables")
+    rows = [(None, b"[1]", "t", 0, i, dt.datetime(2024, 1, 1)) for i in range(4)]
+    spark.createDataFrame(rows, SCHEMAS["kafka_messages"]).repartition(2).write.parquet(f"{folder}/kafka_messages.parquet")
+    assert streams.stream_ingest(spark, folder, str(tmp_path / "out")).count() == 0

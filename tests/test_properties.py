@@ -77,9 +77,7 @@ def test_exact_percentiles_split_a_hot_group(spark):
     hot = rng.exponential(100.0, 20000)
     rows = [("hot", float(x)) for x in hot] + [("one", 5.0), ("two", 1.0), ("two", 4.0)]
     df = spark.createDataFrame(rows, "g string, x double").repartition(8)
-    # A low size limit sends the hot group through the range-split path.
-    out = {r.g: r for r in exact_percentiles(df, ["g"], "x", {"p50": 0.5, "p99": 0.99},
-                                             large_group_rows=1000).collect()}
+    out = {r.g: r for r in exact_percentiles(df, ["g"], "x", {"p50": 0.5, "p99": 0.99}).collect()}
     assert out["hot"].p50 == np.percentile(hot, 50)
     assert out["hot"].p99 == np.percentile(hot, 99)
     assert (out["one"].p50, out["one"].p99) == (5.0, 5.0)
@@ -97,9 +95,7 @@ def test_fingerprint_of_a_large_group_spans_batches(spark):
     df = spark.createDataFrame(rows, "date_key date, source_id string, record_count bigint, error_count bigint, "
                                      "latency_p50_ms int, latency_p99_ms int, ingested_at timestamp_ntz")
     got = {r.source_id: (r.deliveries, r.fingerprint)
-           for r in silver.daily_batch_fingerprint(df, large_group_rows=1000).collect()}
-    small_path = {r.source_id: (r.deliveries, r.fingerprint) for r in silver.daily_batch_fingerprint(df).collect()}
-    assert small_path == got
+           for r in silver.daily_batch_fingerprint(df).collect()}
     lines = sorted(f"{r}|{e}||{p99}|2024-01-01 00:00:{s:02d}.000000"
                    for _, _, r, e, _, p99, t in rows[:-1] for s in [t.second])
     assert got["hot"] == (n, hashlib.md5("\n".join(lines).encode()).hexdigest())
