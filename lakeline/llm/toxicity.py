@@ -177,18 +177,19 @@ def train(docs: DataFrame, labels: DataFrame, allowed: Column | None = None, sam
 
 
 def score(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
-    """``docs`` with a column ``name``: how likely each text is toxic, from 0 to 1.
+    """``docs`` with a column ``name`` (one of that name is replaced): how likely each text is toxic, from 0 to 1.
 
     All rows stay, repeated ones too. Null and empty texts are scored like texts without words.
     """
     if model.trees is None:
         return docs.withColumn(name, F.lit(model.base))
     values = free_name(docs, "values")
-    vector, p = free_name(docs, "vector"), free_name(docs, "p")
+    vector, p, likely = free_name(docs, "vector"), free_name(docs, "raw_probability"), free_name(docs, "calibrated")
     rows = _with_features(docs, [model.learned], None, values).withColumn(vector, array_to_vector(values))
     trees = model.trees.copy().setFeaturesCol(vector).setPredictionCol("").setRawPredictionCol("")
     probability = free_name(docs, "probability")
     trees.setProbabilityCol(probability)
     scored = trees.transform(rows).withColumn(p, vector_to_array(probability)[1])
-    calibration = model.calibration.copy().setFeaturesCol(p).setPredictionCol(name)
-    return calibration.transform(scored).select(*docs.columns, F.greatest(F.lit(0.0), F.least(F.lit(1.0), name)).alias(name))
+    calibration = model.calibration.copy().setFeaturesCol(p).setPredictionCol(likely)
+    return calibration.transform(scored).select(
+        *(c for c in docs.columns if c != name), F.greatest(F.lit(0.0), F.least(F.lit(1.0), likely)).alias(name))

@@ -52,8 +52,10 @@ def _neighbours(key: np.ndarray, units: np.ndarray, least: float, link: float, m
 def _first_neighbours(classes: DataFrame, seed: int, least: float, link: float, most: int) -> DataFrame:
     """Neighbours within the blocks of one random order."""
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
+        for whole in batches:
+            sizes = whole.column("size").to_numpy()
+            for size in np.unique(sizes):
+                batch = whole.filter(pa.array(sizes == size))
                 units = _units(batch.column("vector"))
                 planes = np.random.default_rng([seed, units.shape[1]]).normal(size=(units.shape[1], PLANES))
                 side = (units @ planes > 0) @ (1 << np.arange(PLANES, dtype=np.int64)[::-1])
