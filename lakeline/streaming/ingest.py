@@ -85,4 +85,5 @@ def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
     schema = ("data string, source_id string, ingested_at timestamp_ntz, partition int, offset bigint, "
               "metadata map<string,string>")
     landed = read_if_exists(spark, bronze_path, schema)
-    return spark.createDataFrame([], schema) if landed is None else landed
+    landed = spark.createDataFrame([], schema) if landed is None else landed
+    return landed.select(*STREAM_BRONZE_COLUMNS[:-1])
