@@ -36,7 +36,7 @@ def _ranked_percentiles(vals: DataFrame, group_cols: list[str], probs: dict[str,
     # At most one row per (group, partition): a group spans few partitions.
     spans = (per_part
              .withColumn("_end", F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-             .withColumn("_n", F.sum("_cnt").over(Window.partitionBy(*group_cols)))
+             .withColumn("_n", F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
              .withColumn("_start", F.col("_end") - F.col("_cnt")))
     targets = []
     for name, p in probs.items():
