@@ -12,9 +12,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from lakeline.plans import analytics, ingestion, ml, streams, warehouse
+from lakeline.plans import analytics, ingestion, ml, published, streams, warehouse
 
-MODULES = (warehouse, analytics, ingestion, ml, streams)
+MODULES = (warehouse, analytics, ingestion, ml, published, streams)
 
 
 def jobs() -> dict:

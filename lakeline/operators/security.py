@@ -24,6 +24,9 @@ class RowPolicyStore:
     def get_policy(self, tenant_id: str) -> str | Column | None:
         return self._policies.get(tenant_id)
 
+    def tenants(self) -> list[str]:
+        return list(self._policies)
+
     def predicate(self, tenant_id: str, on_missing: str = "raise") -> Column:
         """The tenant's predicate. An unknown tenant raises, or with
         ``on_missing='allow'`` sees every row."""

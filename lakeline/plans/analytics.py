@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeline.operators import features as feat
 from lakeline.operators import metrics as met
-from lakeline.operators import security
+from lakeline.operators import monitoring, security
 from lakeline.functions.dates import DEFAULT_CALENDAR, Calendar
 from lakeline.operators.metrics import Metric
 from lakeline.plans import warehouse as W
@@ -120,6 +120,21 @@ def source_error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return met.source_error_rate(W.load_gold(spark, tables_dir).fct_daily_aggregates)
 
 
+def data_gaps(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Stretches of days on which a source that had been delivering delivered nothing."""
+    return monitoring.data_gaps(W.load_gold(spark, tables_dir).fct_daily_aggregates, as_of)
+
+
+def detect_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payload fields of each source with their JSON types, and how long ago each was last sent."""
+    return monitoring.payload_fields(load_table(spark, tables_dir, "raw_records"))
+
+
+def forecast_volume(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Expected records of each source for the 14 days after ``as_of``, from past days only."""
+    return monitoring.forecast_volume(W.load_gold(spark, tables_dir).fct_daily_aggregates, as_of)
+
+
 def source_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per registered source: last ingest, records, error rate and health status."""
     regs = current_sources(load_table(spark, tables_dir, "source_registry"))
@@ -155,6 +170,16 @@ def source_features(spark: SparkSession, tables_dir: str, store_root: str | None
     return store.save("source_features", feat.source_features(g.typed_fact, g.dim_sources))
 
 
+def save_features(spark: SparkSession, written_fact: DataFrame, sources: DataFrame, root: str) -> DataFrame:
+    """Save the feature sets of a stored fact under ``root``; returns all features."""
+    fact = written_fact.drop("source_type")
+    store = feat.FeatureStore(spark, root)
+    store.save("time_features", feat.time_features(fact))
+    store.save("aggregate_features", feat.aggregate_features(fact))
+    store.save("source_features", feat.source_features(written_fact, sources))
+    return store.save("all_features", feat.all_features(fact))
+
+
 def build_features(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Feature job: saves time, aggregate and source feature sets, returns all features.
 
@@ -164,13 +189,7 @@ def build_features(spark: SparkSession, tables_dir: str, store_root: str | None
     root = store_root or new_run_dir(spark, "features")
     g = W.load_gold(spark, tables_dir)
     g.typed_fact.write.mode("overwrite").parquet(f"{root}/_fact")
-    typed = spark.read.parquet(f"{root}/_fact")
-    fact = typed.drop("source_type")
-    store = feat.FeatureStore(spark, root)
-    store.save("time_features", feat.time_features(fact))
-    store.save("aggregate_features", feat.aggregate_features(fact))
-    store.save("source_features", feat.source_features(typed, g.dim_sources))
-    return store.save("all_features", feat.all_features(fact))
+    return save_features(spark, spark.read.parquet(f"{root}/_fact"), g.dim_sources, root)
 
 
 def export_report(spark: SparkSession, tables_dir: str, tenant: str = "all_hands",

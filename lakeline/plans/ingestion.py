@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -173,25 +174,49 @@ def record_filter(spark: SparkSession, tables_dir: str, predicate: Column | None
 
 # ---- scheduled run --------------------------------------------------------------------
 
+RUN_REPORT = "source_id string, records_read bigint, errors bigint, status string, newest timestamp_ntz, cursor timestamp_ntz"
+YEARLY_RUNS = [dt.datetime(year, 1, 1) for year in range(2025, 2031)]
+
+
 @dataclass
 class IngestRun:
     run_id: str
     per_source: DataFrame
     summary: DataFrame
+    cursors: DataFrame
 
 
 def run_ingestion(spark: SparkSession, registrations: DataFrame, raw: DataFrame, lake: Lake,
                   registry: SchemaRegistry | None = None, run_time: dt.datetime | None = None,
-                  failing: dict[str, str] | None = None, every_type: bool = False) -> IngestRun:
+                  failing: dict[str, str] | None = None, every_type: bool = False,
+                  run_id: str | None = None) -> IngestRun:
     """One scheduled run over staged raw records of every registered source.
 
     ``failing`` maps source ids to an error raised after staging (for
     example a failed bronze write); such a source dead-letters its accepted
     rows with that text, lands nothing and keeps its cursor. ``every_type``
-    also takes the staged rows of sources whose type no reader supports.
+    also takes the staged rows of sources whose type no reader supports. A run
+    that is started again under its ``run_id`` goes on from where it stopped.
     """
     run_time = run_time or _now()
-    run_id = layers.new_build_id()
+    run_id = run_id or layers.new_build_id()
+    report = f"{lake.runs}/{run_id}/per_source"
+    done = read_if_exists(spark, report, RUN_REPORT)
+    if done is None or done.isEmpty():
+        _land_new(spark, registrations, raw, lake, registry, run_time, run_id, failing or {}, every_type, report)
+    per_source = spark.read.schema(RUN_REPORT).parquet(report)
+
+    # Cursors move last, and only for sources that succeeded.
+    read_ok = per_source.where((F.col("status") == "ok") & F.col("newest").isNotNull()) \
+        .select("source_id", F.col("newest").alias("ingested_at"))
+    save_watermarks(spark, lake, ops.advance_watermarks(read_ok, load_watermarks(spark, lake)))
+    return IngestRun(run_id, per_source.drop("newest", "cursor"), ops.run_summary(per_source),
+                     per_source.select("source_id", "cursor"))
+
+
+def _land_new(spark: SparkSession, registrations: DataFrame, raw: DataFrame, lake: Lake, registry: SchemaRegistry | None,
+              run_time: dt.datetime, run_id: str, fail_map: dict[str, str], every_type: bool, report: str) -> None:
+    """Land and dead-letter what is new, then write the run's report with each source's next cursor."""
     sources = current_sources(registrations).withColumn(
         "supported", F.lit(every_type) | F.coalesce(F.col("source_type").isin(*ops.SUPPORTED_TYPES), F.lit(False)))
     cursors = load_watermarks(spark, lake)
@@ -204,7 +229,6 @@ def run_ingestion(spark: SparkSession, registrations: DataFrame, raw: DataFrame,
     batch_id = F.md5(F.concat_ws("|", F.col("source_id"),
                                  F.coalesce(F.col("_old").cast("string"), F.lit("first"))))
     checked = ops.check(new, registry).withColumn("batch_id", batch_id)
-    fail_map = failing or {}
     fail_expr = F.create_map(*[x for k, v in fail_map.items() for x in (F.lit(k), F.lit(v))]) \
         if fail_map else F.create_map().cast("map<string,string>")
     staged_path = lake.staging(run_id)
@@ -228,29 +252,36 @@ def run_ingestion(spark: SparkSession, registrations: DataFrame, raw: DataFrame,
         F.count_if(~F.col("is_valid") | F.col("failure").isNotNull()).alias("_bad"),
         F.max("failure").alias("_failure"),
         F.max("ingested_at").alias("_newest"))
+    ok = F.col("supported") & F.col("_failure").isNull()
     per_source = (sources.select("source_id", "supported").join(counts, "source_id", "left")
+                  .join(cursors.select("source_id", "last_processed"), "source_id", "left")
                   .select("source_id",
                           F.coalesce("_ok", F.lit(0)).cast("long").alias("records_read"),
                           F.coalesce("_bad", F.lit(0)).cast("long").alias("errors"),
-                          F.when(F.col("supported") & F.col("_failure").isNull(), F.lit("ok"))
-                          .otherwise(F.lit("failed")).alias("status"),
-                          "_newest"))
-    per_source_path = f"{lake.runs}/{run_id}/per_source"
-    per_source.write.mode("overwrite").parquet(per_source_path)
-    per_source = spark.read.parquet(per_source_path)
+                          F.when(ok, F.lit("ok")).otherwise(F.lit("failed")).alias("status"),
+                          F.col("_newest").alias("newest"),
+                          F.greatest("last_processed", F.when(ok, F.col("_newest"))).alias("cursor")))
+    # One row a source, in one file, so that a report is whole or missing.
+    per_source.repartition(1).write.mode("overwrite").parquet(report)
 
-    # Cursors move last, and only for sources that succeeded.
-    read_ok = per_source.where((F.col("status") == "ok") & F.col("_newest").isNotNull()) \
-        .select("source_id", F.col("_newest").alias("ingested_at"))
-    nxt = ops.advance_watermarks(read_ok, cursors)
-    save_watermarks(spark, lake, nxt)
-
-    summary = ops.run_summary(per_source).withColumn("run_id", F.lit(run_id)) \
-        .withColumn("run_at", F.lit(run_time).cast("timestamp_ntz"))
-    summary.write.mode("append").parquet(f"{lake.runs}/summary")
-    return IngestRun(run_id, per_source.drop("_newest"),
-                     spark.read.parquet(f"{lake.runs}/summary").where(F.col("run_id") == run_id)
-                     .drop("run_id", "run_at"))
+
+def scheduled_ingest(spark: SparkSession, tables_dir: str, run_times: list[dt.datetime] | None = None,
+                     lake_root: str | None = None) -> DataFrame:
+    """Runs at ``run_times`` over one lake, each over the records staged by then and from the saved cursors.
+
+    Returns the counts and the cursor of every source after each run. A schedule
+    that is started again in its lake repeats no run that was done.
+    """
+    lake = Lake(lake_root or new_run_dir(spark, "scheduled_ingest"))
+    registrations, raw = (load_table(spark, tables_dir, name) for name in ("source_registry", "raw_records"))
+    reports = []
+    for at in run_times or YEARLY_RUNS:
+        time = F.lit(at).cast("timestamp_ntz")
+        run = run_ingestion(spark, registrations, raw.where(F.col("ingested_at") < time), lake, run_time=at,
+                            run_id=f"scheduled_{at:%Y%m%d_%H%M%S}")
+        reports.append(run.per_source.join(run.cursors, "source_id").select(
+            time.alias("run_at"), "source_id", "records_read", "errors", "status", "cursor"))
+    return reduce(DataFrame.unionByName, reports)
 
 
 def ingest_run(spark: SparkSession, tables_dir: str) -> DataFrame:

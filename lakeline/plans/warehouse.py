@@ -213,8 +213,9 @@ class LayerBuild:
     published: bool
 
 
-def _build_layer(spark: SparkSession, layer_root: str, frames: dict[str, DataFrame],
-                 spec: list[tuple]) -> LayerBuild:
+def build_layer(spark: SparkSession, layer_root: str, frames: dict[str, DataFrame],
+                spec: list[tuple]) -> LayerBuild:
+    """Write ``frames``, run the checks of ``spec`` on them, and publish all or none."""
     build_id = layers.new_build_id()
     written = {name: layers.write_table(df, f"{layer_root}/{build_id}/{name}")
                for name, df in frames.items()}
@@ -232,7 +233,7 @@ def _build_layer(spark: SparkSession, layer_root: str, frames: dict[str, DataFra
 def build_silver_layer(spark: SparkSession, tables_dir: str, lake_root: str) -> LayerBuild:
     """Write the silver tables, check them, and publish when every check passes."""
     s = load_silver(spark, tables_dir)
-    return _build_layer(spark, f"{lake_root}/silver", {
+    return build_layer(spark, f"{lake_root}/silver", {
         "stg_sources": s.stg_sources, "stg_daily_metrics": s.stg_daily_metrics,
         "dim_sources_clean": s.dim_sources_clean}, SILVER_CHECKS)
 
@@ -248,7 +249,7 @@ def build_gold_layer(spark: SparkSession, tables_dir: str, lake_root: str,
     left_out = customers.rejected.count() + products.rejected.count()
     if left_out:
         log.warning("gold build: %d change rows left out for a NULL effective_date", left_out)
-    return _build_layer(spark, f"{lake_root}/gold", {
+    return build_layer(spark, f"{lake_root}/gold", {
         "dim_time": g.dim_time, "dim_sources": g.dim_sources,
         "fct_daily_aggregates": g.fct_daily_aggregates,
         "dim_customers_scd2": customers.versions, "dim_products_scd2": products.versions,
