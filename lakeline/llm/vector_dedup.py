@@ -3,8 +3,9 @@
 Several random orders of all vectors, each sorted by the sides of random planes that a vector lies on, put
 similar ones near each other; blocks of such an order give every vector its first neighbours. Then
 neighbours of neighbours are tried until nothing new is linked. Only neighbours within twice the
-wanted angle are kept, as no farther one can lead from a link to a link. Where a list is full, it is
-enlarged to all vectors that the links reach, compared in blocks, so that every link
+wanted angle are kept, as no farther one can lead from a link to a link. A row whose list is full of links
+goes on looking for neighbours outside its group, so that dense groups joined by few links are joined.
+At the end lists are enlarged to all vectors that the links reach, compared in blocks, so that every link
 of a group counts. An audit against brute force on sample rows decides whether more orders are needed.
 """
 
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeline.llm.components import connected_components
@@ -85,14 +86,22 @@ def _first_neighbours(classes: DataFrame, seed: int, least: float, link: float,
             .mapInArrow(compare, "a long, b long, cosine double"))
 
 
-def _refined(graph: DataFrame, classes: DataFrame, least: float, link: float, most: int) -> DataFrame:
-    """The graph with neighbours of neighbours of rows whose lists are not full of links."""
-    full = graph.groupBy("a").agg(F.count_if(F.col("cosine") >= link).alias("links")).filter(F.col("links") < most).select("a")
-    further = graph.select(F.col("a").alias("b"), F.col("b").alias("c"))
-    tried = (graph.select("a", "b").join(full, "a", "left_semi").join(further, "b").select("a", F.col("c").alias("b")).filter("a <> b").distinct()
+def _further(graph: DataFrame, grouped: DataFrame, least: float, link: float, most: int) -> DataFrame:
+    """For each row the ``most`` nearest new ones among neighbours of neighbours.
+
+    Rows that have ``most`` links look outside their group only.
+    """
+    group = grouped.select("key", "component")
+    full = graph.groupBy("a").agg((F.count_if(F.col("cosine") >= link) >= most).alias("full"))
+    steps = (graph.select("a", "b").join(full, "a").join(group.toDF("a", "ga"), "a").join(group.toDF("b", "gb"), "b")
+             .withColumn("across", F.col("ga") != F.col("gb")).checkpoint())
+    second = steps.select(F.col("a").alias("b"), F.col("b").alias("c"), F.col("gb").alias("gc"), F.col("across").alias("leaves"))
+    tried = (steps.filter("not full or across").join(second, "b")
+             .unionByName(steps.filter("full and not across").join(second.filter("leaves"), "b"))
+             .filter("a <> c and (not full or ga <> gc)").select("a", F.col("c").alias("b")).distinct()
              .join(graph.select("a", "b"), ["a", "b"], "left_anti"))
-    ends = classes.select("key", "vector", "size")
-    pairs = (tried.join(ends.toDF("a", "va", "sa"), "a").join(ends.toDF("b", "vb", "sb"), "b").filter("sa = sb"))
+    ends = grouped.select("key", "vector", "size")
+    pairs = tried.join(ends.toDF("a", "va", "sa"), "a").join(ends.toDF("b", "vb", "sb"), "b").filter("sa = sb")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in (pa.Table.from_batches([b]) for b in batches if b.num_rows):
@@ -103,18 +112,26 @@ def _refined(graph: DataFrame, classes: DataFrame, least: float, link: float, mo
                 near = pa.array(cosine >= least)
                 yield pa.RecordBatch.from_pydict({"a": same.column("a").filter(near).combine_chunks(), "b": same.column("b").filter(near).combine_chunks(), "cosine": cosine[cosine >= least]})
 
-    return graph.unionByName(pairs.select("a", "b", "va", "vb", "sa").mapInArrow(work, "a long, b long, cosine double")).distinct()
+    rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("cosine"), "b"))
+    return (pairs.select("a", "b", "va", "vb", "sa").mapInArrow(work, "a long, b long, cosine double")
+            .withColumn("rank", rank).filter(F.col("rank") <= most).drop("rank"))
+
+
+def _grouped(classes: DataFrame, graph: DataFrame, link: float) -> DataFrame:
+    """``classes`` with ``component``, the smallest key that links reach."""
+    groups = connected_components(graph.filter(F.col("cosine") >= link).select("a", "b"))
+    return (classes.join(groups.withColumnRenamed("node", "key"), "key", "left")
+            .withColumn("component", F.coalesce("component", "key")).checkpoint())
 
 
-def _recall(grouped: DataFrame, link: float, rows: int) -> float:
-    """Share of the links of at most ``rows`` sample rows, by brute force, whose ends are in one group."""
-    sample = grouped.orderBy(F.xxhash64("key", F.lit("audit"))).limit(rows).select("key", "component", "size", "vector").toArrow()
+def _found_shares(grouped: DataFrame, sample: pa.Table, link: float) -> tuple[int, float]:
+    """How many sample rows have links, by brute force, and the sum over these of the share of links within their group."""
     sizes = sample.column("size").to_numpy()
     asked = {int(s): (same.column("key").to_numpy(), same.column("component").to_numpy(), _units(same.column("vector")))
              for s in np.unique(sizes) for same in [sample.filter(pa.array(sizes == s))]}
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links = found = 0
+        counts = {size: np.zeros((2, len(key)), dtype=np.int64) for size, (key, _, _) in asked.items()}
         for batch in batches:
             own = batch.column("size").to_numpy()
             for size in np.unique(own):
@@ -122,12 +139,36 @@ def _recall(grouped: DataFrame, link: float, rows: int) -> float:
                 if int(size) in asked:
                     key, component, units = asked[int(size)]
                     linked = (_units(same.column("vector")) @ units.T >= link) & (same.column("key").to_numpy()[:, None] != key)
-                    links += int(linked.sum())
-                    found += int((linked & (same.column("component").to_numpy()[:, None] == component)).sum())
-        yield pa.RecordBatch.from_pydict({"links": [links], "found": [found]})
+                    counts[int(size)] += [linked.sum(axis=0), (linked & (same.column("component").to_numpy()[:, None] == component)).sum(axis=0)]
+        for size, (links, found) in counts.items():
+            yield pa.RecordBatch.from_pydict({"key": asked[size][0], "links": links, "found": found})
 
-    total = grouped.select("key", "component", "size", "vector").mapInArrow(work, "links long, found long").agg(F.sum("links"), F.sum("found")).first()
-    return total[1] / total[0] if total[0] else 1.0
+    rows = (grouped.select("key", "component", "size", "vector").mapInArrow(work, "key long, links long, found long")
+            .groupBy("key").agg(F.sum("links").alias("links"), F.sum("found").alias("found")).filter("links > 0"))
+    total = rows.agg(F.count("*"), F.sum(F.col("found") / F.col("links"))).first()
+    return total[0], total[1] or 0.0
+
+
+def _recall(grouped: DataFrame, link: float, rows: int, enough: int = 200) -> float:
+    """Mean share of a row's links that lie within its group: over sample rows, or over those outside large groups if lower.
+
+    Outside groups of over a hundredth of all rows, ever more rows are drawn until ``enough`` with links are judged or none is left.
+    """
+    large = grouped.groupBy("component").count().filter(F.col("count") > grouped.count() / 100).select("component")
+    shares = []
+    for pool, wanted in ((grouped, 1), (grouped.join(large, "component", "left_anti"), enough)):
+        drawn, linked, found, more = 0, 0, 0.0, rows
+        while linked < wanted:
+            sample = (pool.select("key", "component", "size", "vector").orderBy(F.xxhash64("key", F.lit("audit")), "key")
+                      .offset(drawn).limit(more).toArrow())
+            if sample.num_rows:
+                judged = _found_shares(grouped, sample, link)
+                linked, found = linked + judged[0], found + judged[1]
+            drawn += sample.num_rows
+            if sample.num_rows < more:
+                break
+        shares.append(found / linked if linked else 1.0)
+    return min(shares)
 
 
 def _link_counts(grouped: DataFrame, link: float) -> DataFrame:
@@ -164,8 +205,8 @@ def near_duplicates(vectors: DataFrame, least_cosine: float = 0.95, neighbours:
     hold null or non-finite numbers, link with nothing, as do vectors of different lengths. Repeated ids
     are rows of their own. Other columns are ignored.
 
-    While fewer than ``recall`` of the links of ``audit_rows`` sample rows are found, ``orders`` more
-    random orders are added.
+    While sample rows, drawn ``audit_rows`` at a time, have on average less than ``recall`` of their links
+    within their group, ``orders`` more random orders are added.
     """
     good = F.size("embedding").cast("int") > 0
     good &= F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
@@ -180,10 +221,14 @@ def near_duplicates(vectors: DataFrame, least_cosine: float = 0.95, neighbours:
             more = _first_neighbours(classes, seed, least, least_cosine, neighbours)
             graph = more if graph is None else graph.unionByName(more)
         done += orders
-        graph = _refined(graph.distinct().checkpoint(), classes, least, least_cosine, neighbours).checkpoint()
-        groups = connected_components(graph.filter(F.col("cosine") >= least_cosine).select("a", "b"))
-        grouped = (classes.join(groups.withColumnRenamed("node", "key"), "key", "left")
-                   .withColumn("component", F.coalesce("component", "key")).checkpoint())
+        graph = graph.groupBy("a", "b").agg(F.max("cosine").alias("cosine")).checkpoint()
+        grouped = _grouped(classes, graph, least_cosine)
+        while True:
+            more = _further(graph, grouped, least, least_cosine, neighbours).checkpoint()
+            if more.filter(F.col("cosine") >= least_cosine).isEmpty():
+                break
+            graph = graph.unionByName(more).checkpoint()
+            grouped = _grouped(classes, graph, least_cosine)
         if _recall(grouped, least_cosine, audit_rows) >= recall:
             break
     names = grouped.groupBy("component").agg(F.min("low").alias("component_id"))

@@ -26,6 +26,14 @@ def test_vector_groups_equal_brute_force(spark):
     assert len(got) == len(rows) and vector_dedup.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_audit_notices_missed_small_groups_beside_a_large_one(spark):
+    rng = np.random.default_rng(2)
+    ends = np.repeat(rng.normal(size=(101, 16)), [600] + [2] * 100, axis=0) + rng.normal(size=(800, 16)) * 0.001
+    rows = [(i, 0 if i < 600 else i, 16, v.tolist()) for i, v in enumerate(ends)]  # no pair was found
+    grouped = spark.createDataFrame(rows, "key long, component long, size int, vector array<double>")
+    assert vector_dedup._recall(grouped, 0.95, 1_000) < 0.9
+
+
 def test_preference_pairs_share_their_first_turns(spark):
     # Conversations made up for the test.
     rows = [(1, "chosen", 0, "user", "hi"), (1, "chosen", 1, "assistant", "hello <|im_end|>"), (1, "chosen", 2, "user", "bye"),
