@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeline.llm.components import connected_components
-from lakeline.llm.groups import whole_groups
+from lakeline.llm.groups import smallest_linked, whole_groups
 
 PLANES = 48
 BLOCK = 1_024
@@ -35,19 +35,27 @@ def _units(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 
 def _neighbours(key: np.ndarray, units: np.ndarray, least: float, link: float, most: int) -> dict[str, np.ndarray]:
-    """For each row its ``most`` nearest rows of cosine ``least`` or more, and its first row of at least ``link``."""
+    """For each row its ``most`` nearest rows of cosine ``least`` or more, and as many outside its group.
+
+    Groups are those that links within the block connect. Each row also has a link to the first row of its
+    group, listed with cosine ``link`` even if only other rows connect them.
+    """
     cosine = units @ units.T
     np.fill_diagonal(cosine, -1)
+    group = smallest_linked(len(key), *np.nonzero(cosine >= link))
     a, b = np.nonzero(cosine >= least)
     near = cosine[a, b]
     order = np.lexsort((-near, a))
     a, b, near = a[order], b[order], near[order]
-    first = np.searchsorted(a, np.arange(len(key)))
-    kept = np.arange(len(a)) - first[a] < most
-    linked = cosine >= link
-    has = np.flatnonzero(linked.any(axis=1))
-    a, b, near = np.append(a[kept], has), np.append(b[kept], linked.argmax(axis=1)[has]), np.append(near[kept], cosine[has, linked.argmax(axis=1)[has]])
-    return {"a": key[a], "b": key[b], "cosine": near}
+
+    def nearest(of: np.ndarray) -> np.ndarray:
+        rows = a[of]
+        return of[np.arange(len(of)) - np.searchsorted(rows, np.arange(len(key)))[rows] < most]
+
+    kept = np.union1d(nearest(np.arange(len(a))), nearest(np.flatnonzero(group[a] != group[b])))
+    member = np.flatnonzero(group != np.arange(len(key)))
+    return {"a": key[np.concatenate([a[kept], member])], "b": key[np.concatenate([b[kept], group[member]])],
+            "cosine": np.concatenate([near[kept], np.full(len(member), link)])}
 
 
 def _first_neighbours(classes: DataFrame, seed: int, least: float, link: float, most: int) -> DataFrame:

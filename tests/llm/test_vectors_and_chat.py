@@ -26,6 +26,21 @@ def test_vector_groups_equal_brute_force(spark):
     assert len(got) == len(rows) and vector_dedup.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_dense_groups_joined_by_few_links_are_one(spark):
+    # Two dense groups, larger than a block, with one link between rows that have many nearer neighbours.
+    rng = np.random.default_rng(4)
+    reach, size = np.arccos(0.95), 1_500
+    angles = np.concatenate([rng.uniform(-0.1, -0.01, size), rng.uniform(reach + 0.01, reach + 0.1, size), [0, reach - 1e-4]])
+    vectors = np.column_stack([np.cos(angles), np.sin(angles), rng.normal(size=(2 * size + 2, 14)) * 0.01])
+    vectors[-2:, 2:] = 0
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.95
+    assert linked[:size, size:2 * size].sum() == 0
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vector_dedup.near_duplicates(table).collect()}
+    assert got == {i: (int(n) - 1, 0) for i, n in enumerate(linked.sum(axis=1))}
+
+
 def test_audit_notices_missed_small_groups_beside_a_large_one(spark):
     rng = np.random.default_rng(2)
     ends = np.repeat(rng.normal(size=(101, 16)), [600] + [2] * 100, axis=0) + rng.normal(size=(800, 16)) * 0.001
