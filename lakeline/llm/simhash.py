@@ -125,23 +125,37 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     ``docs`` are ignored.
     """
     prints = fingerprints(docs, shingle_words).checkpoint()
+    return prints.join(_groups(prints, max_bits), "print").select(
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _groups(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``component`` (the group) and ``component_id`` (its smallest ``doc_id``) of each distinct ``print``."""
     groups = connected_components(links(prints, max_bits))
     lowest = prints.groupBy("print").agg(F.min("doc_id").alias("low"))
     grouped = lowest.join(groups.withColumnRenamed("node", "print"), "print", "left").withColumn("component", F.coalesce("component", "print"))
     names = grouped.groupBy("component").agg(F.min("low").alias("component_id"))
-    named = grouped.join(names, "component").select("print", "component_id")
-    return prints.join(named, "print").select(
-        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    return grouped.join(names, "component").select("print", "component", "component_id")
 
 
 def keep_one_each(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group, the document with the smallest id.
 
-    Of rows with one ``doc_id``, one stays. Rows without a ``doc_id`` stay as they are.
+    Of rows with one ``doc_id`` and one fingerprint, one stays. An id that stands at different texts can
+    stay once for each of their groups. Rows without a ``doc_id`` stay as they are.
     """
-    found = near_duplicates(docs.filter("doc_id is not null"), shingle_words, max_bits)
-    kept = found.filter("doc_id = component_id").select("doc_id").distinct()
+    prints = fingerprints(docs.filter("doc_id is not null"), shingle_words).checkpoint()
+    kept = (prints.join(_groups(prints, max_bits), "print").groupBy("component")
+            .agg(F.min(F.struct("doc_id", "print")).alias("first")).select("first.*"))
+    several = prints.groupBy("doc_id").agg((F.min("print") != F.max("print")).alias("several"))
+    kept = kept.join(several, "doc_id").checkpoint()
     place = free_name(docs, "place")
     by_id = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    one = docs.join(kept, "doc_id", "left_semi").withColumn(place, F.row_number().over(by_id)).filter(F.col(place) == 1)
-    return one.select(docs.columns).unionByName(docs.filter("doc_id is null"))
+    one = docs.join(kept.filter("not several"), "doc_id", "left_semi").withColumn(place, F.row_number().over(by_id)).filter(F.col(place) == 1)
+    # Only where an id stands at different texts, fingerprints tell which of its rows to keep.
+    rows = docs.join(kept.filter("several"), "doc_id", "left_semi").select(F.struct(*docs.columns).alias("doc_id"), "text")
+    by_print = Window.partitionBy("id", "print").orderBy(F.xxhash64("row.text"))
+    more = (fingerprints(rows, shingle_words).select(F.col("doc_id").alias("row"), "doc_id.doc_id", "print").withColumnRenamed("doc_id", "id")
+            .join(kept.filter("several").select(F.col("doc_id").alias("id"), "print"), ["id", "print"], "left_semi")
+            .withColumn("place", F.row_number().over(by_print)).filter("place = 1").select("row.*"))
+    return one.select(docs.columns).unionByName(more).unionByName(docs.filter("doc_id is null"))
