@@ -11,11 +11,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeline.llm import bpe, decontaminate, license_scan, lm_score, secret_scan, simhash, token_files, toxicity, vector_dedup
+from lakeline.llm import (bpe, decontaminate, importance, license_scan, lm_score, repeated_passages, secret_scan, simhash,
+                          token_alignment, token_files, toxicity, vector_dedup)
 from lakeline.session import new_run_dir
 from lakeline.tables import table_path
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 DOCUMENT_END = 2
 TOXIC = 0.3
 
@@ -102,3 +104,23 @@ def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely every document is under the n-gram counts of all documents."""
     return lm_score.score_documents(read(spark, tables_dir, "documents"))
+
+
+def target_resample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn towards the words of ``benchmark``, with the scores of all."""
+    return importance.resample(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"), percent=10, seed=2024)
+
+
+def repeated_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without its repeated runs of 35 words, as a digest, and how much went."""
+    kept = repeated_passages.remove_repeats(read(spark, tables_dir, "documents"), window=35)
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run.end - run.start)
+    return kept.select("doc_id", "n_words", n_removed.alias("n_removed"), F.sha2("text", 256).alias("kept_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of both tokenizers fit together in every document, with a digest of the groups."""
+    aligned = token_alignment.align_tokens(read(spark, tables_dir, "documents"), tokenizer_file(),
+                                           os.path.join(os.environ["TOKENIZER_DIR"], PIECE_TOKENIZER))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest, "n_shared")
