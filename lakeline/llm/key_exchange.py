@@ -26,9 +26,9 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def in_groups(docs: DataFrame, total: int) -> DataFrame:
+def in_groups(docs: DataFrame, total: int, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """``doc_id`` and ``text`` with ``part``, the group of the row; equal rows are in one group."""
-    groups = max(LEAST, math.ceil(total / GROUP_BYTES))
+    groups = max(LEAST, math.ceil(total / group_bytes))
     return docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("part"))
 
 

@@ -30,9 +30,12 @@ from lakeline.llm.key_exchange import bucket_bits, in_groups, packed, text_bytes
 from lakeline.llm.pieces import CUT
 
 SPACE = "▁"  # stands for a space in the pieces of B
-KNOWN = 500_000  # pieces that a worker remembers between groups
+KNOWN = 300_000  # pieces that a worker remembers between groups
+JOINED = 5_000  # new pieces that A encodes as one text
 ROWS = 100_000  # rows of A that are multiplied at once
 SENT_DOCS = 2_000
+GROUP_BYTES = 6 << 20  # text that a worker tokenises at once
+SIGNS = ",|;"  # after an id, after a group's last id of A, and after its last one of B
 B_IDS = np.uint64(32)  # a pair's key holds A's id above B's, which has so many bits
 
 
@@ -55,8 +58,11 @@ class Rows:
         at = np.repeat(other.starts[self.columns] - (ends - sizes), sizes) + np.arange(ends[-1])
         row = np.repeat(np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts)), sizes)
         width = int(other.columns.max()) + 1
-        entries, values = np.unique(row * width + other.columns[at], return_counts=True)
-        return entries // width, entries % width, values
+        entries = row * width + other.columns[at]
+        if (entries[1:] < entries[:-1]).any():
+            entries.sort()
+        first = np.flatnonzero(np.diff(entries, prepend=-1))
+        return entries[first] // width, entries[first] % width, np.diff(first, append=len(entries))
 
 
 def overlap_links(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -87,7 +93,7 @@ class PieceAligner:
     """Tokenises and aligns pieces of text, each with a space before it, and remembers them.
 
     ``counts`` has a row for each known piece: tokens of A and of B, groups, links, pairs within groups,
-    and 1 if both tokenizers keep its bytes. ``groups`` has the ids of its groups as text.
+    and 1 if both tokenizers keep its bytes. ``groups`` has the ids of its groups as text, with a semicolon after each group.
     """
 
     def __init__(self, a_spec: str, b_model: bytes) -> None:
@@ -108,6 +114,7 @@ class PieceAligner:
             raise ValueError("the second tokenizer has tokens with a space inside, so texts can't be cut at spaces")
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
         self.b_space = self.b.piece_to_id(SPACE)
+        self.written = [f"{i}{sign}" for i in range(max(len(self.a_bytes), len(pieces))) for sign in SIGNS]
         self._forget()
 
     def _forget(self) -> None:
@@ -128,43 +135,58 @@ class PieceAligner:
         fresh, self.codes.fresh = self.codes.fresh, []
         if not fresh:
             return
-        a = [e.ids for e in self.a.encode_batch_fast([" " + p for p in fresh], add_special_tokens=False)]
-        b = [ids if p else [self.b_space] for p, ids in zip(fresh, self.b.encode(fresh, num_threads=1))]
-        for i, piece in enumerate(fresh):
-            whole = (" " + piece).encode()
-            if b"".join(map(self.a_bytes.__getitem__, a[i])) != whole or b"".join(map(self.b_bytes.__getitem__, b[i])) != whole:
-                a[i], b[i] = [], []
-        (a_ids, a_ends, a_piece), (b_ids, b_ends, b_piece) = (
-            self._flat(ids, of) for ids, of in ((a, self.a_bytes), (b, self.b_bytes)))
+        whole = [(" " + p).encode() for p in fresh]
+        sizes = np.fromiter(map(len, whole), dtype=np.int64, count=len(whole))
+        a = self._tokens(self._encode_a(fresh), self.a_bytes)
+        b = self._tokens([i for p, ids in zip(fresh, self.b.encode(fresh, num_threads=1)) for i in ids or [self.b_space]], self.b_bytes)
+        kept = np.ones(len(fresh), dtype=bool)
+        if any(b"".join(map(of.__getitem__, ids.tolist())) != b"".join(whole) for (ids, _), of in ((a, self.a_bytes), (b, self.b_bytes))):
+            own = [(self.a.encode(" " + p, add_special_tokens=False).ids, self.b.encode(p) or [self.b_space]) for p in fresh]
+            kept = np.array([all(b"".join(map(of.__getitem__, ids)) == w for ids, of in zip(x, (self.a_bytes, self.b_bytes))) for x, w in zip(own, whole)])
+            a, b = (self._tokens([i for x, k in zip(own, kept) if k for i in x[side]], of) for side, of in ((0, self.a_bytes), (1, self.b_bytes)))
+        (a_ids, a_ends), (b_ids, b_ends) = a, b
+        ends = np.cumsum(sizes * kept)  # pieces without tokens end where the one before them does
+        n_a, n_b = (np.diff(np.searchsorted(x, ends, side="right"), prepend=0) for x in (a_ends, b_ends))
+        a_piece = np.repeat(np.arange(len(fresh)), n_a)
         row, column = overlap_links(a_ends, b_ends)
         piece = a_piece[row]
         cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
-        a_cuts, b_cuts = (np.searchsorted(ends, cuts) + 1 for ends in (a_ends, b_ends))
-        a_sizes, b_sizes = np.diff(a_cuts, prepend=0), np.diff(b_cuts, prepend=0)
+        a_cuts, b_cuts = (np.searchsorted(x, cuts) + 1 for x in (a_ends, b_ends))
+        a_sizes, b_sizes = (np.diff(x, prepend=0) for x in (a_cuts, b_cuts))
         cut_piece = a_piece[a_cuts - 1]
 
         def total(of: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
             return np.bincount(of, values, minlength=len(fresh)).astype(np.int64)
 
-        kept = np.array([bool(x) for x in a], dtype=np.int64)
-        new = [total(a_piece), total(b_piece), total(cut_piece), total(piece), total(cut_piece, a_sizes * b_sizes), kept]
-        a_text, b_text = list(map(str, a_ids.tolist())), list(map(str, b_ids.tolist()))
-        texts: list[list[str]] = [[] for _ in fresh]
-        i = j = 0
-        for of, i_end, j_end in zip(cut_piece.tolist(), a_cuts.tolist(), b_cuts.tolist()):
-            texts[of].append(",".join(a_text[i:i_end]) + "|" + ",".join(b_text[j:j_end]))
-            i, j = i_end, j_end
+        new = [n_a, n_b, total(cut_piece), total(piece), total(cut_piece, a_sizes * b_sizes), kept.astype(np.int64)]
+        # Each group is written as its ids of A and then those of B, every id with the sign after it.
+        signs = np.zeros(len(a_ids) + len(b_ids), dtype=np.int64)
+        ids = np.empty_like(signs)
+        ids[np.arange(len(a_ids)) + np.repeat(b_cuts - b_sizes, a_sizes)] = a_ids
+        ids[np.arange(len(b_ids)) + np.repeat(a_cuts, b_sizes)] = b_ids
+        signs[a_cuts + b_cuts - b_sizes - 1], signs[a_cuts + b_cuts - 1] = 1, 2
+        written = list(map(self.written.__getitem__, (ids * len(SIGNS) + signs).tolist()))
+        bounds = [0, *np.cumsum(n_a + n_b).tolist()]
+        self.groups += ["".join(written[i:j]) for i, j in zip(bounds, bounds[1:])]
         known = len(self.counts)
-        self.groups += map(";".join, texts)
         self.counts = np.concatenate([self.counts, np.stack(new, axis=1)])
         self.links = np.concatenate([self.links, a_ids[row].astype(np.uint64) << B_IDS | b_ids[column].astype(np.uint64)])
         self.link_piece = np.concatenate([self.link_piece, piece + known])
 
+    def _encode_a(self, pieces: list[str]) -> list[int]:
+        """Ids of A of all pieces. The library works faster on a few long texts than on many short ones."""
+        runs, start = [], 0
+        for i, piece in enumerate(pieces, 1):
+            if i - start >= JOINED or i == len(pieces) or not piece or piece[-1].isspace():  # white space would join with the next piece
+                runs.append(" " + " ".join(pieces[start:i]))
+                start = i
+        return [i for e in self.a.encode_batch_fast(runs, add_special_tokens=False) for i in e.ids]
+
     @staticmethod
-    def _flat(ids: list[list[int]], of: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        flat = np.array([i for x in ids for i in x], dtype=np.int64)
-        sizes = np.fromiter(map(len, of), dtype=np.int64, count=len(of))
-        return flat, np.cumsum(sizes[flat]), np.repeat(np.arange(len(ids)), [len(x) for x in ids])
+    def _tokens(ids: list[int], of: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids as an array, and the byte offset where each token ends."""
+        flat = np.array(ids, dtype=np.int64)
+        return flat, np.cumsum(np.fromiter(map(len, of), dtype=np.int64, count=len(of))[flat])
 
 
 @lru_cache(maxsize=1)
@@ -237,10 +259,10 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
         for i in range(0, len(codes), SENT_DOCS):
             parts.append(pa.table({
                 "doc_id": table.column("doc_id").slice(i, SENT_DOCS).combine_chunks(), **{n: rows[i:i + SENT_DOCS, k] for k, n in enumerate(names)},
-                "groups": pa.array([";".join(map(own.groups.__getitem__, c.tolist())) for c in codes[i:i + SENT_DOCS]], pa.string())}))
+                "groups": pa.array(["".join(map(own.groups.__getitem__, c.tolist()))[:-1] for c in codes[i:i + SENT_DOCS]], pa.string())}))
         return pa.concat_tables(parts)
 
-    by_part = in_groups(docs, total_bytes).groupBy("part")
+    by_part = in_groups(docs, total_bytes, GROUP_BYTES).groupBy("part")
     totals = (by_part.applyInArrow(count, "part long, bucket long, keys binary, counts binary")
               .groupBy("bucket").applyInArrow(_add_up, "part long, keys binary, totals binary, best binary"))
     return by_part.cogroup(totals.groupBy("part")).applyInArrow(
