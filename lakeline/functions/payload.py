@@ -6,9 +6,11 @@ are parsed once per query into a VARIANT.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -19,8 +21,12 @@ def parse(text: str | Column) -> Column:
 
     The variant parser stops after the first complete document. Text with
     anything after that is found by parsing it as the only element of an array
-    and as the value of an object: only one whole document fits both.
+    and as the value of an object: only one whole document fits both. Of a key that an
+    object repeats, the last value counts; Spark decides this by a setting of the session.
     """
+    session = SparkSession.getActiveSession()
+    if session is not None and session.conf.get(REPEATED_KEYS) != "true":
+        session.conf.set(REPEATED_KEYS, "true")
     t = _col(text)
     in_array = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
     in_object = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}")))

@@ -21,16 +21,17 @@ def entry_filename(source_id: Column, failed_at: Column, entry_id: Column) -> Co
 
 
 def to_dead_letters(rejected: DataFrame, error: Column, failed_at: dt.datetime,
-                    keep: tuple[str, ...] = ("batch_id",)) -> DataFrame:
+                    keep: tuple[str, ...] = ("batch_id",), entry: Column | None = None) -> DataFrame:
     """Dead-letter rows for ``rejected`` records (columns data, source_id, ...).
 
     ``rejected`` carries ``batch_id``. ``entry_id`` tells apart entries that
     share one file name stamp, and is stable when the batch is written again.
+    ``entry`` numbers the rows of a batch, so that equal records stay entries of their own.
     """
     ts = F.lit(failed_at).cast("timestamp_ntz")
     ident = F.md5(F.concat_ws("|", F.col("batch_id"), F.col("source_id"), F.col("data"),
                               F.col("ingested_at").cast("string"),
-                              F.coalesce(F.to_json("metadata"), F.lit(""))))
+                              F.coalesce(F.to_json("metadata"), F.lit("")), *([] if entry is None else [entry.cast("string")])))
     return rejected.select(
         F.col("data").alias("original_data"), "source_id", error.alias("error"),
         ts.alias("failed_at"), entry_filename(F.col("source_id"), ts, ident).alias("filename"),

@@ -1,21 +1,19 @@
 """Ingestion jobs: sources to bronze, dead letters and cursors.
 
-A run stages each source's new records once (validated, on disk), then
-writes bronze and dead letters from the staged batch and commits cursors
-last. Bronze is partitioned by (source_id, ingest_date, batch_id) and dead
-letters by (source_id, batch_id); a batch id depends only on the source and
-its cursor before the run, so a rerun after a stop overwrites its own
-partitions instead of adding rows twice.
+A run stages each source's new records once (validated, on disk), writes bronze and dead letters from
+them, and then adds its counts and new cursors to the lake's ledger, which makes it count (see
+``lakeline.plans.lake``). A run that stops before has landed nothing, and is simply run again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeline.functions import payload
@@ -23,91 +21,17 @@ from lakeline.operators import deadletter as dlq
 from lakeline.operators import ingest as ops
 from lakeline.operators.validation import SchemaRegistry
 from lakeline.plans import layers
+from lakeline.plans.lake import (BRONZE_COLUMNS, Lake, commit, load_watermarks, read_bronze, read_ledger, save_watermarks, stage,
+                                 utc_now, was_done, write_batch)
 from lakeline.session import new_run_dir
 from lakeline.sources import files, rest
 from lakeline.sources.kafka import decode_messages
 from lakeline.sources.registry import current_sources, merge_registrations, resolve_readers
-from lakeline.tables import load_table, read_if_exists
+from lakeline.tables import load_table
 
 log = logging.getLogger(__name__)
 
-BRONZE_COLUMNS = ["data", "source_id", "ingested_at", "metadata"]
-
-
-
-def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-
-
-# ---- lake layout ------------------------------------------------------------------
-
-@dataclass(frozen=True)
-class Lake:
-    """Folders of one lake: bronze, dead letters, staging and cursor state."""
-
-    root: str
-
-    @property
-    def bronze(self) -> str:
-        return f"{self.root}/bronze"
-
-    @property
-    def dead_letters(self) -> str:
-        return f"{self.root}/dead_letters"
-
-    @property
-    def watermarks(self) -> str:
-        return f"{self.root}/state/watermarks"
-
-    @property
-    def replayed(self) -> str:
-        return f"{self.root}/state/replayed"
-
-    @property
-    def runs(self) -> str:
-        return f"{self.root}/state/runs"
-
-    def staging(self, run_id: str) -> str:
-        return f"{self.root}/staging/{run_id}"
-
-
-def write_bronze(records: DataFrame, lake: Lake, since: Column | None = None) -> None:
-    """Write records by (source_id, ingest_date, batch_id), replacing only those partitions.
-
-    ``since`` is the cursor that the batch starts from; its day is the batch's
-    ``ingest_date`` (1970-01-01 for a first load). Like the batch id it stays the same
-    when a batch is run again with more rows, and a long history makes one
-    partition. Without ``since`` each record lands under its own day.
-    """
-    day = F.col("ingested_at") if since is None else F.coalesce(since, F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"))
-    (records.select(*BRONZE_COLUMNS, F.to_date(day).alias("ingest_date"), "batch_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source_id", "ingest_date", "batch_id").parquet(lake.bronze))
-
-
-def write_dead_letters(entries: DataFrame, batch_id: Column | str, lake: Lake) -> None:
-    """Write dead-letter entries by (source_id, batch_id), replacing only those partitions."""
-    bid = F.lit(batch_id) if isinstance(batch_id, str) else batch_id
-    (entries.withColumn("batch_id", bid)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source_id", "batch_id").parquet(lake.dead_letters))
-
-
-def load_watermarks(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The lake's current extraction cursors; empty before the first run."""
-    build = layers.current_build(spark, lake.watermarks)
-    if build is None:
-        return spark.createDataFrame([], "source_id string, last_processed timestamp_ntz, "
-                                         "watermark_key string")
-    return spark.read.parquet(f"{lake.watermarks}/{build}/watermarks")
-
-
-def save_watermarks(spark: SparkSession, lake: Lake, watermarks: DataFrame) -> None:
-    """Write a new cursor version, then point the state at it."""
-    build = layers.new_build_id()
-    watermarks.select("source_id", "last_processed", "watermark_key") \
-        .write.mode("overwrite").parquet(f"{lake.watermarks}/{build}/watermarks")
-    layers.publish(spark, lake.watermarks, build)
+POSITION = "struct<topic:string,partition:int,offset:bigint>"
 
 
 def new_lake(spark: SparkSession, tables_dir: str, job: str) -> Lake:
@@ -172,12 +96,81 @@ def record_filter(spark: SparkSession, tables_dir: str, predicate: Column | None
         F.count_if(F.col("_pass") & ~F.col("is_valid")).cast("long").alias("rejected"))
 
 
-# ---- scheduled run --------------------------------------------------------------------
+# ---- runs -----------------------------------------------------------------------------------
 
-RUN_REPORT = "source_id string, records_read bigint, errors bigint, status string, newest timestamp_ntz, cursor timestamp_ntz"
 YEARLY_RUNS = [dt.datetime(year, 1, 1) for year in range(2025, 2031)]
 
 
+def land_run(lake: Lake, job: str, run_id: str, run_at: dt.datetime, sources: DataFrame, records: DataFrame,
+             registry: SchemaRegistry | None = None, failing: Column | None = None, newest: DataFrame | None = None,
+             full: bool = False) -> DataFrame:
+    """Check, land and commit the records of one run; returns its ledger rows. A run that is done is not repeated.
+
+    ``sources`` has a row for each source of the run: ``source_id``, ``source_type``, ``schema_name``, ``since`` (its
+    cursor) and ``reason`` (why it can't be read, else null). ``records`` are in the bronze envelope and may
+    add ``fault`` (text, where reading a record failed), ``origin`` (text to put before its errors) and
+    ``position`` (topic, partition and offset). ``failing`` gives the error of a source that failed after
+    its rows were read: all of them become dead letters, and its cursor stays. ``newest`` gives each
+    source's new cursor where that isn't the latest ``ingested_at``. A ``full`` load replaces the one before it.
+    """
+    spark = sources.sparkSession
+    if was_done(spark, lake, run_id):
+        return read_ledger(spark, lake, run_id)
+    batch_id = layers.new_build_id()
+    for name, kind in (("fault", "string"), ("origin", "string"), ("position", POSITION)):
+        if name not in records.columns:
+            records = records.withColumn(name, F.lit(None).cast(kind))
+    readable = sources.where("reason is null").select("source_id", "schema_name")
+    checked = ops.check(records.join(readable, "source_id"), registry)
+    text = F.coalesce("fault", F.when(~F.col("is_valid"), ops.error_text(F.col("failed_keys"))))
+    error = F.when(F.col("origin").isNotNull(), F.concat("origin", F.lit(": "), text)).otherwise(text)
+    staged = stage(checked.select(*BRONZE_COLUMNS, error.alias("error"), "position"), batch_id, lake)
+    failure = F.lit(None).cast("string") if failing is None else failing
+    staged = staged.withColumn("error", F.coalesce("error", failure))
+    write_batch(staged, batch_id, run_at, lake)
+
+    counted = [F.count_if(F.col("error").isNull()).alias("accepted"), F.count_if(F.col("error").isNotNull()).alias("rejected")]
+    counts = staged.groupBy("source_id").agg(*counted, F.max("ingested_at").alias("newest"))
+    if newest is not None:
+        counts = counts.drop("newest").join(newest.select("source_id", "newest"), "source_id", "full_outer")
+    ranges = (staged.where("position is not null").groupBy("source_id", "position.topic", "position.partition")
+              .agg(F.min("position.offset").alias("first_offset"), F.max("position.offset").alias("last_offset"), *counted)
+              .groupBy("source_id").agg(F.sort_array(F.collect_list(F.struct(
+                  "topic", "partition", "first_offset", "last_offset", "accepted", "rejected"))).alias("offsets")))
+    reason = F.coalesce("reason", failure)
+    entries = sources.join(counts, "source_id", "left").join(ranges, "source_id", "left").select(
+        "source_id", "source_type", reason.alias("reason"),
+        F.when(reason.isNotNull(), "failed").otherwise("full" if full else "ok").alias("status"),
+        F.coalesce("accepted", F.lit(0)).alias("accepted"), F.coalesce("rejected", F.lit(0)).alias("rejected"),
+        F.greatest("since", F.when(reason.isNull(), F.col("newest"))).alias("cursor"),
+        F.when(reason.isNull(), F.col("offsets")).alias("offsets"))
+    entries = commit(entries, lake, run_id, run_at, job, batch_id)
+    for row in entries.where("reason is not null").select("source_id", "reason").limit(100).collect():
+        log.warning("source %s failed: %s", row.source_id, row.reason)
+    return entries
+
+
+def run_sources(registrations: DataFrame, lake: Lake, every_type: bool = False) -> DataFrame:
+    """The newest registration of each source with its saved cursor, and why it can't be read, if so."""
+    supported = F.lit(every_type) | F.coalesce(F.col("source_type").isin(*ops.SUPPORTED_TYPES), F.lit(False))
+    cursors = load_watermarks(registrations.sparkSession, lake).select("source_id", F.col("last_processed").alias("since"))
+    return current_sources(registrations).join(cursors, "source_id", "left").select(
+        "source_id", "source_type", "schema_name", "config", "since",
+        F.when(~supported, F.concat(F.lit("unsupported source type "), F.coalesce("source_type", F.lit("null")))).alias("reason"))
+
+
+def after_cursor(rows: DataFrame, sources: DataFrame, column: str) -> DataFrame:
+    """Rows of readable ``sources`` whose ``column`` is strictly after the source's cursor; all where it has none.
+
+    Where every source has a cursor, the oldest one is a plain condition that reaches the scan.
+    """
+    sources = sources.where("reason is null").select("source_id", "since")
+    oldest, without = sources.agg(F.min("since"), F.count_if(F.col("since").isNull())).first()
+    if oldest is not None and not without:
+        rows = rows.where(F.col(column) > F.lit(oldest).cast("timestamp_ntz"))
+    return rows.join(sources, "source_id").where(F.col("since").isNull() | (F.col(column) > F.col("since"))).drop("since")
+
+
 @dataclass
 class IngestRun:
     run_id: str
@@ -188,81 +181,22 @@ class IngestRun:
 
 def run_ingestion(spark: SparkSession, registrations: DataFrame, raw: DataFrame, lake: Lake,
                   registry: SchemaRegistry | None = None, run_time: dt.datetime | None = None,
-                  failing: dict[str, str] | None = None, every_type: bool = False,
+                  failing: dict[str, str] | Column | None = None, every_type: bool = False,
                   run_id: str | None = None) -> IngestRun:
     """One scheduled run over staged raw records of every registered source.
 
-    ``failing`` maps source ids to an error raised after staging (for
-    example a failed bronze write); such a source dead-letters its accepted
-    rows with that text, lands nothing and keeps its cursor. ``every_type``
-    also takes the staged rows of sources whose type no reader supports. A run
-    that is started again under its ``run_id`` goes on from where it stopped.
+    ``failing`` gives the error raised after staging (for example a failed bronze write), by source
+    id or as a column over ``source_id``; such a source dead-letters its rows with that text, lands
+    nothing and keeps its cursor. ``every_type`` also takes the staged rows of sources whose type no
+    reader supports. A run that was done under its ``run_id`` is not repeated.
     """
-    run_time = run_time or _now()
     run_id = run_id or layers.new_build_id()
-    report = f"{lake.runs}/{run_id}/per_source"
-    done = read_if_exists(spark, report, RUN_REPORT)
-    if done is None or done.isEmpty():
-        _land_new(spark, registrations, raw, lake, registry, run_time, run_id, failing or {}, every_type, report)
-    per_source = spark.read.schema(RUN_REPORT).parquet(report)
-
-    # Cursors move last, and only for sources that succeeded.
-    read_ok = per_source.where((F.col("status") == "ok") & F.col("newest").isNotNull()) \
-        .select("source_id", F.col("newest").alias("ingested_at"))
-    save_watermarks(spark, lake, ops.advance_watermarks(read_ok, load_watermarks(spark, lake)))
-    return IngestRun(run_id, per_source.drop("newest", "cursor"), ops.run_summary(per_source),
-                     per_source.select("source_id", "cursor"))
-
-
-def _land_new(spark: SparkSession, registrations: DataFrame, raw: DataFrame, lake: Lake, registry: SchemaRegistry | None,
-              run_time: dt.datetime, run_id: str, fail_map: dict[str, str], every_type: bool, report: str) -> None:
-    """Land and dead-letter what is new, then write the run's report with each source's next cursor."""
-    sources = current_sources(registrations).withColumn(
-        "supported", F.lit(every_type) | F.coalesce(F.col("source_type").isin(*ops.SUPPORTED_TYPES), F.lit(False)))
-    cursors = load_watermarks(spark, lake)
-    # Schema and cursor of each readable source meet in one small table, so
-    # the raw records take part in a single join.
-    plan = (sources.where("supported").select("source_id", "schema_name")
-            .join(cursors.select("source_id", F.col("last_processed").alias("_old")), "source_id", "left"))
-    new = (raw.join(plan, "source_id", "inner")
-           .where(F.col("_old").isNull() | (F.col("ingested_at") > F.col("_old"))))
-    batch_id = F.md5(F.concat_ws("|", F.col("source_id"),
-                                 F.coalesce(F.col("_old").cast("string"), F.lit("first"))))
-    checked = ops.check(new, registry).withColumn("batch_id", batch_id)
-    fail_expr = F.create_map(*[x for k, v in fail_map.items() for x in (F.lit(k), F.lit(v))]) \
-        if fail_map else F.create_map().cast("map<string,string>")
-    staged_path = lake.staging(run_id)
-    (checked.select(*BRONZE_COLUMNS, "batch_id", "is_valid", "failed_keys", F.col("_old").alias("since"),
-                    fail_expr[F.col("source_id")].alias("failure"))
-     .write.mode("overwrite").parquet(staged_path))
-    staged = spark.read.parquet(staged_path)
-
-    land = staged.where(F.col("is_valid") & F.col("failure").isNull())
-    write_bronze(land, lake, F.col("since"))
-    rejected = staged.where(~F.col("is_valid") | F.col("failure").isNotNull())
-    error = F.when(F.col("is_valid"), F.col("failure")).otherwise(ops.error_text(F.col("failed_keys")))
-    # Dead letters go to the partition of their own batch.
-    entries = dlq.to_dead_letters(
-        rejected.select(*BRONZE_COLUMNS, "batch_id", error.alias("_error")),
-        F.col("_error"), run_time, keep=("batch_id",))
-    write_dead_letters(entries, F.col("batch_id"), lake)
-
-    counts = staged.groupBy("source_id").agg(
-        F.count_if(F.col("is_valid") & F.col("failure").isNull()).alias("_ok"),
-        F.count_if(~F.col("is_valid") | F.col("failure").isNotNull()).alias("_bad"),
-        F.max("failure").alias("_failure"),
-        F.max("ingested_at").alias("_newest"))
-    ok = F.col("supported") & F.col("_failure").isNull()
-    per_source = (sources.select("source_id", "supported").join(counts, "source_id", "left")
-                  .join(cursors.select("source_id", "last_processed"), "source_id", "left")
-                  .select("source_id",
-                          F.coalesce("_ok", F.lit(0)).cast("long").alias("records_read"),
-                          F.coalesce("_bad", F.lit(0)).cast("long").alias("errors"),
-                          F.when(ok, F.lit("ok")).otherwise(F.lit("failed")).alias("status"),
-                          F.col("_newest").alias("newest"),
-                          F.greatest("last_processed", F.when(ok, F.col("_newest"))).alias("cursor")))
-    # One row a source, in one file, so that a report is whole or missing.
-    per_source.repartition(1).write.mode("overwrite").parquet(report)
+    if isinstance(failing, dict):
+        failing = F.create_map(*[F.lit(x) for pair in failing.items() for x in pair])[F.col("source_id")] if failing else None
+    sources = run_sources(registrations, lake, every_type)
+    done = land_run(lake, "ingest", run_id, run_time or utc_now(), sources, after_cursor(raw, sources, "ingested_at"), registry, failing)
+    per_source = done.select("source_id", F.col("accepted").alias("records_read"), F.col("rejected").alias("errors"), "status")
+    return IngestRun(run_id, per_source, ops.run_summary(per_source), done.select("source_id", "cursor"))
 
 
 def scheduled_ingest(spark: SparkSession, tables_dir: str, run_times: list[dt.datetime] | None = None,
@@ -284,6 +218,27 @@ def scheduled_ingest(spark: SparkSession, tables_dir: str, run_times: list[dt.da
     return reduce(DataFrame.unionByName, reports)
 
 
+def recover_failed_runs(spark: SparkSession, tables_dir: str, run_times: list[dt.datetime] | None = None,
+                        failing_runs: Iterable[dt.datetime] = (dt.datetime(2027, 1, 1),), lake_root: str | None = None) -> DataFrame:
+    """Scheduled runs of which some fail after validation; what each run landed, dead-lettered and took back.
+
+    The run after a failed one reads the same rows again and withdraws their dead letters, so each row
+    stands in one place. ``open_letters`` are the source's dead letters that stand after the run.
+    """
+    lake = Lake(lake_root or new_run_dir(spark, "recover_failed_runs"))
+    registrations, raw = (load_table(spark, tables_dir, name) for name in ("source_registry", "raw_records"))
+    for at in run_times or YEARLY_RUNS:
+        failure = F.lit("run failed after validation: storage unavailable") if at in failing_runs else None
+        run_ingestion(spark, registrations, raw.where(F.col("ingested_at") < F.lit(at).cast("timestamp_ntz")), lake, run_time=at,
+                      failing=failure, run_id=f"scheduled_{at:%Y%m%d_%H%M%S}")
+    in_order = Window.partitionBy("source_id").orderBy("run_no")
+    failed = F.when(F.col("status") == "failed", F.col("rejected")).otherwise(0)
+    runs = read_ledger(spark, lake).where(F.col("source_type").isin(*ops.SUPPORTED_TYPES))
+    return runs.select("run_at", "source_id", F.col("accepted").alias("landed"), F.col("rejected").alias("dead_lettered"),
+                       F.lag(failed, 1, 0).over(in_order).cast("long").alias("withdrawn"),
+                       (F.sum(F.col("rejected") - failed).over(in_order) + failed).cast("long").alias("open_letters"))
+
+
 def ingest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One scheduled ingestion run into a fresh lake; per-source accepted and rejected counts."""
     lake = new_lake(spark, tables_dir, "ingest")
@@ -351,35 +306,36 @@ def dead_letter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replay_entries(spark: SparkSession, dead_letters: DataFrame, sources: DataFrame, lake: Lake,
-                   registry: SchemaRegistry | None = None) -> DataFrame:
-    """Revalidate pending entries, land those that pass, record them as replayed."""
-    replayed = read_if_exists(spark, lake.replayed)
-    runs_before = 0 if replayed is None else replayed.select("replay_run").distinct().count()
-    pending = dlq.pending_entries(dead_letters, replayed)
+                   registry: SchemaRegistry | None = None, replayed: Iterable[str] = ()) -> DataFrame:
+    """Revalidate entries and land those that now pass, each once in the life of the lake.
+
+    Skipped are the file names in ``replayed`` and those that an earlier replay landed. Bronze rows
+    keep the name of the entry they came from, so both are committed together. Of a lake's own dead letters,
+    give those of ``read_dead_letters(final=True)``: the next run reads the others again itself.
+    """
+    names = F.col("metadata")["replayed_from"].alias("filename")
+    done = read_bronze(spark, lake).where(F.col("batch_id").startswith("replay_")).select(names)
+    given = spark.createDataFrame([(name,) for name in replayed], "filename string")
+    pending = dlq.pending_entries(dead_letters, done.unionByName(given))
     checked = ops.validate(pending.withColumnRenamed("original_data", "data"), sources, registry)
-    run_id = layers.new_build_id()
-    staged_path = lake.staging(f"replay_{run_id}")
-    checked.select("filename", "source_id", "data", "failed_at", "is_valid", "failed_keys") \
-        .write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    landed = staged.where("is_valid").select(
-        "data", "source_id", F.col("failed_at").alias("ingested_at"),
-        F.create_map(F.lit("replayed_from"), F.col("filename")).alias("metadata"),
-        # A replay that stopped before its entries were recorded repeats them under the same batch.
-        F.concat(F.lit("replay_"), F.md5(F.concat_ws("|", F.lit(runs_before), "source_id"))).alias("batch_id"))
-    write_bronze(landed, lake)
-    staged.where("is_valid").select("filename", F.lit(run_id).alias("replay_run")) \
-        .write.mode("append").parquet(lake.replayed)
+    batch_id = f"replay_{layers.new_build_id()}"
+    staged = stage(checked.select("data", "source_id", F.col("failed_at").alias("ingested_at"), "filename", "is_valid", "failed_keys",
+                                  F.create_map(F.lit("replayed_from"), F.col("filename")).alias("metadata"),
+                                  F.lit(None).cast("string").alias("error")), batch_id, lake)
+    now = utc_now()
+    write_batch(staged.where("is_valid"), batch_id, now, lake)
+    landed = staged.where("is_valid").groupBy("source_id").agg(F.count(F.lit(1)).alias("accepted"))
+    commit(landed.select("source_id", "accepted", F.lit(0).alias("rejected"), F.lit("ok").alias("status")), lake, batch_id, now, "replay", batch_id)
     return staged.select("filename", "source_id", F.col("is_valid").alias("replayed"),
                          F.when(~F.col("is_valid"), F.col("failed_keys")).otherwise(
                              F.array().cast("array<string>")).alias("failed_keys"))
 
 
-def replay_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Retry every pending dead letter once and land those that now pass."""
-    lake = Lake(new_run_dir(spark, "replay"))
+def replay_dead_letters(spark: SparkSession, tables_dir: str, replayed: Iterable[str] = (), lake_root: str | None = None) -> DataFrame:
+    """Retry every dead letter that is pending and not among ``replayed``, and land those that now pass."""
+    lake = Lake(lake_root or new_run_dir(spark, "replay"))
     return replay_entries(spark, load_table(spark, tables_dir, "dead_letters"),
-                          current_source_list(spark, tables_dir), lake)
+                          current_source_list(spark, tables_dir), lake, replayed=replayed)
 
 
 # ---- batch metrics -------------------------------------------------------------------------
@@ -414,7 +370,7 @@ def csv_scan(spark: SparkSession, tables_dir: str, lake_root: str | None = None)
     out = lake_root or new_run_dir(spark, "csv_scan")
     rows.write.mode("overwrite").parquet(f"{out}/rows")
     rows = spark.read.parquet(f"{out}/rows")
-    now = _now()
+    now = utc_now()
     ragged = rows.where("malformed").select(
         F.col("raw_line").alias("original_data"), F.lit(None).cast("string").alias("source_id"),
         F.concat(F.lit("ragged CSV line "), F.col("line_no").cast("string"), F.lit(" of "),
@@ -448,49 +404,37 @@ def file_records(matched: DataFrame) -> DataFrame:
     js = files.json_scan(matched, keep=keep).select(
         *keep, "path", F.col("record").alias("data"), "malformed")
     cs = files.csv_scan(matched, keep=keep, with_record=True)
-    cs = cs.select(*keep, "path", F.col("record").alias("data"), "malformed")
+    cs = cs.select(*keep, "path", F.coalesce("record", "raw_line").alias("data"), "malformed")
     return js.unionByName(cs)
 
 
+def landable_files(matched: DataFrame) -> DataFrame:
+    """``file_records`` in the bronze envelope, stamped with their object's time and key."""
+    return file_records(matched).select(
+        F.coalesce("data", F.lit("")).alias("data"), "source_id", F.col("modified_at").alias("ingested_at"),
+        F.create_map(F.lit("key"), files.object_key(F.col("path"))).alias("metadata"),
+        F.when(F.col("malformed"), ops.error_text(F.array(F.lit("$")))).alias("fault"), F.concat(F.lit("object "), "path").alias("origin"))
+
+
 def land_files(spark: SparkSession, tables_dir: str, lake_root: str | None = None,
                registry: SchemaRegistry | None = None) -> DataFrame:
-    """File ingestion: per (source, object) accepted and rejected record counts."""
-    sources = current_source_list(spark, tables_dir)
-    matched = files.object_scan(load_table(spark, tables_dir, "object_files"), sources)
-    records = file_records(matched)
-    checked = ops.validate(records, sources, registry)
-    checked = checked.withColumn(
-        "is_valid", F.col("is_valid") & ~F.col("malformed")).withColumn(
-        "failed_keys", F.when(F.col("malformed"), F.array(F.lit("$"))).otherwise(F.col("failed_keys")))
+    """File ingestion: per (source, object) accepted and rejected record counts.
+
+    Every call reads all objects again, and what it lands takes the place of what the last one did.
+    """
     lake = Lake(lake_root or new_run_dir(spark, "land_files"))
-    run_id = layers.new_build_id()
-    now = _now()
-    staged_path = lake.staging(run_id)
-    checked.select("source_id", "path", "modified_at", "data", "is_valid", "failed_keys") \
-        .write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path).withColumn(
-        "batch_id", F.md5(F.concat_ws("|", "source_id", "path")))
-    accepted = staged.where("is_valid").select(
-        # An object's own time, so that landing it on another day replaces its rows.
-        "data", "source_id", F.col("modified_at").alias("ingested_at"),
-        F.create_map(F.lit("key"), files.object_key(F.col("path"))).alias("metadata"), "batch_id")
-    write_bronze(accepted, lake)
-    rejected = staged.where(~F.col("is_valid")).select(
-        F.coalesce("data", F.lit("")).alias("original_data"), "source_id",
-        F.concat(F.lit(f"object "), F.col("path"), F.lit(": "),
-                 ops.error_text(F.col("failed_keys"))).alias("error"),
-        F.lit(now).cast("timestamp_ntz").alias("failed_at"),
-        dlq.entry_filename(F.col("source_id"), F.lit(now).cast("timestamp_ntz"),
-                           F.md5(F.concat_ws("|", "path", "data"))).alias("filename"),
-        "batch_id")
-    write_dead_letters(rejected, F.col("batch_id"), lake)
-    counts = staged.groupBy("source_id", "path").agg(
-        F.count_if("is_valid").cast("long").alias("accepted"),
-        F.count_if(~F.col("is_valid")).cast("long").alias("rejected"))
-    objects = matched.select("source_id", "path")
-    return (objects.join(counts, ["source_id", "path"], "left")
-            .select("source_id", "path", F.coalesce("accepted", F.lit(0)).cast("long").alias("accepted"),
-                    F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected")))
+    sources = run_sources(load_table(spark, tables_dir, "source_registry"), lake).where("source_type = 's3'")
+    matched = files.object_scan(load_table(spark, tables_dir, "object_files"), sources)
+    done = land_run(lake, "land_files", layers.new_build_id(), utc_now(), sources, landable_files(matched), registry, full=True)
+    batch = done.select("batch_id").first()
+    objects = matched.select("source_id", "path", files.object_key(F.col("path")).alias("key"))
+    if batch is None:
+        return objects.select("source_id", "path", F.lit(0).cast("long").alias("accepted"), F.lit(0).cast("long").alias("rejected"))
+    counts = spark.read.parquet(lake.staging(batch.batch_id)).groupBy("source_id", F.col("metadata")["key"].alias("key")).agg(
+        F.count_if(F.col("error").isNull()).alias("accepted"), F.count_if(F.col("error").isNotNull()).alias("rejected"))
+    return objects.join(counts, ["source_id", "key"], "left").select(
+        "source_id", "path", F.coalesce("accepted", F.lit(0)).cast("long").alias("accepted"),
+        F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"))
 
 
 # ---- REST and message sources ---------------------------------------------------------------
@@ -530,19 +474,17 @@ def custom_source(spark: SparkSession, tables_dir: str, lake_root: str | None =
     """Records of a user-defined source (line-delimited JSON objects), validated and landed."""
     from lakeline.sources.custom import JsonLinesObjects
     from lakeline.tables import table_path
-    now = _now()
+    now = utc_now()
     records = read_custom(spark, JsonLinesObjects, {
         "path": table_path(tables_dir, "object_files"), "source_id": "jsonl_objects",
         "ingested_at": now.isoformat()})
     lake = Lake(lake_root or new_run_dir(spark, "custom_source"))
-    checked = ops.validate(records, current_source_list(spark, tables_dir)).withColumn(
-        "batch_id", F.md5(F.concat_ws("|", F.col("source_id"), F.col("ingested_at").cast("string"))))
-    staged_path = lake.staging(layers.new_build_id())
-    checked.write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    write_bronze(staged.where("is_valid"), lake)
-    dl = dlq.to_dead_letters(staged.where(~F.col("is_valid")), ops.error_text(F.col("failed_keys")), now)
-    write_dead_letters(dl, F.col("batch_id"), lake)
+    checked = ops.validate(records, current_source_list(spark, tables_dir))
+    batch_id = layers.new_build_id()
+    staged = stage(checked.withColumn("error", F.when(~F.col("is_valid"), ops.error_text(F.col("failed_keys")))), batch_id, lake)
+    write_batch(staged, batch_id, now, lake)
+    counts = staged.groupBy("source_id").agg(F.count_if("is_valid").alias("accepted"), F.count_if(~F.col("is_valid")).alias("rejected"))
+    commit(counts.withColumn("status", F.lit("full")), lake, batch_id, now, "custom_source", batch_id)
     return staged.select(*BRONZE_COLUMNS, "is_valid", "failed_keys")
 
 
@@ -556,27 +498,15 @@ def database_load(spark: SparkSession, table: DataFrame, sources: DataFrame, wat
     Returns per source the rows loaded and the new cursor.
     """
     from lakeline.sources.jdbc import incremental_rows
-    db_sources = sources.where(F.col("source_type") == "sql_database").select("source_id")
-    loaded = incremental_rows(table.join(db_sources, "source_id", "left_semi"), watermarks, cursor_column)
-    batch = F.md5(F.concat_ws("|", F.col("source_id"),
-                              F.coalesce(F.col("last_processed").cast("string"), F.lit("first"))))
-    staged_path = lake.staging(layers.new_build_id())
-    (loaded.select("data", "source_id", F.col(cursor_column).alias("ingested_at"),
-                   F.create_map().cast("map<string,string>").alias("metadata"), batch.alias("batch_id"),
-                   F.col("last_processed").alias("since"))
-     .write.mode("overwrite").parquet(staged_path))
-    staged = spark.read.parquet(staged_path)
-    write_bronze(staged, lake, F.col("since"))
-    stats = staged.groupBy("source_id").agg(F.count(F.lit(1)).alias("loaded"),
-                                            F.max("ingested_at").alias("_newest"))
-    wm = watermarks.select("source_id", "last_processed", "watermark_key")
-    out = (db_sources.join(stats, "source_id", "left").join(wm, "source_id", "left")
-           .select("source_id", F.coalesce("loaded", F.lit(0)).cast("long").alias("loaded"),
-                   F.coalesce("_newest", "last_processed").alias("new_cursor"), "watermark_key"))
-    out_path = f"{lake.runs}/{layers.new_build_id()}/database_load"
-    out.write.mode("overwrite").parquet(out_path)
-    out = spark.read.parquet(out_path)
-    nxt = ops.advance_watermarks(out.where(F.col("loaded") > 0).select(
-        "source_id", F.col("new_cursor").alias("ingested_at")), watermarks, default_key=cursor_column)
-    save_watermarks(spark, lake, nxt.drop("rows_read"))
-    return out.select("source_id", "loaded", "new_cursor")
+    db_sources = sources.where(F.col("source_type") == "sql_database").select("source_id", "source_type")
+    loaded = incremental_rows(table.join(db_sources.select("source_id"), "source_id", "left_semi"), watermarks, cursor_column)
+    batch_id, now = layers.new_build_id(), utc_now()
+    staged = stage(loaded.select("data", "source_id", F.col(cursor_column).alias("ingested_at"),
+                                 F.create_map().cast("map<string,string>").alias("metadata"), F.lit(None).cast("string").alias("error")), batch_id, lake)
+    write_batch(staged, batch_id, now, lake)
+    stats = staged.groupBy("source_id").agg(F.count(F.lit(1)).alias("accepted"), F.max("ingested_at").alias("newest"))
+    out = (db_sources.join(stats, "source_id", "left").join(watermarks.select("source_id", "last_processed"), "source_id", "left")
+           .select("source_id", "source_type", F.coalesce("accepted", F.lit(0)).alias("accepted"), F.lit(0).alias("rejected"),
+                   F.greatest("newest", "last_processed").alias("cursor"), F.lit("ok").alias("status")))
+    return commit(out, lake, batch_id, now, "database_load", batch_id).select(
+        "source_id", F.col("accepted").alias("loaded"), F.col("cursor").alias("new_cursor"))

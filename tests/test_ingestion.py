@@ -10,6 +10,7 @@ from lakeline.functions import payload
 from lakeline.operators import ingest as ops
 from lakeline.operators.validation import SchemaError, SchemaRegistry
 from lakeline.plans import ingestion
+from lakeline.plans.lake import read_bronze, read_dead_letters
 from lakeline.sources import files, rest
 from lakeline.sources.kafka import decode_messages
 from lakeline.sources.registry import current_sources, merge_registrations, resolve_readers
@@ -180,10 +181,7 @@ def test_watermark_never_moves_back(spark):
 
 
 def bronze_count(spark, lake):
-    try:
-        return spark.read.parquet(lake.bronze).count()
-    except Exception:
-        return 0
+    return read_bronze(spark, lake).count()
 
 
 def test_second_run_lands_only_new_rows_and_rerun_is_idempotent(spark, sf001):
@@ -198,20 +196,27 @@ def test_second_run_lands_only_new_rows_and_rerun_is_idempotent(spark, sf001):
     assert bronze_count(spark, lake) == landed
 
 
-def test_rerun_after_stop_does_not_duplicate(spark, sf001):
-    # A run that wrote bronze but stopped before saving cursors is run again.
-    lake = ingestion.new_lake(spark, sf001, "test-rerun")
+def test_rerun_after_stop_does_not_duplicate(spark, sf001, monkeypatch):
+    # A run that wrote bronze and dead letters but stopped before it was committed is run again.
     regs = spark.read.parquet(f"{sf001}/source_registry.parquet")
     raw = spark.read.parquet(f"{sf001}/raw_records.parquet")
-    cursors = ingestion.load_watermarks(spark, lake).collect()
-    ingestion.run_ingestion(spark, regs, raw, lake)
-    landed = bronze_count(spark, lake)
-    dead = spark.read.parquet(lake.dead_letters).count()
-    ingestion.save_watermarks(spark, lake, spark.createDataFrame(
-        cursors, "source_id string, last_processed timestamp_ntz, watermark_key string"))
-    ingestion.run_ingestion(spark, regs, raw, lake)
-    assert bronze_count(spark, lake) == landed
-    assert spark.read.parquet(lake.dead_letters).count() == dead
+    whole, stopped = (ingestion.new_lake(spark, sf001, name) for name in ("test-whole", "test-stopped"))
+    ingestion.run_ingestion(spark, regs, raw, whole)
+
+    def stop(*args, **kwargs):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ingestion, "commit", stop)
+        with pytest.raises(InterruptedError):
+            ingestion.run_ingestion(spark, regs, raw, stopped, run_id="first")
+    assert spark.read.parquet(stopped.bronze).count() == bronze_count(spark, whole) > 0
+    assert bronze_count(spark, stopped) == read_dead_letters(spark, stopped).count() == 0
+    assert sorted(ingestion.load_watermarks(spark, stopped).collect()) == sorted(spark.read.parquet(f"{sf001}/watermarks.parquet").collect())
+    for _ in range(2):  # the second time, the run is done already
+        ingestion.run_ingestion(spark, regs, raw, stopped, run_id="first")
+        assert bronze_count(spark, stopped) == bronze_count(spark, whole)
+        assert read_dead_letters(spark, stopped).count() == read_dead_letters(spark, whole).count()
 
 
 def test_unsupported_source_fails_and_keeps_cursor(spark, odd):
@@ -229,6 +234,10 @@ def test_replay_skips_entries_already_replayed(spark, sf001):
     second = ingestion.replay_entries(spark, dl, sources, lake)
     assert second.where("replayed").count() == 0
     assert second.count() == first.count() - n_replayed
+    assert bronze_count(spark, lake) == n_replayed
+    given = [r.filename for r in first.limit(5).collect()]
+    third = ingestion.replay_entries(spark, dl, sources, ingestion.Lake(tempfile.mkdtemp(prefix="replay-")), replayed=given)
+    assert third.count() == first.count() - 5 and third.where(F.col("filename").isin(given)).count() == 0
 
 
 def test_dead_letter_read_is_ordered_and_distinct(spark, odd):
@@ -291,7 +300,7 @@ def test_rerun_after_new_rows_lands_nothing_twice(spark, tmp_path):
     for part in ("bronze", "dead_letters"):
         shutil.copytree(f"{lake.root}/{part}", f"{stopped.root}/{part}")
     ingestion.run_ingestion(spark, regs, raw(*first, (good, dt.datetime(2024, 1, 5))), stopped)
-    assert spark.read.parquet(stopped.bronze).count() == 2
+    assert bronze_count(spark, stopped) == 2
 
 
 def test_stream_of_a_folder_where_all_is_rejected(spark, tmp_path):
@@ -301,3 +310,59 @@ def test_stream_of_a_folder_where_all_is_rejected(spark, tmp_path):
     rows = [(None, b"[1]", "t", 0, i, dt.datetime(2024, 1, 1)) for i in range(4)]
     spark.createDataFrame(rows, SCHEMAS["kafka_messages"]).repartition(2).write.parquet(f"{folder}/kafka_messages.parquet")
     assert streams.stream_ingest(spark, folder, str(tmp_path / "out")).count() == 0
+
+
+REGISTRATIONS = "source_id string, source_type string, config string, schema_name string, registered_at timestamp_ntz"
+RAW = "data string, source_id string, ingested_at timestamp_ntz, metadata map<string,string>"
+
+
+def test_each_row_stands_in_one_place_after_a_failed_run(spark, tmp_path):
+    # Registrations and payloads made up for the test; three rejects are equal.
+    regs = spark.createDataFrame([(s, "rest_api", "{}", "s", dt.datetime(2024, 1, 1)) for s in "ab"], REGISTRATIONS)
+    registry = SchemaRegistry({"s": SCHEMA})
+    rows = [('{"id": 1}', s, dt.datetime(2025, 3, d), {}) for s in "ab" for d in (1, 2)] + [("{}", "a", dt.datetime(2025, 3, 1), {})] * 3
+    raw, lake = spark.createDataFrame(rows, RAW), ingestion.Lake(str(tmp_path / "lake"))
+    run = lambda **failing: ingestion.run_ingestion(spark, regs, raw, lake, registry, **failing)
+
+    for _ in range(2):  # a second failure takes the place of the first
+        run(failing={"a": "disk full"})
+        letters = read_dead_letters(spark, lake).collect()
+        assert sorted(r.error for r in letters) == ["disk full"] * 2 + ["property 'id' is missing or invalid"] * 3
+        assert bronze_count(spark, lake) == 2 and read_dead_letters(spark, lake, final=True).count() == 0
+    run()
+    letters = read_dead_letters(spark, lake, final=True)
+    assert bronze_count(spark, lake) == 4 and letters.select("filename").distinct().count() == read_dead_letters(spark, lake).count() == 3
+    assert read_bronze(spark, lake, dt.date(2025, 3, 1)).count() == 2  # a day of a first load is found
+    sources = current_sources(regs)
+    assert ingestion.replay_entries(spark, letters, sources, lake, registry).where("replayed").count() == 0
+    lenient = SchemaRegistry({"s": {"type": "object"}})
+    for landed in (3, 0):
+        assert ingestion.replay_entries(spark, letters, sources, lake, lenient).where("replayed").count() == landed
+    assert bronze_count(spark, lake) == 7
+    run()
+    assert bronze_count(spark, lake) == 7
+
+
+def test_recovered_runs_account_for_every_staged_row(spark, sf001):
+    runs = ingestion.recover_failed_runs(spark, sf001).collect()
+    plain = {(r.run_at, r.source_id): (r.records_read, r.errors) for r in ingestion.scheduled_ingest(spark, sf001).where("status = 'ok'").collect()}
+    staged = spark.read.parquet(f"{sf001}/raw_records.parquet").select("source_id", "ingested_at").collect()
+    landed = {}
+    for r in sorted(runs):
+        landed[r.source_id] = landed.get(r.source_id, 0) + r.landed
+        assert landed[r.source_id] + r.open_letters == sum(x.source_id == r.source_id and x.ingested_at < r.run_at for x in staged)
+        if r.run_at.year < 2027:
+            assert (r.landed, r.dead_lettered, r.withdrawn) == (*plain[r.run_at, r.source_id], 0)
+        if r.run_at.year == 2027:
+            assert r.landed == 0 and r.dead_lettered == sum(plain[r.run_at, r.source_id])
+        if r.run_at.year == 2028:
+            assert r.withdrawn == sum(plain[dt.datetime(2027, 1, 1), r.source_id])
+    assert set(plain) == {(r.run_at, r.source_id) for r in runs}
+
+
+def test_repeated_keys_count_once_in_a_plain_session(spark):
+    plain = spark.newSession()
+    plain.conf.unset(payload.REPEATED_KEYS)
+    spark.conf.unset(payload.REPEATED_KEYS)
+    got = keys_of(plain, ['{"id": "x", "id": 2}', '{"id": 2, "id": "x"}'])
+    assert got == {'{"id": "x", "id": 2}': [], '{"id": 2, "id": "x"}': ["id"]}

@@ -1,5 +1,6 @@
 """Models, feature store, row policies, reports and streaming restarts."""
 
+import csv
 import os
 import tempfile
 
@@ -107,7 +108,7 @@ def test_report_snapshot_is_csv_with_header(spark, sf001):
     assert len(written) == 1
     parts = [p for p in os.listdir(os.path.join(out, written[0])) if p.endswith(".csv")]
     with open(os.path.join(out, written[0], parts[0])) as fh:
-        assert fh.readline().strip() == "iso_year,iso_week,source_id,records,errors"
+        assert next(csv.reader(fh)) == ["iso_year", "iso_week", "source_id", "records", "errors"]
     assert rows.count() > 0
 
 
