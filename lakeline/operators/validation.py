@@ -69,7 +69,7 @@ class _Probe:
                 F.to_json(v).alias(f"{prefix}_json")]
 
 
-def _check_keywords(spec: dict) -> None:
+def check_keywords(spec: dict) -> None:
     unknown = set(spec) - _PROPERTY_KEYWORDS
     if unknown:
         raise SchemaError(f"unsupported keywords {sorted(unknown)}")
@@ -81,7 +81,7 @@ def _check_keywords(spec: dict) -> None:
             raise SchemaError(f"unknown types {bad}")
 
 
-def _property_fails(p: _Probe, spec: dict) -> Column:
+def value_fails(p: _Probe, spec: dict) -> Column:
     """True when a present property value breaks ``spec``."""
     kinds = _kind_checks(p.kind, p.num)
     fails = []
@@ -135,7 +135,7 @@ class CompiledSchema:
             if name in self.required:
                 cond = cond | ~present
             if name in self.properties:
-                cond = cond | (present & _property_fails(p, self.properties[name]))
+                cond = cond | (present & value_fails(p, self.properties[name]))
             labels.append(F.when(cond, F.lit(name)))
         arr = F.array(*labels) if labels else F.array().cast("array<string>")
         keys = F.filter(arr, lambda x: x.isNotNull())
@@ -158,7 +158,7 @@ def compile_schema(schema: dict) -> CompiledSchema:
         raise SchemaError("only object payloads can be validated")
     properties = dict(schema.get("properties", {}))
     for spec in properties.values():
-        _check_keywords(spec)
+        check_keywords(spec)
     additional = schema.get("additionalProperties", True)
     if not isinstance(additional, bool):
         raise SchemaError("additionalProperties must be true or false")

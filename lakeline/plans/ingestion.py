@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from lakeline.functions import payload
 from lakeline.operators import deadletter as dlq
 from lakeline.operators import ingest as ops
+from lakeline.operators import json_schema
 from lakeline.operators.validation import SchemaRegistry
 from lakeline.plans import layers
 from lakeline.plans.lake import (BRONZE_COLUMNS, Lake, commit, load_watermarks, read_bronze, read_ledger, save_watermarks, stage,
@@ -456,6 +457,18 @@ def rest_failed_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rest.unwrap_pages(load_table(spark, tables_dir, "rest_pages"), current_source_list(spark, tables_dir))[1]
 
 
+def validate_responses(spark: SparkSession, tables_dir: str, schema: dict | None = None) -> DataFrame:
+    """Whether each successful REST response meets a nested JSON Schema as a whole, and what is wrong where it doesn't.
+
+    The default schema takes a list of events, or an object that holds one under ``data``.
+    """
+    pages = load_table(spark, tables_dir, "rest_pages").where("status = 200")
+    parsed = pages.select("source_id", "request_url", "fetched_at", F.col("page").cast("int"), payload.parse("body").alias("_v"))
+    found = parsed.withColumn("_faults", json_schema.faults(F.col("_v"), schema or json_schema.EVENT_RESPONSE))
+    error = F.when(F.col("_v").isNull(), "body is not valid JSON").when(F.size("_faults") > 0, F.array_join("_faults", "; "))
+    return found.withColumn("error", error).select("source_id", "request_url", "fetched_at", "page", F.col("error").isNull().alias("is_valid"), "error")
+
+
 def kafka_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Message values decoded as UTF-8 JSON, with offset and partition metadata."""
     return decode_messages(load_table(spark, tables_dir, "kafka_messages")).drop("timestamp", "value")
