@@ -16,6 +16,12 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def accept_repeated_keys(session: SparkSession | None) -> None:
+    """Let the session parse objects that repeat a key. Streams need this before they start, as they copy settings."""
+    if session is not None and session.conf.get(REPEATED_KEYS) != "true":
+        session.conf.set(REPEATED_KEYS, "true")
+
+
 def parse(text: str | Column) -> Column:
     """VARIANT of a JSON document, NULL when the text is not valid JSON.
 
@@ -24,9 +30,7 @@ def parse(text: str | Column) -> Column:
     and as the value of an object: only one whole document fits both. Of a key that an
     object repeats, the last value counts; Spark decides this by a setting of the session.
     """
-    session = SparkSession.getActiveSession()
-    if session is not None and session.conf.get(REPEATED_KEYS) != "true":
-        session.conf.set(REPEATED_KEYS, "true")
+    accept_repeated_keys(SparkSession.getActiveSession())
     t = _col(text)
     in_array = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
     in_object = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}")))

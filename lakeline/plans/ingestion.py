@@ -427,15 +427,19 @@ def land_files(spark: SparkSession, tables_dir: str, lake_root: str | None = Non
     sources = run_sources(load_table(spark, tables_dir, "source_registry"), lake).where("source_type = 's3'")
     matched = files.object_scan(load_table(spark, tables_dir, "object_files"), sources)
     done = land_run(lake, "land_files", layers.new_build_id(), utc_now(), sources, landable_files(matched), registry, full=True)
+    return object_counts(matched, done, lake).drop("modified_at")
+
+
+def object_counts(matched: DataFrame, done: DataFrame, lake: Lake) -> DataFrame:
+    """Accepted and rejected records of each object of a run, from what the run staged; ``done`` are its ledger rows."""
+    objects = matched.select("source_id", "path", "modified_at", files.object_key(F.col("path")).alias("key"))
     batch = done.select("batch_id").first()
-    objects = matched.select("source_id", "path", files.object_key(F.col("path")).alias("key"))
-    if batch is None:
-        return objects.select("source_id", "path", F.lit(0).cast("long").alias("accepted"), F.lit(0).cast("long").alias("rejected"))
-    counts = spark.read.parquet(lake.staging(batch.batch_id)).groupBy("source_id", F.col("metadata")["key"].alias("key")).agg(
+    if batch is None:  # no source, so no object either
+        return objects.select("source_id", "path", "modified_at", *(F.lit(0).cast("long").alias(c) for c in ("accepted", "rejected")))
+    counts = matched.sparkSession.read.parquet(lake.staging(batch.batch_id)).groupBy("source_id", F.col("metadata")["key"].alias("key")).agg(
         F.count_if(F.col("error").isNull()).alias("accepted"), F.count_if(F.col("error").isNotNull()).alias("rejected"))
     return objects.join(counts, ["source_id", "key"], "left").select(
-        "source_id", "path", F.coalesce("accepted", F.lit(0)).cast("long").alias("accepted"),
-        F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"))
+        "source_id", "path", "modified_at", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("accepted", "rejected")))
 
 
 # ---- REST and message sources ---------------------------------------------------------------

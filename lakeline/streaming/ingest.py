@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakeline.functions.payload import accept_repeated_keys
 from lakeline.operators import deadletter as dlq
 from lakeline.operators import ingest as ops
 from lakeline.operators.validation import SchemaRegistry, default_registry
@@ -63,6 +64,7 @@ def start_topic_ingest(messages: DataFrame, bronze_path: str, dead_letter_path:
                        available_now: bool = False, schema_name: str = "event_v1",
                        registry: SchemaRegistry | None = None) -> StreamingQuery:
     """Start landing a streaming DataFrame shaped like a Kafka source."""
+    accept_repeated_keys(messages.sparkSession)
     writer = (messages.writeStream
               .foreachBatch(lambda df, epoch: land_batch(df, epoch, bronze_path, dead_letter_path,
                                                          schema_name, registry))
