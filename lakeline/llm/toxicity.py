@@ -40,7 +40,8 @@ SECOND_PERSON = frozenset("""
 DISGUISE = str.maketrans("013457@$!|*", "oieastasiii")
 
 WORD = re.compile(r"[^\W\d_]+")
-DISGUISED = re.compile(r"[^\W\d_]+(?:[0134570@$!|*]+[^\W\d_]+)+")
+# Starts at a word's first letter only and gives nothing back, so that long runs of letters are read once.
+DISGUISED = re.compile(r"(?<![^\W\d_])[^\W\d_]++(?:[0134570@$!|*]++[^\W\d_]++)+")
 CAPITALS = bytes(range(65, 91))
 SIGNS = b"!\"#$%&'()*+,-./:;<=>?@[]^_`{|}~"
 INSULT, LEARNED, PERSON = 1, 2, 3
