@@ -11,6 +11,7 @@ import hashlib
 import json
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from lakeline.llm.pieces import PieceEncoder, text_batches
 # The split pattern of byte-level BPE vocabularies: contractions, letters, digits, other signs, white space.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 NO_RANK = np.int64(1) << 40
+LONG = 1_000  # bytes from which a word is merged by itself
 
 
 def byte_letters() -> dict[str, int]:
@@ -49,6 +51,7 @@ class BytePairs:
         keys = left * self.width + right
         order = np.argsort(keys, kind="stable")
         self.keys, self.rank, self.merged = keys[order], order.astype(np.int64), merged
+        self.rank_of, self.merged_ids = dict(zip(self.keys.tolist(), self.rank.tolist())), merged.tolist()
         self.bytes_of = [b""] * self.width
         for token, i in vocab.items():
             self.bytes_of[i] = bytes(letters[c] for c in token)
@@ -61,11 +64,15 @@ class BytePairs:
         return np.where(self.keys[at] == key, self.rank[at], NO_RANK)
 
     def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all ``words`` (none empty) in one array, and the number of ids of each."""
+        """Ids of all ``words`` in one array, and the number of ids of each.
+
+        A very long word would need a round for nearly every pair, so it is merged by itself.
+        """
+        done = [(np.full(len(ids), i), ids) for i, w in enumerate(words) if len(w) > LONG for ids in [self._merge_long(w)]]
+        words = [w if len(w) <= LONG else b"" for w in words] if done else words
         lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
         symbols = self.of_byte[np.frombuffer(b"".join(words), dtype=np.uint8)]
         word = np.repeat(np.arange(len(words)), lengths)
-        done: list[tuple[np.ndarray, np.ndarray]] = []
         while len(symbols):
             rank = np.full(len(symbols), NO_RANK)
             inside = word[1:] == word[:-1]
@@ -92,6 +99,29 @@ class BytePairs:
         word, symbols = (np.concatenate([d[i] for d in done]) for i in (0, 1))
         return symbols[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(words))
 
+    def _merge_long(self, word: bytes) -> np.ndarray:
+        """Ids of one long word: its pairs wait in a heap, lowest rank and then leftmost first."""
+        symbols = self.of_byte[np.frombuffer(word, dtype=np.uint8)]
+        ranks = self._ranks(symbols[:-1], symbols[1:])
+        at = np.flatnonzero(ranks < NO_RANK)
+        heap = list(zip(ranks[at].tolist(), at.tolist()))
+        heapify(heap)
+        symbols, size = symbols.tolist(), len(symbols)
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        while heap:
+            rank, i = heappop(heap)
+            j = after[i]
+            if symbols[i] < 0 or j == size or self.rank_of.get(symbols[i] * self.width + symbols[j]) != rank:
+                continue  # one of the pair has been merged with another neighbour
+            symbols[i], symbols[j], after[i] = self.merged_ids[rank], -1, after[j]
+            if after[i] < size:
+                before[after[i]] = i
+            for left, right in ((before[i], i), (i, after[i])):
+                if left >= 0 and right < size and (rank := self.rank_of.get(symbols[left] * self.width + symbols[right])) is not None:
+                    heappush(heap, (rank, left))
+        ids = np.array(symbols, dtype=np.int64)
+        return ids[ids >= 0]
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all ``texts`` in one array, and the number of ids of each."""
         seen: dict[str, int] = {}
