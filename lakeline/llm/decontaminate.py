@@ -5,7 +5,8 @@ on or leave: lists a few edits apart give sequences that agree in most places. A
 sampled places then meets for a document's window and an item with a known chance, and tables with
 walks of their own are added until the wanted recall is reached. Items are embedded from each of
 their words on, so an unedited stretch anywhere in a passage is enough. For each candidate, the
-edit distance of the item-sized window around it is computed exactly.
+edit distance of the item-sized window around it is computed exactly. Items too short for any edit
+are looked up word by word instead.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -24,9 +26,14 @@ from lakeline.llm.pieces import text_batches, words
 
 STEPS = 7  # steps of the walk from which places are sampled
 SAMPLED = 4
-TRIALS = 300
+TRIALS = 300  # copies of items of about one length on which the recall is measured
+LENGTHS = (8, 12, 20)  # where these lengths part
 CHUNK = 50_000
-LEAST_WORDS = 5
+
+
+def _mixed(key: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    key = (key ^ (codes.astype(np.uint64) + np.uint64(1))) * np.uint64(0x9E3779B97F4A7C15)
+    return key ^ (key >> np.uint64(29))
 
 
 @dataclass
@@ -42,54 +49,75 @@ class _Table:
         """The hashed places of the embedding of the words from each of ``starts`` on."""
         at, key = starts.copy(), np.zeros(len(starts), dtype=np.uint64)
         for step, factor in enumerate(self.factors[:self.places[-1] + 1]):
-            code = codes[at].astype(np.uint64) + np.uint64(1)
+            code = codes[at]
             if step in self.places:
-                key = (key ^ code) * np.uint64(0x9E3779B97F4A7C15)
-                key ^= key >> np.uint64(29)
-            at += ((code * factor) >> np.uint64(40)).astype(np.int64) & 1
+                key = _mixed(key, code)
+            at += (((code.astype(np.uint64) + np.uint64(1)) * factor) >> np.uint64(40)).astype(np.int64) & 1
         return key
 
+    def fill(self, codes: np.ndarray, places: np.ndarray) -> None:
+        keys = self.key(codes, places)
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.owner = keys[order], places[order]
 
-class PassageFinder:
-    """Finds passages within ``1 - similarity`` edits a word of one of ``items`` (id, text).
 
-    Items of fewer than LEAST_WORDS words are left out: they stand in texts that never saw a benchmark.
-    """
+class _WholeItems(_Table):
+    """Finds items of one length that allow no edit by all their words."""
+
+    def key(self, codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        key = np.zeros(len(starts), dtype=np.uint64)
+        for place in self.places:
+            key = _mixed(key, codes[starts + place])
+        return key
 
-    def __init__(self, items: list[tuple[int, str]], similarity: float = 0.8, recall: float = 0.99, seed: int = 7) -> None:
+
+class PassageFinder:
+    """Finds passages within ``1 - similarity`` edits a word of one of ``items`` (id, text) of ``least_words`` or more."""
+
+    def __init__(self, items: list[tuple[int, str]], similarity: float = 0.8, recall: float = 0.99,
+                 least_words: int = 1, seed: int = 7) -> None:
         random = np.random.default_rng(seed)
         self.vocabulary: dict[bytes, int] = {}
         coded = [(i, [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words(t or "")]) for i, t in items]
-        coded = [(i, c) for i, c in coded if len(c) >= LEAST_WORDS]
+        coded = [(i, c) for i, c in coded if len(c) >= least_words]
         self.ids = [i for i, _ in coded]
         self.size = np.array([len(c) for _, c in coded], dtype=np.int64)
         self.allowed = np.floor((1 - similarity) * self.size + 1e-9).astype(np.int64)
         self.longest = int(max(self.size, default=0))
         self.codes = np.array([c + [0] * (self.longest + STEPS - len(c)) for _, c in coded], dtype=np.int64)
         self.tables: list[_Table] = []
-        if coded:
-            self._add_tables(recall, random)
-
-    def _add_tables(self, recall: float, random: np.random.Generator) -> None:
-        """Add tables until, of copies with the most edits allowed, the share ``recall`` meets its item."""
+        edited = np.flatnonzero(self.allowed)
+        length = np.searchsorted(LENGTHS, self.size[edited], side="right")
+        if len(edited):
+            self._add_tables([edited[length == n] for n in np.unique(length)], recall, random)
+        for size in np.unique(self.size[self.allowed == 0]):
+            whole = _WholeItems(np.empty(0), np.arange(size))
+            whole.fill(self.codes.ravel(), np.flatnonzero((self.allowed == 0) & (self.size == size)) * self.codes.shape[1])
+            self.tables.append(whole)
+
+    def _add_tables(self, lengths: list[np.ndarray], recall: float, random: np.random.Generator) -> None:
+        """Add tables until, of copies with the most edits allowed, the share ``recall`` meets its item in each of ``lengths``.
+
+        Other words of the items stand behind each copy, as a document goes on behind a passage.
+        """
         width = self.codes.shape[1]
-        place = np.flatnonzero(self.codes.ravel())
-        tried = random.integers(len(self.codes), size=TRIALS)
-        copies = np.zeros((TRIALS, width + int(self.allowed.max()) + STEPS), dtype=np.int64)
+        place = np.flatnonzero(self.codes.ravel() * np.repeat(self.allowed > 0, width))
+        tried = np.concatenate([random.choice(items, TRIALS) for items in lengths])
+        copies = random.choice(self.codes.ravel()[place], (len(tried), width + int(self.allowed.max()) + STEPS))
+        own = np.zeros(copies.shape, dtype=bool)
         for row, item in enumerate(tried):
             copy = self.codes[item, :self.size[item]].tolist()
             for _ in range(self.allowed[item]):
                 at, kind = int(random.integers(len(copy))), random.integers(3)  # replace, delete or insert a word
                 copy[at:at + (kind != 2)] = [] if kind == 1 else [0]
             copies[row, :len(copy)] = copy
-        starts = np.flatnonzero(copies.ravel())
-        met = np.zeros(TRIALS, dtype=bool)
-        while met.mean() < recall:
+            own[row, :len(copy)] = np.array(copy) > 0
+        starts = np.flatnonzero(own.ravel())
+        met = np.zeros(len(tried), dtype=bool)
+        while met.reshape(-1, TRIALS).mean(axis=1).min() < recall:
             table = _Table(random.integers(1, 1 << 62, size=STEPS, dtype=np.uint64) | np.uint64(1),
                            np.sort(np.append(random.choice(np.arange(1, STEPS), SAMPLED - 1, replace=False), 0)))
-            keys = table.key(self.codes.ravel(), place)
-            order = np.argsort(keys, kind="stable")
-            table.keys, table.owner = keys[order], place[order]
+            table.fill(self.codes.ravel(), place)
             self.tables.append(table)
             which, at = self._meet(table, copies.ravel(), starts)
             row = starts[which] // copies.shape[1]
@@ -154,13 +182,13 @@ def _edits(items: np.ndarray, texts: np.ndarray) -> np.ndarray:
     return row.min(axis=1)
 
 
-def _finders(benchmark: DataFrame, similarity: float, recall: float, most_items: int) -> Iterator[PassageFinder]:
+def _finders(benchmark: DataFrame, similarity: float, recall: float, most_items: int, least_words: int = 1) -> Iterator[PassageFinder]:
     """Finders for at most about ``most_items`` items each, so that what is sent to tasks stays bounded."""
     items = benchmark.select("item_id", "text").filter("item_id is not null and text is not null").distinct()
     slices = max(1, math.ceil(items.count() / most_items))
     for i in range(slices):
         own = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == i).orderBy("item_id", "text").collect()
-        yield PassageFinder([tuple(r) for r in own], similarity, recall)
+        yield PassageFinder([tuple(r) for r in own], similarity, recall, least_words)
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, recall: float = 0.99,
@@ -170,8 +198,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8
     ``benchmark`` has ``item_id`` and ``text``. Returns ``doc_id``, ``item_id``, ``first_word`` (about
     where it starts, from 0), ``edits`` (words inserted, deleted or replaced) and ``similarity``
     (1 - edits / words of the item), at least ``similarity``. Words are compared without ASCII signs
-    and capitals. Null and empty texts hold nothing; items without id or text, or of fewer than five
-    words, are left out. A larger benchmark is searched in slices of ``most_items``, each in a pass
+    and capitals. Null and empty texts hold nothing; items without id, text or
+    words are left out. Items too short for an edit (of fewer than five words by default) are found word by word. A larger benchmark is searched in slices of ``most_items``, each in a pass
     of its own. Other columns are ignored; repeated rows of ``docs`` are reported each.
     """
     def search(finder: PassageFinder) -> DataFrame:
@@ -191,18 +219,17 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8
         kind = docs.schema["doc_id"].dataType.simpleString()
         return docs.select("doc_id", "text").mapInArrow(work, f"doc_id {kind}, item_id long, first_word long, edits long, similarity double")
 
-    first, *others = _finders(benchmark, similarity, recall, most_items)
-    found = search(first)
-    for finder in others:
-        found = found.unionByName(search(finder))
-    return found
+    return reduce(DataFrame.unionByName, map(search, _finders(benchmark, similarity, recall, most_items)))
 
 
 def without_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, recall: float = 0.99,
-                     most_items: int = 20_000) -> DataFrame:
-    """The rows of ``docs``, all columns, that hold no passage of a benchmark item (see ``find_passages``)."""
+                     most_items: int = 20_000, least_words: int = 5) -> DataFrame:
+    """The rows of ``docs``, all columns, that hold no passage of a benchmark item (see ``find_passages``).
+
+    Items of fewer than ``least_words`` words don't count, as they stand in texts that never saw a benchmark.
+    """
     place = docs.columns.index("text")
-    for finder in _finders(benchmark, similarity, recall, most_items):
+    for finder in _finders(benchmark, similarity, recall, most_items, least_words):
         sent = docs.sparkSession.sparkContext.broadcast(finder)
 
         def work(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
