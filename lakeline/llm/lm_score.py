@@ -115,7 +115,7 @@ def score_documents(docs: DataFrame, order: int = 3) -> DataFrame:
                     [pa.array(np.full(len(cuts), batch_id)), pa.array(bucket[cuts]), pa.array(packed, pa.binary()),
                      pa.array(nothing, pa.list_(batch.column("doc_id").type)), pa.array(nothing, longs), pa.array(nothing, longs)], names)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([batch_id]), pa.array([batch_id % (1 << bits)]), pa.array([pack(words)], pa.binary()),
+                    [pa.array([batch_id]), pa.array([xxhash.xxh64_intdigest(str(batch_id)) % (1 << bits)]), pa.array([pack(words)], pa.binary()),
                      pa.array([batch.column("doc_id").to_pylist()], pa.list_(batch.column("doc_id").type)),
                      pa.array([lengths.astype(np.int64)], longs), pa.array([hashes.view(np.int64)], longs)], names)
                 batch_id += 1
