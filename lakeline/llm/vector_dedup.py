@@ -6,7 +6,8 @@ neighbours of neighbours are tried until nothing new is linked. Only neighbours
 wanted angle are kept, as no farther one can lead from a link to a link. A row whose list is full of links
 goes on looking for neighbours outside its group, so that dense groups joined by few links are joined.
 At the end lists are enlarged to all vectors that the links reach, compared in blocks, so that every link
-of a group counts. An audit against brute force on sample rows decides whether more orders are needed.
+of a group counts. Copies planted at the largest linked angle from sample rows tell how many links the
+random orders find, and whether more are needed; they are taken out before the graph is refined.
 """
 
 from __future__ import annotations
@@ -132,51 +133,44 @@ def _grouped(classes: DataFrame, graph: DataFrame, link: float) -> DataFrame:
             .withColumn("component", F.coalesce("component", "key")).checkpoint())
 
 
-def _found_shares(grouped: DataFrame, sample: pa.Table, link: float) -> tuple[int, float]:
-    """How many sample rows have links, by brute force, and the sum over these of the share of links within their group."""
-    sizes = sample.column("size").to_numpy()
-    asked = {int(s): (same.column("key").to_numpy(), same.column("component").to_numpy(), _units(same.column("vector")))
-             for s in np.unique(sizes) for same in [sample.filter(pa.array(sizes == s))]}
-
+def _planted(classes: DataFrame, link: float, rows: int) -> DataFrame:
+    """Copies of ``rows`` vectors, turned in random directions until they are barely linked; ``of`` is the key of the original."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = {size: np.zeros((2, len(key)), dtype=np.int64) for size, (key, _, _) in asked.items()}
         for batch in batches:
-            own = batch.column("size").to_numpy()
-            for size in np.unique(own):
-                same = batch.filter(pa.array(own == size))
-                if int(size) in asked:
-                    key, component, units = asked[int(size)]
-                    linked = (_units(same.column("vector")) @ units.T >= link) & (same.column("key").to_numpy()[:, None] != key)
-                    counts[int(size)] += [linked.sum(axis=0), (linked & (same.column("component").to_numpy()[:, None] == component)).sum(axis=0)]
-        for size, (links, found) in counts.items():
-            yield pa.RecordBatch.from_pydict({"key": asked[size][0], "links": links, "found": found})
-
-    rows = (grouped.select("key", "component", "size", "vector").mapInArrow(work, "key long, links long, found long")
-            .groupBy("key").agg(F.sum("links").alias("links"), F.sum("found").alias("found")).filter("links > 0"))
-    total = rows.agg(F.count("*"), F.sum(F.col("found") / F.col("links"))).first()
-    return total[0], total[1] or 0.0
-
-
-def _recall(grouped: DataFrame, link: float, rows: int, enough: int = 200) -> float:
-    """Mean share of a row's links that lie within its group: over sample rows, or over those outside large groups if lower.
-
-    Outside groups of over a hundredth of all rows, ever more rows are drawn until ``enough`` with links are judged or none is left.
+            sizes = batch.column("size").to_numpy()
+            for size in np.unique(sizes):
+                same = batch.filter(pa.array(sizes == size))
+                units = _units(same.column("vector"))
+                turn = np.random.default_rng(len(units)).normal(size=units.shape)
+                turn -= (turn * units).sum(axis=1, keepdims=True) * units
+                angle = math.acos(link) * 0.999 if size > 1 else 0.0
+                copies = math.cos(angle) * units + math.sin(angle) * turn / np.maximum(np.linalg.norm(turn, axis=1, keepdims=True), 1e-300)
+                yield pa.RecordBatch.from_pydict({"key": same.column("copy"), "size": same.column("size"), "vector": pa.array(list(copies)), "of": same.column("key")})
+
+    drawn = classes.select("key", "size", "vector", F.xxhash64("key", F.lit("copy")).alias("copy")).orderBy("copy").limit(rows)
+    return drawn.mapInArrow(work, "key long, size int, vector array<double>, of long")
+
+
+def _recall(graph: DataFrame, planted: DataFrame, link: float, most: int) -> float:
+    """Share of the planted copies that have their original among their neighbours.
+
+    Copies with ``most`` links or more don't count: large groups are easy to find, and would hide what small ones miss.
     """
-    large = grouped.groupBy("component").count().filter(F.col("count") > grouped.count() / 100).select("component")
-    shares = []
-    for pool, wanted in ((grouped, 1), (grouped.join(large, "component", "left_anti"), enough)):
-        drawn, linked, found, more = 0, 0, 0.0, rows
-        while linked < wanted:
-            sample = (pool.select("key", "component", "size", "vector").orderBy(F.xxhash64("key", F.lit("audit")), "key")
-                      .offset(drawn).limit(more).toArrow())
-            if sample.num_rows:
-                judged = _found_shares(grouped, sample, link)
-                linked, found = linked + judged[0], found + judged[1]
-            drawn += sample.num_rows
-            if sample.num_rows < more:
-                break
-        shares.append(found / linked if linked else 1.0)
-    return min(shares)
+    near = graph.filter(F.col("cosine") >= link).select(F.col("a").alias("key"), "b")
+    found = (planted.select("key", "of").join(near, "key", "left").groupBy("key")
+             .agg(F.count("b").alias("links"), F.coalesce(F.max((F.col("b") == F.col("of")).cast("int")), F.lit(0)).alias("found")))
+    share = found.filter(F.col("links") < most).agg(F.avg("found")).first()[0]
+    return 1.0 if share is None else share
+
+
+def _refined(classes: DataFrame, graph: DataFrame, least: float, link: float, most: int) -> DataFrame:
+    """``classes`` with their groups, after neighbours of neighbours were added to ``graph`` until they brought no new link."""
+    while True:
+        grouped = _grouped(classes, graph, link)
+        more = _further(graph, grouped, least, link, most).checkpoint()
+        if more.filter(F.col("cosine") >= link).isEmpty():
+            return grouped
+        graph = graph.unionByName(more).checkpoint()
 
 
 def _link_counts(grouped: DataFrame, link: float) -> DataFrame:
@@ -213,8 +207,8 @@ def near_duplicates(vectors: DataFrame, least_cosine: float = 0.95, neighbours:
     hold null or non-finite numbers, link with nothing, as do vectors of different lengths. Repeated ids
     are rows of their own. Other columns are ignored.
 
-    While sample rows, drawn ``audit_rows`` at a time, have on average less than ``recall`` of their links
-    within their group, ``orders`` more random orders are added.
+    While less than the share ``recall`` of copies planted beside ``audit_rows`` rows is found, ``orders`` more
+    random orders are added.
     """
     good = F.size("embedding").cast("int") > 0
     good &= F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
@@ -223,22 +217,18 @@ def near_duplicates(vectors: DataFrame, least_cosine: float = 0.95, neighbours:
     classes = (rows.filter("key is not null").groupBy("key").agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("low"))
                .withColumn("size", F.size("vector")).checkpoint())
     least = math.cos(min(math.pi, 2 * math.acos(least_cosine)))
+    planted = _planted(classes, least_cosine, audit_rows).checkpoint()
+    searched = classes.select("key", "size", "vector").unionByName(planted.drop("of"))
     graph, done = None, 0
-    while True:
+    while graph is None or _recall(graph, planted, least_cosine, neighbours) < recall:
         for seed in range(done, done + orders):
-            more = _first_neighbours(classes, seed, least, least_cosine, neighbours)
+            more = _first_neighbours(searched, seed, least, least_cosine, neighbours)
             graph = more if graph is None else graph.unionByName(more)
         done += orders
         graph = graph.groupBy("a", "b").agg(F.max("cosine").alias("cosine")).checkpoint()
-        grouped = _grouped(classes, graph, least_cosine)
-        while True:
-            more = _further(graph, grouped, least, least_cosine, neighbours).checkpoint()
-            if more.filter(F.col("cosine") >= least_cosine).isEmpty():
-                break
-            graph = graph.unionByName(more).checkpoint()
-            grouped = _grouped(classes, graph, least_cosine)
-        if _recall(grouped, least_cosine, audit_rows) >= recall:
-            break
+    for end in ("a", "b"):
+        graph = graph.join(planted.select(F.col("key").alias(end)), end, "left_anti").select("a", "b", "cosine")
+    grouped = _refined(classes, graph.checkpoint(), least, least_cosine, neighbours)
     names = grouped.groupBy("component").agg(F.min("low").alias("component_id"))
     found = (grouped.select("key", "copies", "component").join(names, "component").join(_link_counts(grouped, least_cosine), "key", "left")
              .select("key", "component_id", (F.coalesce("links", "copies") - 1).alias("n_links")))

@@ -3,6 +3,7 @@
 import numpy as np
 
 from lakeline.llm import preference, vector_dedup
+from lakeline.llm.components import connected_components
 
 
 def test_vector_groups_equal_brute_force(spark):
@@ -44,9 +45,25 @@ def test_dense_groups_joined_by_few_links_are_one(spark):
 def test_audit_notices_missed_small_groups_beside_a_large_one(spark):
     rng = np.random.default_rng(2)
     ends = np.repeat(rng.normal(size=(101, 16)), [600] + [2] * 100, axis=0) + rng.normal(size=(800, 16)) * 0.001
-    rows = [(i, 0 if i < 600 else i, 16, v.tolist()) for i, v in enumerate(ends)]  # no pair was found
-    grouped = spark.createDataFrame(rows, "key long, component long, size int, vector array<double>")
-    assert vector_dedup._recall(grouped, 0.95, 1_000) < 0.9
+    classes = spark.createDataFrame([(i, 16, v.tolist()) for i, v in enumerate(ends)], "key long, size int, vector array<double>")
+    planted = vector_dedup._planted(classes, 0.95, 1_000)
+    copies = planted.collect()
+    units, turned = (m / np.linalg.norm(m, axis=1, keepdims=True) for m in (ends, np.array([r.vector for r in copies])))
+    cosine = turned @ units.T
+    assert len(copies) == 800 and all(0.95 <= row[r.of] < 0.951 for row, r in zip(cosine, copies))
+    linked = [(r.key, int(i), 0.95) for row, r in zip(cosine, copies) for i in np.flatnonzero(row >= 0.95)]
+    for found, low, high in ((linked, 1, 1), ([x for x in linked if x[1] < 600], 0, 0.1)):
+        graph = spark.createDataFrame(found, "a long, b long, cosine double")
+        assert low <= vector_dedup._recall(graph, planted, 0.95, 16) <= high
+
+
+def test_components_of_long_paths_and_stars(spark):
+    rng = np.random.default_rng(5)
+    path = rng.permutation(3_000)  # one long path, a star, and pairs
+    links = [*zip(path[:-1], path[1:]), *((5_000, 5_000 + i) for i in range(1, 2_000)), *((i + 1, i) for i in range(9_000, 9_400, 2)), (7_500, 7_500)]
+    table = spark.createDataFrame([(int(a), int(b)) for a, b in links] * 2 + [(None, 1)], "a long, b long").repartition(16)
+    got = {r.node: r.component for r in connected_components(table).collect()}
+    assert got == {i: 0 for i in range(3_000)} | {i: 5_000 for i in range(5_000, 7_000)} | {i: i - i % 2 for i in range(9_000, 9_400)}
 
 
 def test_preference_pairs_share_their_first_turns(spark):
