@@ -27,6 +27,13 @@ def file_sources(sources: DataFrame) -> DataFrame:
             .where(F.col("bucket").isNotNull()))
 
 
+def place() -> Column:
+    """The bucket, prefix and format that a source reads; null without a bucket."""
+    found = {name: F.get_json_object("config", f"$.{name}") for name in ("bucket", "prefix", "format")}
+    return F.when(found["bucket"].isNotNull(), F.to_json(F.struct(
+        found["bucket"].alias("bucket"), F.coalesce(found["prefix"], F.lit("")).alias("prefix"), F.coalesce(found["format"], F.lit("json")).alias("format"))))
+
+
 def object_scan(objects: DataFrame, sources: DataFrame) -> DataFrame:
     """(source_id, path) for objects under a source's bucket and prefix ending in '.format'.
 
