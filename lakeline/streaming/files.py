@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeline.functions.payload import accept_repeated_keys
 from lakeline.operators.validation import SchemaRegistry
-from lakeline.plans.ingestion import land_run, landable_files, object_counts, run_sources
+from lakeline.plans.ingestion import feeds, land_run, landable_files, object_counts, run_sources, with_feeds
 from lakeline.plans.lake import Lake, utc_now
 from lakeline.session import checkpoint_root
 from lakeline.sources import files
@@ -33,8 +33,8 @@ def object_stream(spark: SparkSession, folder: str, files_per_batch: int | None
 def land_objects(batch: DataFrame, epoch: int, registrations: DataFrame, lake: Lake, registry: SchemaRegistry | None = None) -> None:
     """Land the records of one micro-batch of objects, then write down the counts of each object."""
     run_id = f"epoch_{epoch:09d}"
-    sources = run_sources(registrations, lake).where("source_type = 's3'")
-    matched = files.object_scan(batch, sources)
+    sources = with_feeds(run_sources(registrations, lake).where("source_type = 's3'"), files.place())
+    matched = files.object_scan(batch, feeds(sources))
     done = land_run(lake, "stream_files", run_id, utc_now(), sources, landable_files(matched), registry)
     object_counts(matched, done, lake).write.mode("overwrite").parquet(f"{lake.root}/objects/{run_id}")
 
