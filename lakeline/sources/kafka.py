@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from lakeline.functions import payload
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """UTF-8 text of each value, whether it is JSON, and offset/partition metadata.
 
     Works on any DataFrame shaped like Spark's Kafka source (binary
     ``value``, ``topic``, ``partition``, ``offset``), batch or streaming.
+    ``keep`` names extra columns to carry.
     """
     raw = F.col("value").cast("string")
     text = F.when(F.col("value").isNotNull() & F.is_valid_utf8(raw), raw)
     meta = F.create_map(F.lit("offset"), F.col("offset").cast("string"),
                         F.lit("partition"), F.col("partition").cast("string"))
-    return messages.select("topic", "partition", "offset", text.alias("text"),
+    return messages.select(*keep, "topic", "partition", "offset", text.alias("text"),
                            payload.parse(text).isNotNull().alias("is_json"),
                            meta.alias("metadata"), "timestamp", "value")
 
