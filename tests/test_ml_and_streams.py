@@ -197,3 +197,9 @@ def test_quality_gate_holds_back_gold(spark, sf001):
             W.build_warehouse(spark, sf001, tempfile.mkdtemp(prefix="gate-"), strict=True)
     else:
         assert layers.current_build(spark, f"{root}/silver") == silver.build_id
+
+
+def test_tree_fits_bound_the_rows_of_a_task(spark, monkeypatch):
+    monkeypatch.setattr(tr, "ROWS_PER_TASK", 50)
+    sizes = tr.spread(spark.range(2_000).coalesce(1)).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 40 and max(r["count"] for r in sizes) <= 60
