@@ -1,11 +1,14 @@
 """Plan shape: no Python per row, no unpartitioned windows, no cross joins, pushdown."""
 
 import contextlib
+import datetime as dt
 import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from lakeline.operators import gold, monitoring
 from lakeline.plans import analytics, ingestion, ml, warehouse
 
 QUERIES = {
@@ -105,3 +108,16 @@ def test_newest_record_join_spreads_a_hot_source_by_time(spark, sf001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     exchanges = [ln for ln in plan.splitlines() if "hashpartitioning(" in ln]
     assert any("source_id" in ln and "ingested_at" in ln for ln in exchanges), exchanges
+
+
+def test_gaps_do_not_broadcast_every_day_of_every_source(spark):
+    plan = plan_text(monitoring.data_gaps(small_fact(spark), dt.date(2024, 12, 31)))
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def small_fact(spark):
+    sources = spark.range(3).select(F.col("id").alias("source_key"), F.col("id").cast("string").alias("source_id"))
+    daily = spark.range(3).select(
+        F.lit(dt.date(2024, 3, 1)).alias("date_key"), F.col("id").cast("string").alias("source_id"), F.lit(5).alias("total_records"),
+        F.lit(1).alias("total_errors"), F.lit(1.0).alias("avg_latency_p50"), F.lit(2.0).alias("avg_latency_p99"))
+    return gold.fct_daily_aggregates(sources, daily)
