@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from lakeline.operators import gold, monitoring
+from lakeline.operators import gold, metrics, monitoring
 from lakeline.plans import analytics, ingestion, ml, warehouse
 
 QUERIES = {
@@ -115,6 +115,11 @@ def test_gaps_do_not_broadcast_every_day_of_every_source(spark):
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
 
 
+def test_breaches_do_not_broadcast_every_day_of_every_source(spark):
+    plan = plan_text(metrics.sla_breaches(small_fact(spark)))
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def small_fact(spark):
     sources = spark.range(3).select(F.col("id").alias("source_key"), F.col("id").cast("string").alias("source_id"))
     daily = spark.range(3).select(
