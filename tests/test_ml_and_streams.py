@@ -203,3 +203,7 @@ def test_tree_fits_bound_the_rows_of_a_task(spark, monkeypatch):
     monkeypatch.setattr(tr, "ROWS_PER_TASK", 50)
     sizes = tr.spread(spark.range(2_000).coalesce(1)).groupBy(F.spark_partition_id()).count().collect()
     assert len(sizes) == 40 and max(r["count"] for r in sizes) <= 60
+
+
+def test_forest_fits_store_no_place_of_each_row_in_each_tree():
+    assert not tr.FOREST.estimator().getCacheNodeIds()
