@@ -28,7 +28,8 @@ STEPS = 7  # steps of the walk from which places are sampled
 SAMPLED = 4
 TRIALS = 300  # copies of items of about one length on which the recall is measured
 LENGTHS = (8, 12, 20)  # where these lengths part
-CHUNK = 50_000
+KEYS = 1_000_000  # words whose keys are looked up at once
+CHUNK = 5_000  # candidates whose windows are compared at once
 
 
 def _mixed(key: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -147,8 +148,8 @@ class PassageFinder:
         known, starts = np.concatenate([[0], np.cumsum(codes > 0)]), np.flatnonzero(codes)
         pairs = []
         for table in self.tables:
-            for i in range(0, len(starts), 20 * CHUNK):
-                which, place = self._meet(table, codes, starts[i:i + 20 * CHUNK])
+            for i in range(0, len(starts), KEYS):
+                which, place = self._meet(table, codes, starts[i:i + KEYS])
                 item, offset = np.divmod(place, width)
                 first = starts[i + which] - offset
                 size, edits = self.size[item], self.allowed[item]
@@ -162,7 +163,10 @@ class PassageFinder:
             for i in range(0, len(same), CHUNK):
                 start, which = first[same[i:i + CHUNK]], item[same[i:i + CHUNK]]
                 most = int(self.allowed[which[0]])
-                edits = _edits(self.codes[which, :n], codes[(start - most)[:, None] + np.arange(n + 2 * most)])
+                own, around = self.codes[which, :n], codes[(start - most)[:, None] + np.arange(n + 2 * most)]
+                near = _holding(own, around, most)
+                start, which = start[near], which[near]
+                edits = _edits(own[near], around[near])
                 for k in np.flatnonzero(edits <= most):
                     text = int(np.searchsorted(firsts, start[k] + n // 2, side="right")) - 1
                     found = (int(edits[k]), max(0, int(start[k]) - firsts[text]))
@@ -171,6 +175,17 @@ class PassageFinder:
         return [(text, which, start, edits) for (text, which), (edits, start) in sorted(best.items())]
 
 
+def _holding(items: np.ndarray, texts: np.ndarray, most: int) -> np.ndarray:
+    """Rows whose text has all but ``most`` of the item's words, in any order. Every other word takes an edit."""
+    rows, absent = np.arange(len(items)), np.zeros(len(items), dtype=np.int64)
+    for i in range(items.shape[1]):
+        absent += ~(texts == items[:, i:i + 1]).any(axis=1)
+        if absent.max(initial=0) > most:
+            kept = absent <= most
+            rows, absent, items, texts = rows[kept], absent[kept], items[kept], texts[kept]
+    return rows
+
+
 def _edits(items: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """Row by row, the least edits from an item to any stretch of a text. Code 0 equals no word."""
     step = np.arange(texts.shape[1] + 1, dtype=np.int32)
