@@ -12,6 +12,7 @@ import json
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ from lakeline.llm.pieces import PieceEncoder, text_batches
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 NO_RANK = np.int64(1) << 40
 LONG = 1_000  # bytes from which a word is merged by itself
+BATCH_BYTES = 1 << 20  # text that is encoded at once
+KNOWN = 300_000  # pieces that a worker remembers
 
 
 def byte_letters() -> dict[str, int]:
@@ -157,7 +160,7 @@ class BytePairs:
 def _encoder(spec: str) -> tuple[BytePairs, PieceEncoder]:
     """One vocabulary and its known pieces in each Python worker, shared by its tasks."""
     pairs = BytePairs(spec)
-    return pairs, PieceEncoder(pairs.encode)
+    return pairs, PieceEncoder(pairs.encode, KNOWN)
 
 
 def encode_decode(docs: DataFrame, tokenizer_file: str, keep: list[str] | None = None,
@@ -178,23 +181,25 @@ def encode_decode(docs: DataFrame, tokenizer_file: str, keep: list[str] | None =
     sent = docs.sparkSession.sparkContext.broadcast(spec)
     keep = [c for c in keep or [] if c not in ("doc_id", "text")]
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encoded(whole: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         pairs, encode = _encoder(sent.value)
-        for whole in batches:
-            for batch, texts in text_batches(whole):
-                ids, bounds = encode(texts)
-                ids = ids.astype("<u4")
-                own = [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-                decoded = [pairs.decode(x) for x in own]
-                out = {c: batch.column(c) for c in ["doc_id", *keep]}
-                if with_ids:
-                    out["ids"] = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.astype(np.int32)))
-                if with_text:
-                    out["decoded"] = pa.array(decoded, pa.string())
-                out["n_tokens"] = pa.array(np.diff(bounds), pa.int64())
-                out["ids_sha256"] = pa.array([hashlib.sha256(x).hexdigest() for x in own], pa.string())
-                out["decoded_sha256"] = pa.array([hashlib.sha256(x.encode()).hexdigest() for x in decoded], pa.string())
-                yield pa.RecordBatch.from_pydict(out)
+        for batch, texts in text_batches(whole, max_bytes=BATCH_BYTES):
+            ids, bounds = encode(texts)
+            ids = ids.astype("<u4")
+            own = [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+            decoded = [pairs.decode(x) for x in own]
+            out = {c: batch.column(c) for c in ["doc_id", *keep]}
+            if with_ids:
+                out["ids"] = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.astype(np.int32)))
+            if with_text:
+                out["decoded"] = pa.array(decoded, pa.string())
+            out["n_tokens"] = pa.array(np.diff(bounds), pa.int64())
+            out["ids_sha256"] = pa.array([hashlib.sha256(x).hexdigest() for x in own], pa.string())
+            out["decoded_sha256"] = pa.array([hashlib.sha256(x.encode()).hexdigest() for x in decoded], pa.string())
+            yield pa.RecordBatch.from_pydict(out)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return chain.from_iterable(map(encoded, batches))  # lets go of a batch before it takes the next
 
     kept = [f"{c} {docs.schema[c].dataType.simpleString()}" for c in ["doc_id", *keep]]
     schema = ", ".join([*kept, *(["ids array<int>"] if with_ids else []), *(["decoded string"] if with_text else []),
