@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
@@ -26,7 +26,7 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 NO_RANK = np.int64(1) << 40
 LONG = 1_000  # bytes from which a word is merged by itself
 BATCH_BYTES = 1 << 20  # text that is encoded at once
-KNOWN = 300_000  # pieces that a worker remembers
+KNOWN = 300_000  # pieces that a task remembers
 
 
 def byte_letters() -> dict[str, int]:
@@ -157,10 +157,9 @@ class BytePairs:
 
 
 @lru_cache(maxsize=1)
-def _encoder(spec: str) -> tuple[BytePairs, PieceEncoder]:
-    """One vocabulary and its known pieces in each Python worker, shared by its tasks."""
-    pairs = BytePairs(spec)
-    return pairs, PieceEncoder(pairs.encode, KNOWN)
+def _vocabulary(spec: str) -> BytePairs:
+    """One in each Python worker, shared by its tasks."""
+    return BytePairs(spec)
 
 
 def encode_decode(docs: DataFrame, tokenizer_file: str, keep: list[str] | None = None,
@@ -181,8 +180,7 @@ def encode_decode(docs: DataFrame, tokenizer_file: str, keep: list[str] | None =
     sent = docs.sparkSession.sparkContext.broadcast(spec)
     keep = [c for c in keep or [] if c not in ("doc_id", "text")]
 
-    def encoded(whole: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        pairs, encode = _encoder(sent.value)
+    def encoded(pairs: BytePairs, encode: PieceEncoder, whole: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_batches(whole, max_bytes=BATCH_BYTES):
             ids, bounds = encode(texts)
             ids = ids.astype("<u4")
@@ -199,7 +197,9 @@ def encode_decode(docs: DataFrame, tokenizer_file: str, keep: list[str] | None =
             yield pa.RecordBatch.from_pydict(out)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return chain.from_iterable(map(encoded, batches))  # lets go of a batch before it takes the next
+        pairs = _vocabulary(sent.value)
+        encode = PieceEncoder(pairs.encode, KNOWN)  # known pieces go with the task, as idle workers live on
+        return chain.from_iterable(map(partial(encoded, pairs, encode), batches))  # lets go of a batch before it takes the next
 
     kept = [f"{c} {docs.schema[c].dataType.simpleString()}" for c in ["doc_id", *keep]]
     schema = ", ".join([*kept, *(["ids array<int>"] if with_ids else []), *(["decoded string"] if with_text else []),
