@@ -8,8 +8,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from lakeline.functions import payload
 from lakeline.operators import gold, metrics, monitoring
 from lakeline.plans import analytics, ingestion, ml, warehouse
+from lakeline.plans.lake import Lake
+from lakeline.tables import load_table
 
 QUERIES = {
     "fct_daily_aggregates": lambda s, d: warehouse.load_gold(s, d).fct_daily_aggregates,
@@ -120,6 +123,22 @@ def test_breaches_do_not_broadcast_every_day_of_every_source(spark):
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
 
 
+def test_records_meet_a_short_source_list_without_a_shuffle(spark, sf001, tmp_path):
+    sources = ingestion.run_sources(load_table(spark, sf001, "source_registry"), Lake(str(tmp_path / "lake")))
+    plan = plan_text(ingestion.after_cursor(load_table(spark, sf001, "raw_records"), sources, "ingested_at"))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(" not in plan
+
+
+def test_a_text_field_parses_its_payload_once(spark):
+    # Payloads made up for the test, including broken JSON.
+    cases = {'{"k":"x"}': "x", '{"k":1}': "1", '{"k":null}': None, "{}": None, '[{"k":"x"}]': None, '"k"': None, '{"k":"x"} y': None}
+    rows = spark.createDataFrame([(c,) for c in cases], "data string")
+    found = rows.select("data", payload.field_text(payload.parse("data"), "k").alias("k"))
+    assert dict(found.collect()) == cases
+    parsed_once = plan_text(rows.select(payload.parse("data").alias("v"))).count("parseJson")
+    assert plan_text(found).count("parseJson") == parsed_once > 0
+
+
 def small_fact(spark):
     sources = spark.range(3).select(F.col("id").alias("source_key"), F.col("id").cast("string").alias("source_id"))
     daily = spark.range(3).select(
