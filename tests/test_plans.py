@@ -129,6 +129,20 @@ def test_records_meet_a_short_source_list_without_a_shuffle(spark, sf001, tmp_pa
     assert "BroadcastHashJoin" in plan and "hashpartitioning(" not in plan
 
 
+def test_a_run_reads_its_staged_records_once_to_count_them(spark, tmp_path):
+    # Records made up for the test: some with a position in a topic, some without, some with one that says nothing.
+    at = [dt.datetime(2024, 3, d) for d in range(1, 5)]
+    rows = [("t", None, at[0], ("x", 0, 7)), ("t", "bad", at[1], ("x", 0, 5)), ("t", None, at[2], ("x", 1, 2)), ("t", None, at[3], None),
+            ("n", "bad", at[0], (None, None, None)), ("f", None, at[1], None), ("f", None, at[1], None), (None, "bad", at[0], None)]
+    schema = f"source_id string, error string, ingested_at timestamp_ntz, position {ingestion.POSITION}"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/staged")
+    counts = ingestion.staged_counts(spark.read.parquet(f"{tmp_path}/staged"))
+    found = {r.source_id: (r.accepted, r.rejected, r.newest, r.offsets and [tuple(o) for o in r.offsets]) for r in counts.collect()}
+    assert found == {"t": (3, 1, at[3], [("x", 0, 5, 7, 1, 1), ("x", 1, 2, 2, 1, 0)]), "n": (0, 1, at[0], [(None, None, None, None, 0, 1)]),
+                     "f": (2, 0, at[1], None), None: (0, 1, at[0], None)}
+    assert len(re.findall(r"\(\d+\) Scan parquet", plan_text(counts))) == 1
+
+
 def test_a_text_field_parses_its_payload_once(spark):
     # Payloads made up for the test, including broken JSON.
     cases = {'{"k":"x"}': "x", '{"k":1}': "1", '{"k":null}': None, "{}": None, '[{"k":"x"}]': None, '"k"': None, '{"k":"x"} y': None}
