@@ -12,7 +12,7 @@ from lakeline.functions import payload
 from lakeline.operators import gold, metrics, monitoring
 from lakeline.plans import analytics, ingestion, ml, warehouse
 from lakeline.plans.lake import Lake
-from lakeline.tables import load_table
+from lakeline.tables import SCHEMAS, load_table
 
 QUERIES = {
     "fct_daily_aggregates": lambda s, d: warehouse.load_gold(s, d).fct_daily_aggregates,
@@ -153,6 +153,33 @@ def test_a_text_field_parses_its_payload_once(spark):
     assert plan_text(found).count("parseJson") == parsed_once > 0
 
 
+def test_the_record_filter_and_validation_share_parsed_payloads(spark, tmp_path):
+    # Sources and payloads made up for the test, including broken JSON and a payload that is missing.
+    day = dt.datetime(2024, 3, 1)
+    payloads = ['{"id": 1, "status": "closed"}', '{"status": "closed"}', '{"id": 1, "status": "new"}', '{"status": "new"}', '["closed"]', "{", None]
+    raw = [(p, s, day, {}) for s in ("a", "unknown", None) for p in payloads] + [(payloads[0], "a", day, {})]
+    spark.createDataFrame(raw, SCHEMAS["raw_records"]).write.parquet(f"{tmp_path}/raw_records.parquet")
+    regs = [("a", "s3", "{}", schema, day + dt.timedelta(days=n)) for n, schema in enumerate(("order_v1", "metric_v2"))]
+    spark.createDataFrame(regs, SCHEMAS["source_registry"]).write.parquet(f"{tmp_path}/source_registry.parquet")
+    counts = lambda *predicate: {r.source_id: tuple(r)[1:] for r in ingestion.record_filter(spark, str(tmp_path), *predicate).collect()}
+    assert counts() == {"a": (3, 0, 5), "unknown": (2, 2, 3), None: (2, 2, 3)}
+    assert counts(F.col("data").contains("new")) == {"a": (6, 0, 2), "unknown": (5, 2, 0), None: (5, 2, 0)}
+    assert parse_calls(spark, lambda: ingestion.record_filter(spark, str(tmp_path))) == parse_calls(
+        spark, lambda: load_table(spark, str(tmp_path), "raw_records").select(payload.parse("data"))) > 0
+
+
+def parse_calls(spark, query):
+    """How often the generated code of ``query`` parses JSON for a row."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            query().explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    return len(re.findall(r"^/\* \d+ \*/.*\.parseJson\(", buf.getvalue(), re.M))
+
+
 def small_fact(spark):
     sources = spark.range(3).select(F.col("id").alias("source_key"), F.col("id").cast("string").alias("source_id"))
     daily = spark.range(3).select(
