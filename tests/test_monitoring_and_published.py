@@ -85,7 +85,7 @@ def test_star_is_published_without_bad_deliveries_and_dashboards_read_it(spark,
 
 
 def test_scheduled_runs_handle_each_record_once_and_resume(spark, tmp_path):
-    sources = [("a", "s3", "{}", None, T(2024, 1, 1)), ("b", "ftp", "{}", None, T(2024, 1, 1))]
+    sources = [("a", "s3", "{}", None, T(2024, 1, 1)), ("b", "ftp", "{}", None, T(2024, 1, 1)), (None, "s3", "{}", None, T(2024, 1, 1))]
     raw = [("{}", "a", T(2024, 3, 1), {}), ("{}", "a", T(2024, 3, 1), {}), ("no json", "a", T(2024, 4, 1), {}),
            ("{}", "a", T(2025, 4, 1), {}), ("{}", "b", T(2024, 4, 1), {})]
     spark.createDataFrame(sources, SCHEMAS["source_registry"]).write.parquet(f"{tmp_path}/source_registry.parquet")
@@ -99,4 +99,8 @@ def test_scheduled_runs_handle_each_record_once_and_resume(spark, tmp_path):
     for upto in (2, 3):
         got = ingestion.scheduled_ingest(spark, str(tmp_path), times[:upto], lake)
         assert sorted((tuple(r) for r in got.collect()), key=lambda r: r[:2]) == want[:2 * upto]
+    # Counts and cursors of all runs come from one reading of the ledger.
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("FileScan") == 1
+    assert ingestion.scheduled_ingest(spark, str(tmp_path), times[1:2], lake).count() == 2
     assert spark.read.parquet(f"{lake}/bronze").count() == 3 and spark.read.parquet(f"{lake}/dead_letters").count() == 1
